@@ -55,3 +55,567 @@ def credit_disbursement_report(spark: SparkSession, tables_dir: str) -> DataFram
     """Last month's credit ledger entries with the customer's name and mobile."""
     t = Tables(spark, tables_dir)
     return reports.credit_disbursement_report(t.bonus_logs, t.customers, t.profiles, run_period(spark))
+
+
+def _tables(spark: SparkSession, tables_dir: str) -> Tables:
+    return Tables(spark, tables_dir)
+
+
+# --------------------------------------------------------------------------- operators on whole tables
+
+
+def previous_month_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct payments of last month: id and timestamp."""
+    from monthend.plans.payments import payments_in_period
+
+    return payments_in_period(_tables(spark, tables_dir).partner_order_payments, run_period(spark))
+
+
+def shifted_month_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct ledger entries of last ledger month (06:00 to 06:00): id and timestamp."""
+    from monthend.plans.ledger import entries_in_period
+
+    return entries_in_period(_tables(spark, tables_dir).bonus_logs, run_period(spark))
+
+
+def division_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every partner order's division."""
+    from monthend.plans.orders import classify_divisions
+
+    t = _tables(spark, tables_dir)
+    return classify_divisions(t.partner_order_report, t.locations)
+
+
+def business_unit_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every partner order's business unit."""
+    from monthend.plans.orders import classify_business_units
+
+    return classify_business_units(_tables(spark, tables_dir).partner_order_report)
+
+
+def channel_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every partner order's reporting channel."""
+    from monthend.plans.orders import normalize_channels
+
+    return normalize_channels(_tables(spark, tables_dir).partner_order_report)
+
+
+def net_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every partner order's net revenue."""
+    from monthend.plans.orders import order_net_revenue
+
+    return order_net_revenue(_tables(spark, tables_dir).partner_order_report)
+
+
+def partner_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every partner order's partner share and the rule that gave it."""
+    from monthend.plans.orders import order_partner_share
+
+    return order_partner_share(_tables(spark, tables_dir).partner_order_report)
+
+
+def location_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every partner order flagged when its location is a port-city location."""
+    from monthend.plans.orders import port_city_orders
+
+    t = _tables(spark, tables_dir)
+    return port_city_orders(t.partner_order_report, t.locations)
+
+
+def served_finance_eligible_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every partner order flagged when the served finance report may include it."""
+    from monthend.plans.orders import eligible_orders
+
+    return eligible_orders(_tables(spark, tables_dir).partner_order_report)
+
+
+def order_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per customer order from its lowest-id partner order."""
+    from monthend.plans import orders
+
+    return orders.order_rollup(_tables(spark, tables_dir).partner_order_report)
+
+
+def payment_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per payment id with its order code and number of extract copies."""
+    from monthend.plans import payments
+
+    t = _tables(spark, tables_dir)
+    return payments.payment_dedup(t.partner_order_payments, t.partner_order_report)
+
+
+def payment_method_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order's payments summed into the five method buckets."""
+    from monthend.plans import payments
+
+    return payments.payment_method_pivot(_tables(spark, tables_dir).partner_order_payments)
+
+
+def payments_with_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every payment with its order's attributes."""
+    from monthend.plans import payments
+
+    t = _tables(spark, tables_dir)
+    return payments.payments_with_orders(t.partner_order_payments, t.partner_order_report)
+
+
+def orders_with_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order with each of its payments."""
+    from monthend.plans import payments
+
+    t = _tables(spark, tables_dir)
+    return payments.orders_with_payments(t.partner_order_report, t.partner_order_payments)
+
+
+def customer_profile_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ledger entry resolved to its customer's profile."""
+    from monthend.plans import ledger
+
+    t = _tables(spark, tables_dir)
+    return ledger.customer_profile_lookup(t.bonus_logs, t.customers, t.profiles)
+
+
+def strip_control_chars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profiles' names and mobiles with control characters deleted."""
+    from monthend.plans.profiles import cleaned_profiles
+
+    return cleaned_profiles(_tables(spark, tables_dir).profiles)
+
+
+def stringify_export_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last month's collections report rendered as text the way the legacy workbook showed it."""
+    from monthend.functions.text import stringify
+
+    return stringify(collections_report(spark, tables_dir), null_text="None")
+
+
+def source_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared columns of the six source tables against the stored ones; fails on a mismatch."""
+    from monthend.sources.checks import source_schema_check as check
+
+    return check(spark, tables_dir)
+
+
+# --------------------------------------------------------------------------- analyses
+
+
+def division_monthly_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly collections per division over the whole payment history."""
+    from monthend.plans import payments
+
+    t = _tables(spark, tables_dir)
+    return payments.division_monthly_collections(t.partner_order_payments, t.partner_order_report, t.locations)
+
+
+def division_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each division's monthly collections against the month before."""
+    from monthend.plans import payments
+
+    return payments.division_month_over_month(division_monthly_collections(spark, tables_dir))
+
+
+def monthly_collections_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next month's collections per division from the recent monthly trend."""
+    from monthend.plans import payments
+
+    return payments.monthly_collections_forecast(division_monthly_collections(spark, tables_dir))
+
+
+def collector_monthly_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly payments, orders and amounts per collector."""
+    from monthend.plans import payments
+
+    return payments.collector_monthly_collections(_tables(spark, tables_dir).partner_order_payments)
+
+
+def method_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly payments and amounts per payment-method bucket."""
+    from monthend.plans import payments
+
+    return payments.method_monthly_totals(_tables(spark, tables_dir).partner_order_payments)
+
+
+def order_collection_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order's recorded collection against its payments."""
+    from monthend.plans import payments
+
+    t = _tables(spark, tables_dir)
+    return payments.order_collection_reconciliation(t.partner_order_report, t.partner_order_payments)
+
+
+def unpaid_closed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closed orders no payment references."""
+    from monthend.plans import orders
+
+    t = _tables(spark, tables_dir)
+    return orders.unpaid_closed_orders(t.partner_order_report, t.partner_order_payments)
+
+
+def orphan_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments that reference no existing order."""
+    from monthend.plans import payments
+
+    t = _tables(spark, tables_dir)
+    return payments.orphan_payments(t.partner_order_payments, t.partner_order_report)
+
+
+def payments_after_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments taken in a later month than their order closed."""
+    from monthend.plans import payments
+
+    t = _tables(spark, tables_dir)
+    return payments.payments_after_close(t.partner_order_payments, t.partner_order_report)
+
+
+def daily_collections_month_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily collections with a running month-to-date total."""
+    from monthend.plans import payments
+
+    return payments.daily_collections_month_to_date(_tables(spark, tables_dir).partner_order_payments)
+
+
+def collector_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last collection and active days per collector."""
+    from monthend.plans import payments
+
+    return payments.collector_activity_span(_tables(spark, tables_dir).partner_order_payments)
+
+
+def payment_amount_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments above ten times their bucket's median amount."""
+    from monthend.plans import payments
+
+    return payments.payment_amount_outliers(_tables(spark, tables_dir).partner_order_payments)
+
+
+def customer_credit_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly credit granted and spent per ledger user."""
+    from monthend.plans import ledger
+
+    return ledger.customer_credit_monthly(_tables(spark, tables_dir).bonus_logs)
+
+
+def customer_credit_running_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running credit balance of each ledger user after every entry."""
+    from monthend.plans import ledger
+
+    return ledger.customer_credit_running_balance(_tables(spark, tables_dir).bonus_logs)
+
+
+def top_credit_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten users granted the most credit in each ledger month."""
+    from monthend.plans import ledger
+
+    return ledger.top_credit_recipients(_tables(spark, tables_dir).bonus_logs)
+
+
+def ledger_without_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger entries whose user resolves to no profile, with the reason."""
+    from monthend.plans import ledger
+
+    t = _tables(spark, tables_dir)
+    return ledger.ledger_without_profile(t.bonus_logs, t.customers, t.profiles)
+
+
+def credit_liability_month_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outstanding customer credit after each ledger month."""
+    from monthend.plans import ledger
+
+    return ledger.credit_liability_month_end(_tables(spark, tables_dir).bonus_logs)
+
+
+def credit_cashback_by_sbu(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly cashback credit on orders per business unit."""
+    from monthend.plans import ledger
+
+    t = _tables(spark, tables_dir)
+    return ledger.credit_cashback_by_sbu(t.bonus_logs, t.partner_order_report)
+
+
+def shared_mobile_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mobile numbers held by more than one profile."""
+    from monthend.plans import profiles
+
+    return profiles.shared_mobile_profiles(_tables(spark, tables_dir).profiles)
+
+
+def profile_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profiles grouped into people through shared mobiles or emails."""
+    from monthend.plans import profiles
+
+    return profiles.profile_identity_clusters(_tables(spark, tables_dir).profiles)
+
+
+def location_monthly_gmv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly served orders and gross value per location."""
+    from monthend.plans import orders
+
+    return orders.location_monthly_gmv(_tables(spark, tables_dir).partner_order_report)
+
+
+def order_cycle_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours from first creation to close per master category."""
+    from monthend.plans import orders
+
+    return orders.order_cycle_time(_tables(spark, tables_dir).partner_order_report)
+
+
+def reassigned_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer orders served through more than one partner order."""
+    from monthend.plans import orders
+
+    return orders.reassigned_orders(_tables(spark, tables_dir).partner_order_report)
+
+
+def promo_discount_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly discount cost per promo code."""
+    from monthend.plans import orders
+
+    return orders.promo_discount_monthly(_tables(spark, tables_dir).partner_order_report)
+
+
+def cancellation_rate_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of partner orders cancelled per creation month and business unit."""
+    from monthend.plans import orders
+
+    return orders.cancellation_rate_monthly(_tables(spark, tables_dir).partner_order_report)
+
+
+def division_sbu_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partner orders per (division, business unit) pair."""
+    from monthend.plans import orders
+
+    t = _tables(spark, tables_dir)
+    return orders.division_sbu_crosstab(t.partner_order_report, t.locations)
+
+
+def _served_all_months(spark: SparkSession, tables_dir: str, with_partner: bool = False) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return reports.served_finance_all_months(t.partner_order_report, t.partner_order_payments, with_partner)
+
+
+def sbu_monthly_finance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly served revenue, net revenue, partner share and collections per business unit."""
+    from monthend.plans import finance
+
+    return finance.sbu_monthly_finance(_served_all_months(spark, tables_dir))
+
+
+def partner_monthly_payout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly partner share owed to each service partner."""
+    from monthend.plans import finance
+
+    return finance.partner_monthly_payout(_served_all_months(spark, tables_dir, with_partner=True))
+
+
+def platform_margin_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly net revenue minus partner share."""
+    from monthend.plans import finance
+
+    return finance.platform_margin_monthly(_served_all_months(spark, tables_dir))
+
+
+def approx_distinct_collectors_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct collectors per month."""
+    from monthend.plans import approx
+
+    return approx.approx_distinct_collectors_monthly(_tables(spark, tables_dir).partner_order_payments)
+
+
+def approx_distinct_credit_users_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct ledger users per ledger month."""
+    from monthend.plans import approx
+
+    return approx.approx_distinct_credit_users_monthly(_tables(spark, tables_dir).bonus_logs)
+
+
+def approx_payment_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate payment amount percentiles per method bucket."""
+    from monthend.plans import approx
+
+    return approx.approx_payment_amount_quantiles(_tables(spark, tables_dir).partner_order_payments)
+
+
+def approx_top_collectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collectors taking at least one percent of all payments."""
+    from monthend.plans import approx
+
+    return approx.approx_top_collectors(_tables(spark, tables_dir).partner_order_payments)
+
+
+def approx_cycle_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median cycle hours per master category."""
+    from monthend.plans import approx
+
+    return approx.approx_cycle_time_quantiles(_tables(spark, tables_dir).partner_order_report)
+
+
+# --------------------------------------------------------------------------- all months at once
+
+
+def collections_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collections report of every month, written partitioned by month and read back."""
+    t = _tables(spark, tables_dir)
+    rows = reports.collections_all_months(t.partner_order_payments, t.partner_order_report, t.locations)
+    return _backfill(spark, "collections_backfill", rows)
+
+
+def served_finance_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Served finance report of every month, written partitioned by served month and read back."""
+    return _backfill(spark, "served_finance_backfill", _served_all_months(spark, tables_dir))
+
+
+def credit_disbursement_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credit disbursement report of every ledger month, written partitioned and read back."""
+    t = _tables(spark, tables_dir)
+    rows = reports.credit_disbursement_all_months(t.bonus_logs, t.customers, t.profiles)
+    return _backfill(spark, "credit_disbursement_backfill", rows)
+
+
+def _backfill(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    from monthend.plans.backfill import read_months, write_months
+    from monthend.session import run_dir
+
+    root = run_dir(spark, name)
+    write_months(rows, root)
+    return read_months(spark, root, rows.schema)
+
+
+# --------------------------------------------------------------------------- exports and batches
+
+
+def report_export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last month's served finance report exported as CSV with a header, read back typed."""
+    from monthend.functions import rules as R
+    from monthend.plans.export import export_report, output_name, read_export
+    from monthend.session import run_dir
+
+    root = run_dir(spark, "report_export_csv")
+    period = run_period(spark)
+    name = output_name(R.REPORT_PREFIXES["served_finance"], period.label)
+    export_report(served_finance_report(spark, tables_dir), root, name, "csv", {"period": period.key})
+    return read_export(spark, root, name)
+
+
+def report_sql_parameterized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last month's served finance report from SQL text with the run date bound as a parameter."""
+    from monthend.plans.statements import served_finance_report_sql
+
+    t = _tables(spark, tables_dir)
+    return served_finance_report_sql(spark, t.partner_order_report, t.partner_order_payments, run_date(spark))
+
+
+def month_end_report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All three month-end reports written for the run date; returns the manifest."""
+    from monthend.plans.batch import run_month_end_batch
+    from monthend.session import run_dir
+
+    return run_month_end_batch(spark, _tables(spark, tables_dir), run_dir(spark, "month_end"), run_date(spark))
+
+
+def month_end_batch_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The month-end batch in its restartable form: outputs already committed for the month are kept.
+
+    Output goes to a folder fixed per run date under the shared folder, so a
+    restarted run finds what an earlier, stopped run completed.
+    """
+    from monthend.plans.batch import run_month_end_batch
+    from monthend.session import shared_dir
+
+    day = run_date(spark)
+    root = f"{shared_dir(spark)}/monthend/month_end_batch/{day.isoformat()}"
+    return run_month_end_batch(spark, _tables(spark, tables_dir), root, day, resume=True)
+
+
+def payments_lake_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The payments extract upserted into an empty lake table keyed by payment id."""
+    return _lake_merge(spark, tables_dir, "partner_order_payments", "payments_lake")
+
+
+def ledger_lake_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The credit ledger extract upserted into an empty lake table keyed by entry id."""
+    return _lake_merge(spark, tables_dir, "bonus_logs", "ledger_lake")
+
+
+def _lake_merge(spark: SparkSession, tables_dir: str, table: str, name: str) -> DataFrame:
+    from monthend.session import run_dir
+    from monthend.sources.lake import merge_extract, read_lake
+
+    root = run_dir(spark, name)
+    merge_extract(getattr(_tables(spark, tables_dir), table), root, "id")
+    return read_lake(spark, root)
+
+
+# --------------------------------------------------------------------------- streams
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    from monthend.session import run_dir
+
+    root = run_dir(spark, name)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def _stream(spark: SparkSession, tables_dir: str, table: str):
+    from monthend.sources.tables import table_path
+    from monthend.streaming.reports import read_stream
+
+    path = table_path(tables_dir, table)
+    if path.endswith(".parquet"):
+        folder, pattern = path.rsplit("/", 1)
+        return read_stream(spark, folder, table, file_pattern=pattern)
+    return read_stream(spark, path, table)
+
+
+def collections_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The collections report of every month kept current from a payment stream."""
+    from monthend.streaming import reports as streams
+
+    t = _tables(spark, tables_dir)
+    out, ckpt = _stream_dirs(spark, "collections_stream")
+    streams.collections_stream(_stream(spark, tables_dir, "partner_order_payments"), t.partner_order_report,
+                               t.locations, out, ckpt).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def division_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly collections per division maintained from a payment stream."""
+    from monthend.streaming import reports as streams
+    from monthend.streaming.sinks import read_changelog
+
+    t = _tables(spark, tables_dir)
+    out, ckpt = _stream_dirs(spark, "division_totals_stream")
+    streams.division_totals_stream(_stream(spark, tables_dir, "partner_order_payments"), t.partner_order_report,
+                                   t.locations, out, ckpt).awaitTermination()
+    return read_changelog(spark, out, ["period", "Divisions"])
+
+
+def credit_disbursement_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The credit disbursement report of every ledger month kept current from a ledger stream."""
+    from monthend.streaming import reports as streams
+
+    t = _tables(spark, tables_dir)
+    out, ckpt = _stream_dirs(spark, "credit_disbursement_stream")
+    streams.credit_disbursement_stream(_stream(spark, tables_dir, "bonus_logs"), t.customers, t.profiles,
+                                       out, ckpt).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def customer_credit_balance_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ledger user's balance maintained from a ledger stream."""
+    from monthend.streaming import reports as streams
+    from monthend.streaming.sinks import read_changelog
+
+    out, ckpt = _stream_dirs(spark, "customer_credit_balance_stream")
+    streams.customer_credit_balance_stream(_stream(spark, tables_dir, "bonus_logs"), out, ckpt).awaitTermination()
+    return read_changelog(spark, out, ["user_id"])
+
+
+def daily_collections_windowed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily collection totals from a payment stream, each day closed after a lateness allowance."""
+    from monthend.streaming import reports as streams
+
+    out, ckpt = _stream_dirs(spark, "daily_collections_windowed_stream")
+    streams.daily_collections_windowed_stream(_stream(spark, tables_dir, "partner_order_payments"), out,
+                                              ckpt).awaitTermination()
+    return spark.read.parquet(out)

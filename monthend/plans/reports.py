@@ -53,17 +53,19 @@ SERVED_FINANCE_COLUMNS = (
 # --------------------------------------------------------------------------- collections
 
 
-def classified_payments(payments: DataFrame, orders: DataFrame, locations: DataFrame) -> DataFrame:
+def classified_payments(payments: DataFrame, orders: DataFrame, locations: DataFrame,
+                        deduplicated: bool = False) -> DataFrame:
     """Distinct payments joined to their order row (left join) with the order's division.
 
     Columns are the collections report's, uncleaned, plus ``period`` (the
     payment's ``yyyy-MM``).  A payment without an order keeps NULL order
-    columns and the default division.
+    columns and the default division.  ``deduplicated`` says ``payments``
+    already holds one row per id (as a deduplicated stream does).
     """
-    pays = distinct_by_key(
-        payments.select("id", "partner_order_id", "created_at", "created_by_name",
-                        "transaction_type", "method", "amount")
-    )
+    pays = payments.select("id", "partner_order_id", "created_at", "created_by_name",
+                           "transaction_type", "method", "amount")
+    if not deduplicated:
+        pays = distinct_by_key(pays)
     order_cols = orders.select(
         F.col("id").alias("_order_id"), "order_code", "sp_id", "sp_name", "order_first_created",
         "closed_date", "payment_status", "master_category_id", "service_category_id",
@@ -189,8 +191,10 @@ def _profile_columns(ledger: DataFrame) -> tuple[str, str]:
     return "name", "mobile"
 
 
-def _credit_disbursement(ledger: DataFrame, customers: DataFrame, profiles: DataFrame) -> DataFrame:
-    entries = distinct_by_key(ledger)
+def credit_disbursement_rows(ledger: DataFrame, customers: DataFrame, profiles: DataFrame,
+                             deduplicated: bool = False) -> DataFrame:
+    """Ledger entries, once per id, with the customer's profile name and mobile (uncleaned)."""
+    entries = ledger if deduplicated else distinct_by_key(ledger)
     looked_up = profile_of_customers(customers, profiles)
     joined = entries.join(looked_up, entries["user_id"] == looked_up["customer_id"], "left")
     name_col, mobile_col = _profile_columns(ledger)
@@ -210,11 +214,11 @@ def credit_disbursement_report(ledger: DataFrame, customers: DataFrame, profiles
     """
     shifted = period.shifted(R.LEDGER_DAY_START_HOURS)
     in_month = ledger.where(shifted.contains(F.col("created_at")))
-    return clean_strings(_credit_disbursement(in_month, customers, profiles))
+    return clean_strings(credit_disbursement_rows(in_month, customers, profiles))
 
 
 def credit_disbursement_all_months(ledger: DataFrame, customers: DataFrame, profiles: DataFrame) -> DataFrame:
     """The credit disbursement report of every shifted month at once, with ``period``."""
     dated = ledger.where(F.col("created_at").isNotNull())
-    out = _credit_disbursement(dated, customers, profiles)
+    out = credit_disbursement_rows(dated, customers, profiles)
     return clean_strings(out.withColumn(PERIOD, shifted_month_key(F.col("created_at"), R.LEDGER_DAY_START_HOURS)))
