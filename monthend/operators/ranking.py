@@ -97,14 +97,19 @@ def running_total(df: DataFrame, key: str, order: Sequence[str], amount: Column,
     ``order`` must order each key's rows totally.  Rows are range-partitioned
     on ``(key, *order)``, so a key with very many rows spans several
     partitions; each partition sums locally and adds the totals of the key's
-    earlier partitions.
+    earlier partitions.  The partitioned rows are checkpointed to the shared
+    checkpoint folder once, so both uses see the same partition numbers.
     """
+    from monthend.session import ensure_checkpoint_dir
+
     order = list(order)
+    ensure_checkpoint_dir(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parted = (
         df.withColumn("_amount", amount)
         .repartitionByRange(n, key, *order)
         .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     local_w = Window.partitionBy("_part", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = parted.withColumn("_local", F.sum("_amount").over(local_w))

@@ -29,7 +29,7 @@ def write_months(rows: DataFrame, root: str, months: Iterable[str] | None = None
         rows = rows.where(F.col(PERIOD).isin(list(months)))
     token = new_token()
     staging = f"{root}/_runs/{token}"
-    rows.repartition(PERIOD).write.mode("errorifexists").partitionBy(PERIOD).parquet(staging)
+    rows.write.mode("errorifexists").partitionBy(PERIOD).parquet(staging)
     written = [n.split("=", 1)[1] for n in list_names(spark, staging) if n.startswith(f"{PERIOD}=")]
     for month in written:
         commit(spark, f"{root}/{PERIOD}={month}", token, {"period": month, "path": f"{staging}/{PERIOD}={month}"})
