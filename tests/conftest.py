@@ -26,7 +26,7 @@ def sf_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session("local[8]", **{"spark.sql.shuffle.partitions": "8"})
+    session = build_session("local[8]", **{"spark.sql.shuffle.partitions": "8", "spark.sql.maxMetadataStringLength": "100000"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
