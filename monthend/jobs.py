@@ -516,14 +516,18 @@ def month_end_report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def month_end_batch_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The month-end batch in its restartable form: outputs already committed for the month are kept.
 
-    Output goes to a folder fixed per run date under the shared folder, so a
-    restarted run finds what an earlier, stopped run completed.
+    Output goes to a folder fixed per source folder and run date under the
+    shared folder, so a restarted run finds what an earlier, stopped run over
+    the same tables completed.
     """
     from monthend.plans.batch import run_month_end_batch
     from monthend.session import shared_dir
 
+    import hashlib
+
     day = run_date(spark)
-    root = f"{shared_dir(spark)}/monthend/month_end_batch/{day.isoformat()}"
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    root = f"{shared_dir(spark)}/monthend/month_end_batch/{source}/{day.isoformat()}"
     return run_month_end_batch(spark, _tables(spark, tables_dir), root, day, resume=True)
 
 

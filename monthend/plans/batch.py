@@ -46,12 +46,12 @@ def run_month_end_batch(spark: SparkSession, tables: Tables, out_root: str, as_o
     rows = []
     for report, build in _builders(tables):
         name = output_name(R.REPORT_PREFIXES[report], period.label)
+        meta = {"period": period.key, "report": report, "source": tables.root, "format": fmt}
         done = latest_commit(spark, f"{out_root}/{name}") if resume else None
-        if done is not None and done.meta.get("period") == period.key:
+        if done is not None and all(done.meta.get(k) == v for k, v in meta.items()):
             count = int(done.meta["rows"])
         else:
-            count = int(export_report(build(period), out_root, name, fmt, {"period": period.key,
-                                                                            "report": report}).meta["rows"])
+            count = int(export_report(build(period), out_root, name, fmt, meta).meta["rows"])
         rows.append((report, period.key, name, count))
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
     write_committed(manifest, f"{out_root}/_manifest_{period.label}", {"period": period.key})

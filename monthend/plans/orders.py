@@ -56,8 +56,8 @@ def eligible_orders(orders: DataFrame) -> DataFrame:
     return orders.select(
         "id",
         month_key(F.col("closed_date")).alias("closed_month"),
-        served_finance_eligible(F.col("closed_date"), F.col("master_category_id"), F.col("order_media"))
-        .alias("eligible"),
+        F.coalesce(served_finance_eligible(F.col("closed_date"), F.col("master_category_id"), F.col("order_media")),
+                   F.lit(False)).alias("eligible"),
     )
 
 

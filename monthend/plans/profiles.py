@@ -36,7 +36,7 @@ def _star_edges(keyed: DataFrame) -> DataFrame:
 def identity_links(profiles: DataFrame) -> DataFrame:
     """Undirected links between profiles sharing a mobile key or a trimmed, case-folded email."""
     by_mobile = profiles.select("id", F.concat(F.lit("m:"), mobile_key(F.col("mobile"))).alias("key"))
-    email = F.lower(F.trim(F.col("email")))
+    email = F.lower(F.regexp_replace(F.col("email"), r"^\s+|\s+$", ""))
     by_email = profiles.select("id", F.when(email != F.lit(""), F.concat(F.lit("e:"), email)).alias("key"))
     keyed = by_mobile.unionByName(by_email).where(F.col("key").isNotNull())
     edges = _star_edges(keyed)

@@ -80,7 +80,8 @@ def test_batch_resume_keeps_committed_reports(spark, tmp_path):
     from monthend.plans import reports
     export_report(reports.collections_report(tables.partner_order_payments, tables.partner_order_report,
                                              tables.locations, period), root,
-                  f"Collection_method_with_collected_by_{period.label}", meta={"period": period.key})
+                  f"Collection_method_with_collected_by_{period.label}",
+                  meta={"period": period.key, "report": "collections", "source": tables.root, "format": "csv"})
     kept = latest_commit(spark, f"{root}/Collection_method_with_collected_by_{period.label}")
     resumed = run_month_end_batch(spark, tables, root, as_of, resume=True)
     assert _rows(resumed) == _rows(full)
@@ -108,3 +109,14 @@ def test_missing_declared_column_fails(spark):
         assert "parent_id" in str(e)
     else:
         raise AssertionError("expected a failure")
+
+
+def test_key_ranges_cover_every_key_once():
+    from monthend.sources.jdbc import key_ranges
+
+    for low, high, parts in ((1, 100, 7), (-5, 5, 3), (10, 10, 4), (0, 3, 64)):
+        ranges = key_ranges("k", low, high, parts)
+        assert ranges[-1] == "k IS NULL"
+        bounds = [tuple(int(x.split()[-1]) for x in r.split(" AND ")) for r in ranges[:-1]]
+        covered = [k for a, b in bounds for k in range(a, b)]
+        assert covered == list(range(low, high + 1))
