@@ -36,7 +36,7 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
 
 
 def value_at_rank(df: DataFrame, group: Sequence[str], value: str, rank: Column, fraction: float,
-                  accuracy: int = 100_000, margin: float = 4.0) -> DataFrame:
+                  accuracy: int = 100_000, margin: float = 4.0, few_groups: bool = False) -> DataFrame:
     """Per group, the exact value at 1-based position ``rank`` of its ascending values.
 
     ``rank`` is an expression over the group's row count ``n`` (e.g.
@@ -46,15 +46,22 @@ def value_at_rank(df: DataFrame, group: Sequence[str], value: str, rank: Column,
     slice are only counted, and the slice alone is ranked exactly.  A group
     whose slice misses the position is retried with a wider slice, the last
     retry spanning the whole group, so the answer is always exact.
+    ``few_groups`` declares that the number of groups is small and bounded
+    (such as payment buckets): the per-group bounds are then broadcast, so the
+    rows are never shuffled by group.
     Returns the ``group`` columns, ``n`` and ``value``.
     """
     group = list(group)
+
+    def small(d: DataFrame) -> DataFrame:
+        return F.broadcast(d) if few_groups else d
+
     pending = df.groupBy(*group).agg(F.count(F.lit(1)).alias("n")).withColumn("_k", rank.cast("long"))
     width = margin / accuracy
     results = []
     while True:
         lo_q, hi_q = max(0.0, fraction - width), min(1.0, fraction + width)
-        rows = df.join(pending.select(*group), group, "left_semi") if results else df
+        rows = df.join(small(pending.select(*group)), group, "left_semi") if results else df
         if lo_q == 0.0 and hi_q == 1.0:
             bounds = rows.groupBy(*group).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
         else:
@@ -62,7 +69,7 @@ def value_at_rank(df: DataFrame, group: Sequence[str], value: str, rank: Column,
             bounds = rows.groupBy(*group).agg(sketch.alias("_b")).select(
                 *group, F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
         bounds = bounds.join(pending, group, "inner")
-        tagged = rows.join(bounds, group, "inner")
+        tagged = rows.join(small(bounds), group, "inner")
         below = tagged.where(F.col(value) < F.col("_lo")).groupBy(*group).agg(F.count(F.lit(1)).alias("_below"))
         slice_counts = (
             tagged.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))

@@ -1,8 +1,10 @@
 """Month-partitioned report tables covering all history at once.
 
-Rows are written partitioned by ``period``.  Each month is its own committed
-output (``period=<yyyy-MM>/``), so rerunning one month replaces only that
-month and readers never see a month half written.
+Rows are written partitioned by ``period`` in one distributed job into a
+fresh run folder, then one commit record names the months that run wrote.
+Readers take each month from the latest commit naming it, so rerunning some
+months replaces only those months, and a run that stops before its commit
+changes nothing.
 """
 
 from __future__ import annotations
@@ -13,39 +15,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from monthend.sources.storage import commit, latest_commit, list_names, new_token
+from monthend.sources.storage import commit, commits, list_names, new_token
 
 PERIOD = "period"
 
 
 def write_months(rows: DataFrame, root: str, months: Iterable[str] | None = None) -> list[str]:
-    """Write ``rows`` by month under ``root`` in one distributed job, then commit each month written.
+    """Write ``rows`` by month under ``root`` and commit the months written; returns them.
 
     ``months`` restricts the write to those months (a rerun of some months).
-    Returns the months committed.
     """
     spark = rows.sparkSession
     if months is not None:
         rows = rows.where(F.col(PERIOD).isin(list(months)))
     token = new_token()
-    staging = f"{root}/_runs/{token}"
+    staging = f"{root}/data-{token}"
     rows.write.mode("errorifexists").partitionBy(PERIOD).parquet(staging)
-    written = [n.split("=", 1)[1] for n in list_names(spark, staging) if n.startswith(f"{PERIOD}=")]
-    for month in written:
-        commit(spark, f"{root}/{PERIOD}={month}", token, {"period": month, "path": f"{staging}/{PERIOD}={month}"})
+    written = sorted(n.split("=", 1)[1] for n in list_names(spark, staging) if n.startswith(f"{PERIOD}="))
+    commit(spark, root, token, {"months": written})
     return written
 
 
+def current_months(spark: SparkSession, root: str) -> dict[str, str]:
+    """Month -> run token holding its current rows."""
+    owner: dict[str, str] = {}
+    for c in commits(spark, root):
+        for month in c.meta.get("months", []):
+            owner[month] = c.token
+    return owner
+
+
 def read_months(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
     """The current rows of every committed month, with ``period``, typed by ``schema``."""
     by_run: dict[str, list[str]] = {}
-    for name in list_names(spark, root):
-        if name.startswith(f"{PERIOD}="):
-            last = latest_commit(spark, f"{root}/{name}")
-            if last is not None:
-                by_run.setdefault(last.token, []).append(last.meta["path"])
+    for month, token in current_months(spark, root).items():
+        by_run.setdefault(token, []).append(f"{root}/data-{token}/{PERIOD}={month}")
     out = None
     for token, paths in sorted(by_run.items()):
-        part = spark.read.schema(schema).option("basePath", f"{root}/_runs/{token}").parquet(*paths)
+        part = spark.read.schema(schema).option("basePath", f"{root}/data-{token}").parquet(*paths)
         out = part if out is None else out.unionByName(part)
     return None if out is None else out.select(*schema.fieldNames())

@@ -56,13 +56,25 @@ def payments_with_orders(payments: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def orders_with_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Every order with each of its distinct payments, or one NULL payment row when it has none."""
+    """Every order with each of its distinct payments, or one NULL payment row when it has none.
+
+    Planned as an inner join (payments on the splittable side, so an order
+    holding many payments is spread over tasks) plus the unpaid orders from an
+    anti-join against the distinct paid order ids.
+    """
     pays = distinct_payments(payments, "partner_order_id", "amount", "method").where(
         F.col("partner_order_id").isNotNull())
     o = orders.select(F.col("id").alias("order_id"))
-    return o.join(pays, o["order_id"] == pays["partner_order_id"], "left").select(
-        "order_id", F.col("id").alias("payment_id"), "amount", "method"
+    paid = pays.join(o, pays["partner_order_id"] == o["order_id"], "inner").select(
+        "order_id", F.col("id").alias("payment_id"), "amount", "method")
+    paid_ids = pays.select(F.col("partner_order_id").alias("_pid")).distinct()
+    unpaid = o.join(paid_ids, o["order_id"] == paid_ids["_pid"], "left_anti").select(
+        "order_id",
+        F.lit(None).cast("bigint").alias("payment_id"),
+        F.lit(None).cast(pays.schema["amount"].dataType).alias("amount"),
+        F.lit(None).cast("string").alias("method"),
     )
+    return paid.unionByName(unpaid)
 
 
 def orphan_payments(payments: DataFrame, orders: DataFrame) -> DataFrame:
@@ -198,7 +210,8 @@ def payment_amount_outliers(payments: DataFrame, factor: int = 10) -> DataFrame:
     pays = distinct_payments(payments, "created_at", "method", "amount").where(
         F.col("created_at").isNotNull() & F.col("amount").isNotNull()
     ).withColumn("bucket", payment_bucket(F.col("method")))
-    medians = value_at_rank(pays, ["bucket"], "amount", F.ceil(F.col("n") / F.lit(2)), 0.5).select(
+    medians = value_at_rank(pays, ["bucket"], "amount", F.ceil(F.col("n") / F.lit(2)), 0.5,
+                            few_groups=True).select(
         "bucket", F.col("value").alias("median"))
     # One median per bucket: at most six rows, safe to broadcast.
     joined = pays.join(F.broadcast(medians), "bucket", "inner")
