@@ -63,3 +63,39 @@ def test_division_totals_stream_equals_batch(spark, tmp_path):
     got = read_changelog(spark, out, ["period", "Divisions"])
     want = payment_plans.division_monthly_collections(t.partner_order_payments, t.partner_order_report, t.locations)
     assert _rows(got.select(*want.columns)) == _rows(want)
+
+
+def _feed(src_folders, live):
+    for f in src_folders:
+        for part in f.glob("*.parquet"):
+            (live / f"{f.name}-{part.name}").write_bytes(part.read_bytes())
+
+
+def test_ledger_streams_restart_equal_batch(spark, tmp_path):
+    from monthend.plans import ledger as ledger_plans
+
+    t = Tables(spark, sf_dir("sf0.001"))
+    src = tmp_path / "src"
+    _split(t.bonus_logs, str(src), 3)
+    live = tmp_path / "live"
+    live.mkdir()
+    folders = _stream_folders(src)
+    report_out, report_ckpt = str(tmp_path / "r_out"), str(tmp_path / "r_ckpt")
+    bal_out, bal_ckpt = str(tmp_path / "b_out"), str(tmp_path / "b_ckpt")
+    for batch in (folders[:1], folders[1:]):
+        _feed(batch, live)
+        stream = streams.read_stream(spark, str(live), "bonus_logs")
+        streams.credit_disbursement_stream(stream, t.customers, t.profiles, report_out, report_ckpt).awaitTermination()
+        stream = streams.read_stream(spark, str(live), "bonus_logs")
+        streams.customer_credit_balance_stream(stream, bal_out, bal_ckpt).awaitTermination()
+    got = spark.read.parquet(report_out)
+    want = reports.credit_disbursement_all_months(t.bonus_logs, t.customers, t.profiles)
+    assert got.count() == got.select("id").distinct().count()
+    assert _rows(got.select(*want.columns)) == _rows(want)
+    balances = read_changelog(spark, bal_out, ["user_id"])
+    e = ledger_plans.distinct_entries(t.bonus_logs)
+    want_bal = e.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.sum(ledger_plans.signed_amount(F.col("type"), F.col("amount"))).cast("decimal(28,2)").alias("balance"),
+        F.max("created_at").alias("last_entry_at"))
+    assert _rows(balances.select(*want_bal.columns)) == _rows(want_bal)
