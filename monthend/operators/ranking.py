@@ -98,17 +98,20 @@ def value_at_rank(df: DataFrame, group: Sequence[str], value: str, rank: Column,
 
 
 def running_total(df: DataFrame, key: str, order: Sequence[str], amount: Column, out_col: str,
-                  partitions: int | None = None) -> DataFrame:
-    """Add ``out_col``: the sum of ``amount`` over the same ``key``'s rows up to and including this one.
+                  partitions: int | None = None, how: str = "sum") -> DataFrame:
+    """Add ``out_col``: the running sum (or, with ``how="max"``, running maximum) of ``amount``
+    over the same ``key``'s rows up to and including this one.
 
     ``order`` must order each key's rows totally.  Rows are range-partitioned
     on ``(key, *order)``, so a key with very many rows spans several
-    partitions; each partition sums locally and adds the totals of the key's
-    earlier partitions.  The partitioned rows are checkpointed to the shared
-    checkpoint folder once, so both uses see the same partition numbers.
+    partitions; each partition aggregates locally and combines with the
+    aggregate of the key's earlier partitions.  The partitioned rows are
+    checkpointed to the shared checkpoint folder once, so both uses see the
+    same partition numbers.
     """
     from monthend.session import ensure_checkpoint_dir
 
+    agg = {"sum": F.sum, "max": F.max}[how]
     order = list(order)
     ensure_checkpoint_dir(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -119,9 +122,13 @@ def running_total(df: DataFrame, key: str, order: Sequence[str], amount: Column,
         .checkpoint(eager=True)
     )
     local_w = Window.partitionBy("_part", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = parted.withColumn("_local", F.sum("_amount").over(local_w))
-    part_totals = parted.groupBy(key, "_part").agg(F.sum("_amount").alias("_ptotal"))
+    local = parted.withColumn("_local", agg("_amount").over(local_w))
+    part_totals = parted.groupBy(key, "_part").agg(agg("_amount").alias("_ptotal"))
     earlier_w = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = part_totals.withColumn("_offset", F.coalesce(F.sum("_ptotal").over(earlier_w), F.lit(0)))
+    offsets = part_totals.withColumn("_offset", agg("_ptotal").over(earlier_w))
     joined = local.join(offsets.select(key, "_part", "_offset"), [key, "_part"], "inner")
-    return joined.withColumn(out_col, F.col("_local") + F.col("_offset")).drop("_amount", "_part", "_local", "_offset")
+    if how == "sum":
+        combined = F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))
+    else:
+        combined = F.coalesce(F.greatest(F.col("_local"), F.col("_offset")), F.col("_local"))
+    return joined.withColumn(out_col, combined).drop("_amount", "_part", "_local", "_offset")

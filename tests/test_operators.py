@@ -63,3 +63,51 @@ def test_identity_clusters_follow_links_transitively(spark):
     df = spark.createDataFrame(rows, "id bigint, mobile string, email string")
     got = {r["id"]: (r["cluster_id"], r["cluster_size"]) for r in profile_identity_clusters(df).collect()}
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1), 5: (5, 2), 6: (5, 2), 7: (7, 1)}
+
+
+def test_running_max_spans_partitions(spark):
+    rows = _skewed_rows(2000, seed=11)
+    df = spark.createDataFrame(rows, "id bigint, g string, v decimal(18,2)")
+    got = {r["id"]: r["m"] for r in running_total(df, "g", ["id"], F.col("v"), "m", partitions=5, how="max").collect()}
+    best, want = {}, {}
+    for i, g, v in sorted(rows, key=lambda r: (r[1], r[0])):
+        best[g] = v if g not in best else max(best[g], v)
+        want[i] = best[g]
+    assert got == want
+
+
+def test_expired_unspent_credit_by_definition(spark):
+    import datetime as dt
+
+    from conftest import duck_for, sf_dir
+    from monthend import jobs
+
+    folder = sf_dir("sf0.01")
+    rows = duck_for(folder).execute(
+        "SELECT DISTINCT id, user_id, lower(type), amount, created_at, valid_till FROM bonus_logs WHERE user_id IS NOT NULL"
+    ).fetchall()
+    data_end = max(r[4] for r in rows if r[4] is not None)
+    by_user = {}
+    for r in rows:
+        by_user.setdefault(r[1], []).append(r)
+    want = {}
+    for user, entries in by_user.items():
+        credits = sorted((r for r in entries if r[2] == "credit" and r[5] is not None), key=lambda r: (r[5], r[4], r[0]))
+        debits = [(r[4], r[3] or 0) for r in entries if r[2] == "debit" and r[4] is not None]
+        due, lost, months = Decimal(0), Decimal(0), {}
+        for c in credits:
+            due += c[3] or 0
+            spent = sum((d for t, d in debits if t <= c[5]), Decimal(0))
+            lost = max(lost, due - spent)
+            month = (c[5] - dt.timedelta(hours=6)).strftime("%Y-%m")
+            n, amount, _, last = months.get(month, (0, Decimal(0), None, None))
+            months[month] = (n + 1, amount + (c[3] or 0), lost, c[5] if last is None else max(last, c[5]))
+        previous = Decimal(0)
+        for month in sorted(months):
+            n, amount, lost_by, last = months[month]
+            if last <= data_end:
+                want[(user, month)] = (n, amount, lost_by - previous)
+            previous = lost_by
+    got = {(r["user_id"], r["period"]): (r["expiring_credits"], r["credit_amount"], r["expired_amount"])
+           for r in jobs.expired_unspent_credit(spark, folder).collect()}
+    assert got == want
