@@ -116,10 +116,10 @@ def _served_finance(orders: DataFrame, payments: DataFrame, period: Period | Non
     qualifying = orders.where(eligible).withColumn(PERIOD, month_key(F.col("closed_date")))
     group = [PERIOD, "order_unique_id"]
 
-    # Payments of qualifying members only, one row per payment id, pivoted per member.
-    member_ids = qualifying.select(F.col("id").alias("_member"))
-    pays = payments.select("id", "partner_order_id", "method", "amount")
-    pays = pays.join(member_ids, pays["partner_order_id"] == member_ids["_member"], "left_semi")
+    # Payments once per id, pivoted per order before anything is keyed by order: the map-side
+    # combine collapses an order holding a large share of all payments, so no task receives
+    # its raw payment rows.  Only then are the sums matched to the qualifying members.
+    pays = payments.select("id", "partner_order_id", "method", "amount").where(F.col("partner_order_id").isNotNull())
     pivot = pivot_payments(distinct_by_key(pays))
 
     # Narrow per-member rows: zeros where no payment matched, else the member's sums.
