@@ -88,7 +88,7 @@ def value_at_rank(df: DataFrame, group: Sequence[str], value: str, rank: Column,
         )
         results.append(found)
         pending = pending.join(found.select(*group), group, "left_anti").cache()
-        if (lo_q == 0.0 and hi_q == 1.0) or pending.limit(1).count() == 0:
+        if (lo_q == 0.0 and hi_q == 1.0) or pending.isEmpty():
             break
         width *= 16
     out = results[0]

@@ -43,19 +43,19 @@ def identity_links(profiles: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def profile_identity_clusters(profiles: DataFrame, max_rounds: int = 100) -> DataFrame:
+def profile_identity_clusters(profiles: DataFrame) -> DataFrame:
     """Connected components of profiles linked through shared mobiles or emails.
 
     Labels start as the profile's own id and repeatedly take the lowest label
     among neighbours, then jump to their label's label.  Each round is
     checkpointed to the shared checkpoint folder to cut lineage; rounds stop
-    when no label changes.  ``cluster_id`` is the lowest id of the component.
+    when no label changes, which always happens because labels only decrease.  ``cluster_id`` is the lowest id of the component.
     """
     spark = profiles.sparkSession
     ensure_checkpoint_dir(spark)
     edges = identity_links(profiles).checkpoint()
     labels = profiles.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         via_edges = edges.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("nlabel")), "dst") \
             .groupBy("src").agg(F.min("nlabel").alias("nlabel"))
         step = labels.join(via_edges, labels["id"] == via_edges["src"], "left").select(
@@ -63,10 +63,10 @@ def profile_identity_clusters(profiles: DataFrame, max_rounds: int = 100) -> Dat
         jumped = step.join(step.select(F.col("id").alias("_l"), F.col("label").alias("_ll")),
                            F.col("label") == F.col("_l"), "left").select(
             "id", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label")).checkpoint()
-        changed = jumped.join(labels.select("id", F.col("label").alias("_old")), "id").where(
-            F.col("label") != F.col("_old")).limit(1).count()
+        settled = jumped.join(labels.select("id", F.col("label").alias("_old")), "id").where(
+            F.col("label") != F.col("_old")).isEmpty()
         labels = jumped
-        if changed == 0:
+        if settled:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select("id", F.col("label").alias("cluster_id"), "cluster_size")

@@ -66,7 +66,7 @@ def test_uncommitted_write_stays_invisible(spark, tmp_path):
     merge_extract(t.bonus_logs, root)
     before = _rows(read_lake(spark, root))
     # A stopped merge: data written, commit record never published.
-    t.bonus_logs.limit(3).write.parquet(f"{root}/data-stopped")
+    t.bonus_logs.write.parquet(f"{root}/data-stopped")
     assert _rows(read_lake(spark, root)) == before
 
 
