@@ -15,12 +15,17 @@ def strip_control_chars(c: Column) -> Column:
     return F.regexp_replace(c, CONTROL_CHARS, "")
 
 
-def clean_strings(df: DataFrame) -> DataFrame:
-    """Strip control characters from every top-level string column, in one projection."""
+def clean_strings(df: DataFrame, already_clean=("Divisions", "SBU", "served_month_year", "period")) -> DataFrame:
+    """Strip control characters from every top-level string column, in one projection.
+
+    Columns named in ``already_clean`` hold labels or formatted months built by
+    the rules, never source text, and are passed through without a regex.
+    """
+    skip = set(already_clean)
     return df.select(
         *[
             strip_control_chars(F.col(f"`{f.name}`")).alias(f.name)
-            if isinstance(f.dataType, T.StringType)
+            if isinstance(f.dataType, T.StringType) and f.name not in skip
             else F.col(f"`{f.name}`")
             for f in df.schema.fields
         ]
@@ -28,7 +33,13 @@ def clean_strings(df: DataFrame) -> DataFrame:
 
 
 def _render(c: Column, data_type: T.DataType) -> Column:
-    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
+    if isinstance(data_type, T.TimestampNTZType):
+        # From the wall-clock value itself, so the session time zone never shifts it.
+        whole = F.substring(c.cast("string"), 1, 19)
+        micros = (F.date_part(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("long") % F.lit(1_000_000)
+        return F.when(micros == 0, whole).otherwise(
+            F.concat(whole, F.lit("."), F.lpad(micros.cast("string"), 6, "0")))
+    if isinstance(data_type, T.TimestampType):
         whole = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
         return F.when(F.date_format(c, "SSSSSS") == "000000", whole).otherwise(
             F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")

@@ -99,3 +99,36 @@ def test_ledger_streams_restart_equal_batch(spark, tmp_path):
         F.sum(ledger_plans.signed_amount(F.col("type"), F.col("amount"))).cast("decimal(28,2)").alias("balance"),
         F.max("created_at").alias("last_entry_at"))
     assert _rows(balances.select(*want_bal.columns)) == _rows(want_bal)
+
+
+def test_windowed_daily_totals_close_days_after_the_allowance(spark, tmp_path):
+    import datetime as dt
+    from decimal import Decimal
+
+    schema = "id bigint, partner_order_id bigint, amount decimal(18,2), method string, transaction_type string, " \
+             "transaction_details string, created_by_name string, created_at timestamp_ntz"
+
+    def pay(i, day, hour, amount):
+        return (i, 1, Decimal(amount), "Cash On Delivery", "Debit", None, "agent", dt.datetime(2024, 6, day, hour))
+
+    # Made-up payments arriving in four files: a copy within the allowance, a late row inside it, one far too late.
+    files = [
+        [pay(1, 1, 10, "10.00"), pay(2, 1, 12, "5.00")],
+        [pay(3, 2, 9, "7.00"), pay(1, 1, 10, "10.00"), pay(4, 1, 23, "1.00")],
+        [pay(5, 9, 9, "2.00")],
+        [pay(6, 1, 8, "100.00"), pay(7, 12, 9, "3.00")],
+    ]
+    live = tmp_path / "live"
+    for n, rows in enumerate(files):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(live / f"part-{n:03d}"))
+    for n in range(len(files)):
+        for part in (live / f"part-{n:03d}").glob("*.parquet"):
+            (tmp_path / "flat").mkdir(exist_ok=True)
+            (tmp_path / "flat" / f"{n:03d}-{part.name}").write_bytes(part.read_bytes())
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    stream = streams.read_stream(spark, str(tmp_path / "flat"), "partner_order_payments")
+    streams.daily_collections_windowed_stream(stream, out, ckpt, lateness="2 days").awaitTermination()
+    got = {r["day"]: (r["payments"], r["amount_total"]) for r in spark.read.parquet(out).collect()}
+    assert got[dt.date(2024, 6, 1)] == (3, Decimal("16.00"))
+    assert got[dt.date(2024, 6, 2)] == (1, Decimal("7.00"))
+    assert dt.date(2024, 6, 12) not in got
