@@ -16,7 +16,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monthend.functions.period import Period, previous_month, to_date
+from monthend.functions.period import Period, to_date
+from monthend.functions.period import previous_month as month_before
 from monthend.plans import reports
 from monthend.sources.tables import Tables
 
@@ -32,7 +33,7 @@ def run_date(spark: SparkSession) -> dt.date:
 
 def run_period(spark: SparkSession) -> Period:
     """The calendar month before the run date."""
-    return previous_month(run_date(spark))
+    return month_before(run_date(spark))
 
 
 # --------------------------------------------------------------------------- month-end reports
@@ -630,3 +631,152 @@ def daily_collections_windowed_stream(spark: SparkSession, tables_dir: str) -> D
     streams.daily_collections_windowed_stream(_stream(spark, tables_dir, "partner_order_payments"), out,
                                               ckpt).awaitTermination()
     return spark.read.parquet(out)
+
+
+# --------------------------------------------------------------------------- building blocks on whole tables
+
+
+def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six source tables read with declared types: rows and columns per table."""
+    from monthend.plans import primitives
+
+    return primitives.table_scan(_tables(spark, tables_dir))
+
+
+def sql_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last month's credit disbursement report from SQL text over views, the run date bound as a parameter."""
+    from monthend.plans.statements import credit_disbursement_report_sql
+
+    t = _tables(spark, tables_dir)
+    return credit_disbursement_report_sql(spark, t.bonus_logs, t.customers, t.profiles, run_date(spark))
+
+
+def report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last month's collections report exported as Parquet, committed and read back."""
+    from monthend.functions import rules as R
+    from monthend.plans.export import export_report, output_name, read_export
+    from monthend.session import run_dir
+
+    root = run_dir(spark, "report_export")
+    period = run_period(spark)
+    name = output_name(R.REPORT_PREFIXES["collections"], period.label)
+    export_report(collections_report(spark, tables_dir), root, name, "parquet", {"period": period.key})
+    return read_export(spark, root, name)
+
+
+def project_alias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every payment row with its order, selected and renamed as the collections report does."""
+    from monthend.plans import primitives
+
+    t = _tables(spark, tables_dir)
+    return primitives.project_alias(t.partner_order_payments, t.partner_order_report)
+
+
+def project_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ledger row with all its columns plus the profile's name and mobile."""
+    from monthend.plans import primitives
+
+    t = _tables(spark, tables_dir)
+    return primitives.project_star(t.bonus_logs, t.customers, t.profiles)
+
+
+def category_allowlist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders in the served finance category list."""
+    from monthend.plans import primitives
+
+    return primitives.category_allowlist(_tables(spark, tables_dir).partner_order_report)
+
+
+def not_equal_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose service category is not the exempt one."""
+    from monthend.plans import primitives
+
+    return primitives.not_equal_filter(_tables(spark, tables_dir).partner_order_report)
+
+
+def channel_exclusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose raw channel is not excluded from served finance."""
+    from monthend.plans import primitives
+
+    return primitives.channel_exclusion(_tables(spark, tables_dir).partner_order_report)
+
+
+def substring_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order with the rules' substring tests."""
+    from monthend.plans import primitives
+
+    return primitives.substring_match(_tables(spark, tables_dir).partner_order_report)
+
+
+def date_between(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order flagged when closed inside the legacy share window."""
+    from monthend.plans import primitives
+
+    return primitives.date_between(_tables(spark, tables_dir).partner_order_report)
+
+
+def compound_predicate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order with the channel rule's two conjunctions."""
+    from monthend.plans import primitives
+
+    return primitives.compound_predicate(_tables(spark, tables_dir).partner_order_report)
+
+
+def order_reaggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Served finance rows of every month grouped again by key, summing net revenue and partner share."""
+    from monthend.plans import primitives
+
+    return primitives.order_reaggregate(_served_all_months(spark, tables_dir))
+
+
+def report_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of last month's three reports."""
+    from monthend.plans import primitives
+
+    return primitives.report_row_count({
+        "collections": collections_report(spark, tables_dir),
+        "served_finance": served_finance_report(spark, tables_dir),
+        "credit_disbursement": credit_disbursement_report(spark, tables_dir),
+    })
+
+
+def month_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every payment row's month."""
+    from monthend.plans import primitives
+
+    return primitives.month_keys(_tables(spark, tables_dir).partner_order_payments)
+
+
+def previous_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every payment date, the calendar month before it."""
+    from monthend.plans import primitives
+
+    return primitives.previous_months(_tables(spark, tables_dir).partner_order_payments)
+
+
+def hour_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ledger timestamp moved 6 hours back, with its ledger month."""
+    from monthend.plans import primitives
+
+    return primitives.hour_shift(_tables(spark, tables_dir).bonus_logs)
+
+
+def period_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every payment month with its output label."""
+    from monthend.plans import primitives
+
+    return primitives.period_labels(_tables(spark, tables_dir).partner_order_payments)
+
+
+def money_arithmetic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order's cost base, net revenue and fixed share ratios."""
+    from monthend.plans import primitives
+
+    return primitives.money_arithmetic(_tables(spark, tables_dir).partner_order_report)
+
+
+def stringify_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last month's served finance report rendered as text, NULL as None."""
+    from monthend.functions.text import stringify
+
+    return stringify(served_finance_report(spark, tables_dir), null_text="None")

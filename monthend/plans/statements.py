@@ -21,3 +21,14 @@ def served_finance_report_sql(spark: SparkSession, orders: DataFrame, payments:
     orders.createOrReplaceTempView("partner_order_report")
     payments.createOrReplaceTempView("partner_order_payments")
     return spark.sql(statement("served_finance_report"), args={"as_of": to_date(as_of)})
+
+
+def credit_disbursement_report_sql(spark: SparkSession, ledger: DataFrame, customers: DataFrame,
+                                   profiles: DataFrame, as_of: dt.date | str | None) -> DataFrame:
+    """The credit disbursement report from SQL text with ``as_of`` bound, then cleaned of control characters."""
+    from monthend.functions.text import clean_strings
+
+    ledger.createOrReplaceTempView("bonus_logs")
+    customers.createOrReplaceTempView("customers")
+    profiles.createOrReplaceTempView("profiles")
+    return clean_strings(spark.sql(statement("credit_disbursement_report"), args={"as_of": to_date(as_of)}))
