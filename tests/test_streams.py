@@ -66,9 +66,15 @@ def test_division_totals_stream_equals_batch(spark, tmp_path):
 
 
 def _feed(src_folders, live):
-    for f in src_folders:
+    import os
+    import time
+
+    for n, f in enumerate(src_folders):
         for part in f.glob("*.parquet"):
-            (live / f"{f.name}-{part.name}").write_bytes(part.read_bytes())
+            target = live / f"{f.name}-{part.name}"
+            target.write_bytes(part.read_bytes())
+            stamp = time.time() - 1000 + n
+            os.utime(target, (stamp, stamp))
 
 
 def test_ledger_streams_restart_equal_batch(spark, tmp_path):
@@ -111,20 +117,29 @@ def test_windowed_daily_totals_close_days_after_the_allowance(spark, tmp_path):
     def pay(i, day, hour, amount):
         return (i, 1, Decimal(amount), "Cash On Delivery", "Debit", None, "agent", dt.datetime(2024, 6, day, hour))
 
-    # Made-up payments arriving in four files: a copy within the allowance, a late row inside it, one far too late.
+    # Made-up payments arriving in five files: a copy within the allowance, a late row inside it, and,
+    # after the first days have been closed and written, one row far too late.
     files = [
         [pay(1, 1, 10, "10.00"), pay(2, 1, 12, "5.00")],
         [pay(3, 2, 9, "7.00"), pay(1, 1, 10, "10.00"), pay(4, 1, 23, "1.00")],
         [pay(5, 9, 9, "2.00")],
-        [pay(6, 1, 8, "100.00"), pay(7, 12, 9, "3.00")],
+        [pay(7, 12, 9, "3.00")],
+        [pay(6, 1, 8, "100.00")],
     ]
     live = tmp_path / "live"
     for n, rows in enumerate(files):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(live / f"part-{n:03d}"))
+    import os
+    import time
+
+    (tmp_path / "flat").mkdir()
+    base = time.time() - 1000
     for n in range(len(files)):
         for part in (live / f"part-{n:03d}").glob("*.parquet"):
-            (tmp_path / "flat").mkdir(exist_ok=True)
-            (tmp_path / "flat" / f"{n:03d}-{part.name}").write_bytes(part.read_bytes())
+            target = tmp_path / "flat" / f"{n:03d}-{part.name}"
+            target.write_bytes(part.read_bytes())
+            # Streams read files oldest first: give each file its own arrival time.
+            os.utime(target, (base + 10 * n, base + 10 * n))
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     stream = streams.read_stream(spark, str(tmp_path / "flat"), "partner_order_payments")
     streams.daily_collections_windowed_stream(stream, out, ckpt, lateness="2 days").awaitTermination()
