@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from monthend.functions.money import MONEY
 from monthend.functions.period import month_key
 from monthend.operators.finance import payment_bucket
-from monthend.plans.ledger import distinct_entries, ledger_period
+from monthend.plans.ledger import ledger_period
 from monthend.plans.orders import cycle_hours
 from monthend.plans.payments import distinct_payments
 

@@ -9,11 +9,13 @@ report's schema restores types, including decimal scales.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from monthend.sources.storage import Commit, latest_commit, read_committed, write_committed
+from monthend.sources.storage import Commit, commit, latest_commit, new_token, read_committed, write_committed
 
 CSV_OPTIONS = {
     "header": "true",
@@ -46,19 +48,10 @@ def export_report(df: DataFrame, out_root: str, name: str, fmt: str = "csv", met
     observed = df.observe(rows, F.count(F.lit(1)).alias("rows"))
     options = {**(CSV_OPTIONS if fmt == "csv" else {}), "maxRecordsPerFile": str(MAX_RECORDS_PER_FILE)}
     root = f"{out_root}/{name}"
-    token_meta = {**(meta or {}), "schema": df.schema.json(), "format": fmt}
-    commit = _write_observed(observed, root, fmt, options, token_meta, rows)
-    return commit
-
-
-def _write_observed(df: DataFrame, root: str, fmt: str, options: dict, meta: dict, rows: Observation) -> Commit:
-    from monthend.sources.storage import commit as publish
-    from monthend.sources.storage import new_token
-
     token = new_token()
-    df.write.mode("errorifexists").format(fmt).options(**options).save(f"{root}/data-{token}")
-    count = int(rows.get["rows"])
-    return publish(df.sparkSession, root, token, {**meta, "rows": count})
+    observed.write.mode("errorifexists").format(fmt).options(**options).save(f"{root}/data-{token}")
+    info = {**(meta or {}), "schema": df.schema.json(), "format": fmt, "rows": int(rows.get["rows"])}
+    return commit(df.sparkSession, root, token, info)
 
 
 def read_export(spark: SparkSession, out_root: str, name: str) -> DataFrame | None:
@@ -67,10 +60,11 @@ def read_export(spark: SparkSession, out_root: str, name: str) -> DataFrame | No
     last = latest_commit(spark, root)
     if last is None:
         return None
-    schema = T.StructType.fromJson(__import__("json").loads(last.meta["schema"]))
     fmt = last.meta.get("format", "parquet")
-    options = CSV_OPTIONS if fmt == "csv" else {}
-    return read_committed(spark, root, fmt=fmt, schema=schema if fmt == "csv" else None, options=options)
+    if fmt != "csv":
+        return read_committed(spark, root, fmt=fmt)
+    schema = T.StructType.fromJson(json.loads(last.meta["schema"]))
+    return read_committed(spark, root, fmt=fmt, schema=schema, options=CSV_OPTIONS)
 
 
 def write_table(df: DataFrame, root: str, partition_by: list[str] | None = None) -> Commit:

@@ -14,7 +14,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from monthend.sources.schemas import PASS_THROUGH_TABLES, SCHEMAS
 
@@ -85,7 +84,3 @@ class Tables:
     def raw(self, name: str) -> DataFrame:
         """Table ``name`` as stored, without any cast."""
         return self.spark.read.parquet(table_path(self.root, name))
-
-
-def found_type(field: T.StructField) -> str:
-    return field.dataType.simpleString()
