@@ -1,0 +1,21 @@
+"""PySpark engine for month-end finance reporting on a services marketplace."""
+
+from __future__ import annotations
+
+import hashlib
+from functools import lru_cache
+from pathlib import Path
+
+__version__ = "0.1.0"
+
+
+@lru_cache(maxsize=1)
+def build_fingerprint() -> str:
+    """A digest of this package's code and SQL; outputs built by other code are never reused."""
+    digest = hashlib.sha256(__version__.encode())
+    root = Path(__file__).resolve().parent
+    for path in sorted(root.rglob("*")):
+        if path.suffix in (".py", ".sql") and "__pycache__" not in path.parts:
+            digest.update(str(path.relative_to(root)).encode())
+            digest.update(path.read_bytes())
+    return digest.hexdigest()[:16]

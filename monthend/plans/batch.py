@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from monthend import build_fingerprint
 from monthend.functions import rules as R
 from monthend.functions.period import Period, previous_month
 from monthend.plans import reports
@@ -46,7 +47,8 @@ def run_month_end_batch(spark: SparkSession, tables: Tables, out_root: str, as_o
     rows = []
     for report, build in _builders(tables):
         name = output_name(R.REPORT_PREFIXES[report], period.label)
-        meta = {"period": period.key, "report": report, "source": tables.root, "format": fmt}
+        meta = {"period": period.key, "report": report, "source": tables.root, "format": fmt,
+                "build": build_fingerprint()}
         done = latest_commit(spark, f"{out_root}/{name}") if resume else None
         if done is not None and all(done.meta.get(k) == v for k, v in meta.items()):
             count = int(done.meta["rows"])

@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
+from monthend import build_fingerprint
 from monthend import jobs
 from monthend.functions.period import previous_month
 from monthend.plans.backfill import read_months, write_months
@@ -81,7 +82,8 @@ def test_batch_resume_keeps_committed_reports(spark, tmp_path):
     export_report(reports.collections_report(tables.partner_order_payments, tables.partner_order_report,
                                              tables.locations, period), root,
                   f"Collection_method_with_collected_by_{period.label}",
-                  meta={"period": period.key, "report": "collections", "source": tables.root, "format": "csv"})
+                  meta={"period": period.key, "report": "collections", "source": tables.root, "format": "csv",
+                        "build": build_fingerprint()})
     kept = latest_commit(spark, f"{root}/Collection_method_with_collected_by_{period.label}")
     resumed = run_month_end_batch(spark, tables, root, as_of, resume=True)
     assert _rows(resumed) == _rows(full)
