@@ -572,7 +572,7 @@ def _stream(spark: SparkSession, tables_dir: str, table: str):
     from monthend.sources.tables import table_path
     from monthend.streaming.reports import read_stream
 
-    path = table_path(tables_dir, table)
+    path = table_path(tables_dir, table, spark)
     if path.endswith(".parquet"):
         folder, pattern = path.rsplit("/", 1)
         return read_stream(spark, folder, table, file_pattern=pattern)

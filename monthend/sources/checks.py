@@ -39,7 +39,7 @@ def source_schema_check(spark: SparkSession, tables_dir: str, fail: bool = True)
     """
     rows = []
     for table in SCHEMAS:
-        stored = spark.read.parquet(table_path(tables_dir, table)).schema
+        stored = spark.read.parquet(table_path(tables_dir, table, spark)).schema
         rows.extend(schema_rows(stored, table))
     bad = [f"{t}.{c} (expected {e}, found {g or 'nothing'})" for t, c, e, g, ok in rows if not ok]
     if fail and bad:

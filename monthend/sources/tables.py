@@ -22,13 +22,22 @@ class MissingColumnsError(ValueError):
     """A source table lacks declared columns."""
 
 
-def table_path(root: str, name: str) -> str:
-    """Where table ``name`` lives under ``root``."""
-    if "://" not in root and not root.startswith("file:"):
-        for candidate in (f"{root}/{name}.parquet", f"{root}/{name}"):
-            if os.path.exists(candidate):
+def table_path(root: str, name: str, spark: SparkSession | None = None) -> str:
+    """Where table ``name`` lives under ``root``: ``<name>.parquet`` if present, else ``<name>``.
+
+    With a session, existence is checked on the cluster file system (HDFS,
+    object stores); without one, on the local disk.
+    """
+    candidates = (f"{root}/{name}.parquet", f"{root}/{name}")
+    for candidate in candidates:
+        if spark is not None:
+            from monthend.sources.storage import path_exists
+
+            if path_exists(spark, candidate):
                 return candidate
-    return f"{root}/{name}.parquet"
+        elif os.path.exists(candidate):
+            return candidate
+    return candidates[0]
 
 
 def conform(df: DataFrame, name: str, columns: Iterable[str] | None = None) -> DataFrame:
@@ -63,7 +72,7 @@ def conform(df: DataFrame, name: str, columns: Iterable[str] | None = None) -> D
 
 def read_table(spark: SparkSession, root: str, name: str, columns: Iterable[str] | None = None) -> DataFrame:
     """Read source table ``name`` from ``root`` with its declared column types."""
-    return conform(spark.read.parquet(table_path(root, name)), name, columns)
+    return conform(spark.read.parquet(table_path(root, name, spark)), name, columns)
 
 
 class Tables:
@@ -83,4 +92,4 @@ class Tables:
 
     def raw(self, name: str) -> DataFrame:
         """Table ``name`` as stored, without any cast."""
-        return self.spark.read.parquet(table_path(self.root, name))
+        return self.spark.read.parquet(table_path(self.root, name, self.spark))
