@@ -465,27 +465,27 @@ def collections_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collections report of every month, written partitioned by month and read back."""
     t = _tables(spark, tables_dir)
     rows = reports.collections_all_months(t.partner_order_payments, t.partner_order_report, t.locations)
-    return _backfill(spark, "collections_backfill", rows)
+    return _backfill(spark, "collections_backfill", rows, "payment_id")
 
 
 def served_finance_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Served finance report of every month, written partitioned by served month and read back."""
-    return _backfill(spark, "served_finance_backfill", _served_all_months(spark, tables_dir))
+    return _backfill(spark, "served_finance_backfill", _served_all_months(spark, tables_dir), "order_unique_id")
 
 
 def credit_disbursement_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credit disbursement report of every ledger month, written partitioned and read back."""
     t = _tables(spark, tables_dir)
     rows = reports.credit_disbursement_all_months(t.bonus_logs, t.customers, t.profiles)
-    return _backfill(spark, "credit_disbursement_backfill", rows)
+    return _backfill(spark, "credit_disbursement_backfill", rows, "id")
 
 
-def _backfill(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+def _backfill(spark: SparkSession, name: str, rows: DataFrame, key: str) -> DataFrame:
     from monthend.plans.backfill import read_months, write_months
     from monthend.session import run_dir
 
     root = run_dir(spark, name)
-    write_months(rows, root)
+    write_months(rows, root, cluster_by=key)
     return read_months(spark, root, rows.schema)
 
 
@@ -572,11 +572,13 @@ def _stream(spark: SparkSession, tables_dir: str, table: str):
     from monthend.sources.tables import table_path
     from monthend.streaming.reports import read_stream
 
+    from monthend.sources.storage import is_directory
+
     path = table_path(tables_dir, table, spark)
-    if path.endswith(".parquet"):
-        folder, pattern = path.rsplit("/", 1)
-        return read_stream(spark, folder, table, file_pattern=pattern)
-    return read_stream(spark, path, table)
+    if is_directory(spark, path):
+        return read_stream(spark, path, table)
+    folder, pattern = path.rsplit("/", 1)
+    return read_stream(spark, folder, table, file_pattern=pattern)
 
 
 def collections_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,14 +30,21 @@ from monthend.sources.tables import conform
 from monthend.streaming.sinks import changelog_writer
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1,
+def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None,
                 file_pattern: str | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` (optionally those matching ``file_pattern``) as ``table``."""
+    """Stream the Parquet files of ``folder`` (optionally those matching ``file_pattern``) as ``table``.
+
+    ``files_per_batch`` caps the files of one micro-batch; by default a batch
+    takes every file that has arrived, so catching up on a backlog re-reads the
+    static tables once rather than once per file.
+    """
     reader = spark.read
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     stored = reader.parquet(folder).schema
-    stream = spark.readStream.schema(stored).option("maxFilesPerTrigger", files_per_batch)
+    stream = spark.readStream.schema(stored)
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
     if file_pattern:
         stream = stream.option("pathGlobFilter", file_pattern)
     return conform(stream.parquet(folder), table)

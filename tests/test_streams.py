@@ -58,7 +58,7 @@ def test_division_totals_stream_equals_batch(spark, tmp_path):
         for part in f.glob("*.parquet"):
             (live / f"{f.name}-{part.name}").write_bytes(part.read_bytes())
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    stream = streams.read_stream(spark, str(live), "partner_order_payments")
+    stream = streams.read_stream(spark, str(live), "partner_order_payments", files_per_batch=1)
     streams.division_totals_stream(stream, t.partner_order_report, t.locations, out, ckpt).awaitTermination()
     got = read_changelog(spark, out, ["period", "Divisions"])
     want = payment_plans.division_monthly_collections(t.partner_order_payments, t.partner_order_report, t.locations)
@@ -141,7 +141,7 @@ def test_windowed_daily_totals_close_days_after_the_allowance(spark, tmp_path):
             # Streams read files oldest first: give each file its own arrival time.
             os.utime(target, (base + 10 * n, base + 10 * n))
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    stream = streams.read_stream(spark, str(tmp_path / "flat"), "partner_order_payments")
+    stream = streams.read_stream(spark, str(tmp_path / "flat"), "partner_order_payments", files_per_batch=1)
     streams.daily_collections_windowed_stream(stream, out, ckpt, lateness="2 days").awaitTermination()
     got = {r["day"]: (r["payments"], r["amount_total"]) for r in spark.read.parquet(out).collect()}
     assert got[dt.date(2024, 6, 1)] == (3, Decimal("16.00"))
