@@ -111,3 +111,35 @@ def test_expired_unspent_credit_by_definition(spark):
     got = {(r["user_id"], r["period"]): (r["expiring_credits"], r["credit_amount"], r["expired_amount"])
            for r in jobs.expired_unspent_credit(spark, folder).collect()}
     assert got == want
+
+
+def test_forecast_matches_a_least_squares_fit(spark):
+    from conftest import sf_dir
+    from monthend import jobs
+
+    folder = sf_dir("sf0.01")
+    monthly = [(r["period"], r["Divisions"], r["amount_total"])
+               for r in jobs.division_monthly_collections(spark, folder).collect()]
+    index = {p: int(p[:4]) * 12 + int(p[5:7]) for p, _, _ in monthly}
+    last = max(index.values())
+    want = {}
+    for division in {d for _, d, _ in monthly}:
+        pts = [(index[p], float(a)) for p, d, a in monthly if d == division and a is not None and index[p] > last - 12]
+        if not pts:
+            continue
+        n = len(pts)
+        mx = sum(x for x, _ in pts) / n
+        my = sum(y for _, y in pts) / n
+        sxx = sum((x - mx) ** 2 for x, _ in pts)
+        if sxx == 0:
+            value = my
+        else:
+            slope = sum((x - mx) * (y - my) for x, y in pts) / sxx
+            value = my + slope * (last + 1 - mx)
+        want[division] = max(value, 0.0)
+    got = {r["Divisions"]: float(r["forecast_amount"]) for r in jobs.monthly_collections_forecast(spark, folder).collect()}
+    assert set(got) == set(want)
+    assert all(abs(got[d] - want[d]) <= 0.01 + 1e-9 * abs(want[d]) for d in want)
+    nxt = last + 1
+    periods = {r["period"] for r in jobs.monthly_collections_forecast(spark, folder).collect()}
+    assert periods == {f"{(nxt - 1) // 12:04d}-{(nxt - 1) % 12 + 1:02d}"}
