@@ -584,12 +584,14 @@ def _stream(spark: SparkSession, tables_dir: str, table: str):
 def collections_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The collections report of every month kept current from a payment stream."""
     from monthend.streaming import reports as streams
+    from monthend.streaming.sinks import read_report_batches
 
     t = _tables(spark, tables_dir)
     out, ckpt = _stream_dirs(spark, "collections_stream")
-    streams.collections_stream(_stream(spark, tables_dir, "partner_order_payments"), t.partner_order_report,
-                               t.locations, out, ckpt).awaitTermination()
-    return spark.read.parquet(out)
+    source = _stream(spark, tables_dir, "partner_order_payments")
+    streams.collections_stream(source, t.partner_order_report, t.locations, out, ckpt).awaitTermination()
+    schema = reports.collections_all_months(t.partner_order_payments, t.partner_order_report, t.locations).schema
+    return read_report_batches(spark, out, schema)
 
 
 def division_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -607,12 +609,14 @@ def division_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def credit_disbursement_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The credit disbursement report of every ledger month kept current from a ledger stream."""
     from monthend.streaming import reports as streams
+    from monthend.streaming.sinks import read_report_batches
 
     t = _tables(spark, tables_dir)
     out, ckpt = _stream_dirs(spark, "credit_disbursement_stream")
     streams.credit_disbursement_stream(_stream(spark, tables_dir, "bonus_logs"), t.customers, t.profiles,
                                        out, ckpt).awaitTermination()
-    return spark.read.parquet(out)
+    schema = reports.credit_disbursement_all_months(t.bonus_logs, t.customers, t.profiles).schema
+    return read_report_batches(spark, out, schema)
 
 
 def customer_credit_balance_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ Sources are folders of Parquet files read as streams, oldest file first.
 Extract copies are removed with streaming deduplication on the entry id,
 whose state lives in the checkpoint, so an id arriving again, however late,
 never adds a row; events are assigned to the month of their own timestamp, so
-late arrivals land in old months.  Order, location, customer and profile
-tables join as static tables.
+late arrivals land in old months.  Report streams write through
+``foreachBatch``: each micro-batch joins only the orders or customers it
+references (a count-checked broadcast filter) and commits its rows as one
+version of its batch folder, so a retried batch replaces its own rows.
 
 For very large id sets, run with the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``) so dedup state spills to
@@ -24,10 +26,10 @@ from monthend.functions.period import shifted_month_key
 from monthend.functions.text import clean_strings
 from monthend.plans.ledger import signed_amount
 from monthend.plans.reports import (
-    COLLECTIONS_COLUMNS, PERIOD, classified_payments, credit_disbursement_rows,
+    BROADCAST_KEY_LIMIT, COLLECTIONS_COLUMNS, PERIOD, classified_payments, credit_disbursement_rows,
 )
 from monthend.sources.tables import conform
-from monthend.streaming.sinks import changelog_writer
+from monthend.streaming.sinks import changelog_writer, report_batch_writer
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None,
@@ -59,24 +61,48 @@ def _start(df: DataFrame, checkpoint: str, once: bool, **kwargs):
     return writer
 
 
+def _only_referenced(table: DataFrame, key: str, batch: DataFrame, ref: str) -> DataFrame:
+    """Rows of a static ``table`` whose ``key`` the micro-batch references in ``ref``.
+
+    The referenced keys are counted first and broadcast as a map-side filter
+    when within the broadcast limit, so a micro-batch never shuffles the whole
+    static table; beyond the limit the table is joined as it is.
+    """
+    keys = batch.select(F.col(ref).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
+    if keys.count() <= BROADCAST_KEY_LIMIT:
+        return table.join(F.broadcast(keys), table[key] == F.col("_ref"), "left_semi")
+    return table
+
+
+def collections_rows(batch: DataFrame, orders: DataFrame, locations: DataFrame) -> DataFrame:
+    """Collections report rows with ``period`` for a micro-batch of distinct dated payments."""
+    o = _only_referenced(orders, "id", batch, "partner_order_id")
+    return clean_strings(classified_payments(batch, o, locations, deduplicated=True)
+                         .select(*COLLECTIONS_COLUMNS, PERIOD))
+
+
 def collections_stream(payments: DataFrame, orders: DataFrame, locations: DataFrame, out: str,
                        checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Keep the collections report of every month current, appending rows under ``period=``."""
+    """Keep the collections report of every month current: each micro-batch's rows go under ``period=``."""
     unique = payments.where(F.col("created_at").isNotNull()).dropDuplicates(["id"])
-    rows = clean_strings(classified_payments(unique, orders, locations, deduplicated=True)
-                         .select(*COLLECTIONS_COLUMNS, PERIOD))
-    writer = _start(rows, checkpoint, once, outputMode="append", format="parquet", partitionBy=(PERIOD,))
-    return writer.start(out)
+    writer = _start(unique, checkpoint, once, outputMode="append")
+    return writer.foreachBatch(report_batch_writer(lambda b: collections_rows(b, orders, locations), out)).start()
+
+
+def credit_disbursement_rows_for(batch: DataFrame, customers: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Credit disbursement rows with ``period`` for a micro-batch of distinct dated ledger entries."""
+    c = _only_referenced(customers, "id", batch, "user_id")
+    rows = credit_disbursement_rows(batch, c, profiles, deduplicated=True)
+    return clean_strings(rows.withColumn(PERIOD, shifted_month_key(F.col("created_at"), R.LEDGER_DAY_START_HOURS)))
 
 
 def credit_disbursement_stream(ledger: DataFrame, customers: DataFrame, profiles: DataFrame, out: str,
                                checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Keep the credit disbursement report of every ledger month current, appending under ``period=``."""
+    """Keep the credit disbursement report of every ledger month current, each micro-batch under ``period=``."""
     unique = ledger.where(F.col("created_at").isNotNull()).dropDuplicates(["id"])
-    rows = credit_disbursement_rows(unique, customers, profiles, deduplicated=True)
-    rows = clean_strings(rows.withColumn(PERIOD, shifted_month_key(F.col("created_at"), R.LEDGER_DAY_START_HOURS)))
-    writer = _start(rows, checkpoint, once, outputMode="append", format="parquet", partitionBy=(PERIOD,))
-    return writer.start(out)
+    writer = _start(unique, checkpoint, once, outputMode="append")
+    return writer.foreachBatch(
+        report_batch_writer(lambda b: credit_disbursement_rows_for(b, customers, profiles), out)).start()
 
 
 def division_totals_stream(payments: DataFrame, orders: DataFrame, locations: DataFrame, out: str,

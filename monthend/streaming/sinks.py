@@ -42,3 +42,35 @@ def read_changelog(spark: SparkSession, root: str, keys: Sequence[str]) -> DataF
     rows = spark.read.parquet(*paths)
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", BATCH)
+
+
+def report_batch_writer(rows_for_batch, root: str, partition_by: str = "period"):
+    """A ``foreachBatch`` function committing each micro-batch's report rows under ``batch=<id>``.
+
+    ``rows_for_batch`` turns the micro-batch into report rows.  The batch is
+    persisted while it is used, and a retried batch commits a new version of
+    its own folder, which readers take instead of the earlier one.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write_committed(rows_for_batch(batch), f"{root}/batch={batch_id:012d}", {"batch": batch_id},
+                            partition_by=[partition_by])
+        finally:
+            batch.unpersist()
+
+    return write
+
+
+def read_report_batches(spark: SparkSession, root: str, schema) -> DataFrame | None:
+    """Every micro-batch's current report rows, typed by ``schema`` (partition column included)."""
+    out = None
+    for name in list_names(spark, root):
+        if name.startswith("batch="):
+            last = latest_commit(spark, f"{root}/{name}")
+            if last is not None:
+                path = last.data_path(f"{root}/{name}")
+                part = spark.read.schema(schema).option("basePath", path).parquet(path)
+                out = part if out is None else out.unionByName(part)
+    return None if out is None else out.select(*schema.fieldNames())

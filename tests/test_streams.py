@@ -9,7 +9,7 @@ from monthend.plans import payments as payment_plans
 from monthend.plans import reports
 from monthend.sources.tables import Tables
 from monthend.streaming import reports as streams
-from monthend.streaming.sinks import read_changelog
+from monthend.streaming.sinks import read_changelog, read_report_batches
 
 
 def _rows(df):
@@ -42,8 +42,8 @@ def test_collections_stream_restart_equals_backfill(spark, tmp_path):
                 (live / f"{f.name}-{part.name}").write_bytes(part.read_bytes())
         stream = streams.read_stream(spark, str(live), "partner_order_payments")
         streams.collections_stream(stream, t.partner_order_report, t.locations, out, ckpt).awaitTermination()
-    got = spark.read.parquet(out)
     want = reports.collections_all_months(t.partner_order_payments, t.partner_order_report, t.locations)
+    got = read_report_batches(spark, out, want.schema)
     assert got.count() == got.select("payment_id").distinct().count()
     assert _rows(got.select(*want.columns)) == _rows(want)
 
@@ -94,8 +94,8 @@ def test_ledger_streams_restart_equal_batch(spark, tmp_path):
         streams.credit_disbursement_stream(stream, t.customers, t.profiles, report_out, report_ckpt).awaitTermination()
         stream = streams.read_stream(spark, str(live), "bonus_logs")
         streams.customer_credit_balance_stream(stream, bal_out, bal_ckpt).awaitTermination()
-    got = spark.read.parquet(report_out)
     want = reports.credit_disbursement_all_months(t.bonus_logs, t.customers, t.profiles)
+    got = read_report_batches(spark, report_out, want.schema)
     assert got.count() == got.select("id").distinct().count()
     assert _rows(got.select(*want.columns)) == _rows(want)
     balances = read_changelog(spark, bal_out, ["user_id"])
