@@ -25,7 +25,9 @@ from monthend.session import ensure_checkpoint_dir
 
 SHINGLE = 5
 PERCENT = 75
-#: Shingles that similar prefixes must share; prefixes are longer by as many less one.
+#: Similar prefixes must share one shingle, and one more for each so many in the smaller set, up to SHARED. Prefixes are
+#: longer by those, which small sets could only fill with frequent shingles.
+SIZE_FOR_MORE = 24
 SHARED = 3
 #: At most so many frequent shingles are told apart by their frequency; the others tie and go by hash.
 RANKED_SHINGLES = 500_000
@@ -85,9 +87,9 @@ def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _prefix(shingles: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """The shingles of a set that a similar set shares SHARED of, or all if it has to share fewer."""
+    """The first shingles of a set, so many that a similar set has enough of them in common."""
     n = len(shingles)
-    length = min(n, n - (n * PERCENT + 99) // 100 + SHARED)
+    length = min(n, n - (n * PERCENT + 99) // 100 + min(SHARED, 1 + n // SIZE_FOR_MORE))
     known, counts = frequent
     if not len(known):
         return shingles[:length]
@@ -122,14 +124,15 @@ def _signatures(batch: pa.RecordBatch, frequent) -> list:
 
 
 def _postings(batch: pa.RecordBatch, frequent, repeated=None) -> list:
-    """The prefixes' shingles, each with group and size; with a key filter, only those that it may hold."""
-    columns: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in range(3)]
+    """The prefixes' shingles, each with group, size and place; with a key filter, only those that it may hold."""
+    columns: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in range(4)]
     for shingles in shingle_sets(batch.column(1)):
         prefix = _prefix(shingles, frequent)
         group, n = _hash(len(shingles).to_bytes(8, "little"), prefix.tobytes()), len(shingles)
+        place = np.arange(len(prefix))
         if repeated is not None:
-            prefix = prefix[in_filter(repeated, prefix & np.uint64(FILTER_BITS - 1))]
-        for column, x in zip(columns, (prefix.view(np.int64), np.full(len(prefix), group), np.full(len(prefix), n)), strict=True):
+            place = np.flatnonzero(in_filter(repeated, prefix & np.uint64(FILTER_BITS - 1)))
+        for column, x in zip(columns, (prefix[place].view(np.int64), np.full(len(place), group), np.full(len(place), n), place), strict=True):
             column.append(x)
     return [np.concatenate(x) for x in columns]
 
@@ -173,15 +176,17 @@ def near_duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_co
     sets = members.where("n > 0").groupBy("set", "n").agg(F.min("doc_id").alias("doc"), F.min("group").alias("group")).checkpoint()
     leaders = sets.groupBy("group").agg(F.min("doc").alias("leader"))
 
-    schema = "shingle long, group long, n long"
+    schema = "shingle long, group long, n long, place long"
     met = _each_set(texts, schema, _postings, frequent).groupBy("shingle").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y")
     repeated = key_filter(met, F.col("shingle"))
     postings = _each_set(texts, schema, _postings, frequent, repeated).distinct().checkpoint()
 
-    # Each group and the leader that it shares most shingles with, among groups of about its size.
+    # Each group and the leader that it shares most shingles with, among groups of about its size. Leaders are those of
+    # whose prefix most is shared: an original rather than its edited copies, which are less like each other.
     span = F.floor(F.log("n") / F.log(F.lit(100 / PERCENT))).alias("span")
-    sized = postings.select("shingle", "group", span)
-    heads = sized.groupBy("shingle", "span").agg(F.min("group").alias("head"))
+    known = postings.groupBy("group").agg((F.count("*") / F.first("n")).alias("known"))
+    sized = postings.select("shingle", "group", span).join(known, "group")
+    heads = sized.groupBy("shingle", "span").agg(F.max_by("group", F.struct("known", "group")).alias("head"))
     shared = sized.join(heads, ["shingle", "span"]).where("group != head").groupBy("group", "head").count()
     nearest = shared.groupBy("group").agg(F.max_by("head", F.struct("count", "head")).alias("head"))
     head_docs = leaders.select(F.col("group").alias("head"), F.col("leader").alias("b"))
@@ -204,11 +209,14 @@ def _open_pairs(postings: DataFrame, sets: DataFrame, labels: DataFrame) -> Data
     spread = postings.join(groups, "group")
     lists = spread.groupBy("shingle").agg(F.min("low").alias("l"), F.max("high").alias("h")).where("l != h").select("shingle")
     rest = spread.join(lists, "shingle").checkpoint()
-    side = lambda k: rest.select("shingle", *(F.col(name).alias(name + k) for name in ("group", "n", "low", "high")))
-    fits = (F.col("n1") * 100 >= F.col("n2") * PERCENT) & (F.col("n2") * 100 >= F.col("n1") * PERCENT)
+    side = lambda k: rest.select("shingle", *(F.col(name).alias(name + k) for name in ("group", "n", "place", "low", "high")))
     apart = (F.col("low1") != F.col("high1")) | (F.col("low2") != F.col("high2")) | (F.col("low1") != F.col("low2"))
-    needed = F.least(F.lit(SHARED), F.ceil((F.col("n1") + F.col("n2")) * PERCENT / (100 + PERCENT)))
-    met = side("1").join(side("2"), "shingle").where((F.col("group1") < F.col("group2")) & fits & apart)
+    # What two sets of these sizes must share, and how much of it must stand in how short prefixes.
+    overlap = F.ceil((F.col("n1") + F.col("n2")) * PERCENT / (100 + PERCENT))
+    needed = F.least(F.lit(SHARED), F.floor(F.least("n1", "n2") / SIZE_FOR_MORE) + 1)
+    early = (F.col("place1") < F.col("n1") - overlap + needed) & (F.col("place2") < F.col("n2") - overlap + needed)
+    fits = (F.col("n1") * 100 >= F.col("n2") * PERCENT) & (F.col("n2") * 100 >= F.col("n1") * PERCENT)
+    met = side("1").join(side("2"), "shingle").where((F.col("group1") < F.col("group2")) & fits & early & apart)
     pairs = met.groupBy("group1", "group2", "n1", "n2").count().where(F.col("count") >= needed).select("group1", "group2")
     split = groups.where("low != high").select(F.col("group").alias("group1"), F.col("group").alias("group2"))
     member = lambda k, name: placed.select(F.col("group").alias("group" + k), F.col("doc").alias(name), F.col("label").alias("label" + k))
