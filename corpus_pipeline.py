@@ -5,8 +5,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from monthend.llm import benchmark_leaks, toxicity
+from monthend.llm import benchmark_leaks, near_duplicates, repeated_passages, sampled_pieces, toxicity
 from monthend.session import shared_dir
 
 
@@ -16,15 +17,38 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.where(scored.toxicity_score < toxicity.THRESHOLD).select(docs.columns)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document, that with the smallest id, of each class of near duplicates."""
+    classes = near_duplicates.near_duplicate_classes(docs)
+    first = classes.where("component_id = doc_id").select("doc_id")
+    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+
+
+def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, without the later copies of passages; a character that a cut splits goes too."""
+    cut = repeated_passages.remove_repeats(docs)
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept_text"))
+    changed = cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
+    return changed.select(docs.columns)
+
+
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents of which benchmark passages cover less than the limit."""
     found = benchmark_leaks.judged(benchmark_leaks.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
     return found.where("not contaminated").select(docs.columns)
 
 
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Sampled encodings of what is left."""
+    return sampled_pieces.encode_corpus(docs)
+
+
 STAGES = [
     ("toxicity", drop_toxic),
+    ("n-gram Jaccard join", drop_near_duplicates),
+    ("suffix-array dedup", drop_repeated_passages),
     ("benchmark decontamination", drop_contaminated),
+    ("SentencePiece encoding and decoding", encode),
 ]
 
 

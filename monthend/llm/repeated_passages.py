@@ -201,7 +201,7 @@ def find_repeats(documents: DataFrame, keep_first: bool, id_col: str = "doc_id",
 
 
 def remove_repeats(documents: DataFrame, keep_first: bool = True, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`documents` with kept_bytes, n_bytes, n_removed and n_spans (runs of removed bytes) after cutting repeated passages.
+    """`documents` with kept_bytes, kept_text (its whole characters), n_bytes, n_removed and n_spans (runs of removed bytes) after cutting repeated passages.
 
     Null and empty texts have no bytes. Repeated passages within one text count too. Columns of these names are replaced.
     """
@@ -222,9 +222,10 @@ def remove_repeats(documents: DataFrame, keep_first: bool = True, id_col: str =
             pieces.append(data[at:])
             kept.append(b"".join(pieces))
             counts.append((len(data), len(data) - len(kept[-1]), runs))
-        return {"kept_bytes": pa.array(kept, pa.binary())} | {name: pa.array([x[k] for x in counts], pa.int64()) for k, name in enumerate(("n_bytes", "n_removed", "n_spans"))}
+        whole = [data.decode("utf-8", "ignore") for data in kept]
+        return {"kept_bytes": pa.array(kept, pa.binary()), "kept_text": pa.array(whole, pa.string())} | {name: pa.array([x[k] for x in counts], pa.int64()) for k, name in enumerate(("n_bytes", "n_removed", "n_spans"))}
 
-    fields = {"kept_bytes": "binary", "n_bytes": "long", "n_removed": "long", "n_spans": "long"}
+    fields = {"kept_bytes": "binary", "kept_text": "string", "n_bytes": "long", "n_removed": "long", "n_spans": "long"}
     return with_columns(documents.join(spans, id_col, "left"), fields, compute).drop("_spans")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 BLOCK_BYTES = 1 << 21
+BATCH_ROWS = 1000
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _POWERS: list[np.ndarray] = []
@@ -127,7 +128,7 @@ def with_columns(df: DataFrame, fields: dict[str, str], compute: Callable[[pa.Re
     schema = T.StructType([df.schema[i] for i in kept] + added.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(k, BATCH_ROWS) for whole in batches for k in range(0, whole.num_rows, BATCH_ROWS)):
             new = compute(batch)
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), *(new[name] for name in fields)], names=schema.names)
 
