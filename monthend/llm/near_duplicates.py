@@ -138,13 +138,21 @@ def _postings(batch: pa.RecordBatch, frequent, repeated=None) -> list:
 
 
 def verified(documents: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The (a, b) of `pairs` whose whole texts are similar; `documents` has doc_id and text."""
+    """The (a, b) of `pairs` whose whole texts are similar; `documents` has doc_id and text.
+
+    Most pairs already fail on the low halves of the hashes, which can only make sets look more alike than they are.
+    """
+    return _similar(documents, _similar(documents, pairs, "<u4").checkpoint(), "<u8")
+
+
+def _similar(documents: DataFrame, pairs: DataFrame, kind: str) -> DataFrame:
+    """The pairs whose sets are similar by hashes of the given width."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     wanted = key_filter(ids, F.xxhash64("doc_id"))
 
     def rows(batch: pa.RecordBatch, wanted: np.ndarray) -> list:
         chosen = batch.filter(pa.array(in_filter(wanted, batch.column(2).to_numpy())))
-        return [chosen.column(0), pa.array([x.tobytes() for x in shingle_sets(chosen.column(1))], pa.binary())]
+        return [chosen.column(0), pa.array([x.astype(kind).tobytes() for x in shingle_sets(chosen.column(1))], pa.binary())]
 
     sets = _each_set(documents.select("doc_id", "text", key_place(F.xxhash64("doc_id")).alias("place")), "doc_id long, shingles binary", rows, wanted)
 
@@ -152,8 +160,8 @@ def verified(documents: DataFrame, pairs: DataFrame) -> DataFrame:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = len(np.intersect1d(x, y, assume_unique=True))
+                x, y = (np.frombuffer(v.as_buffer(), kind) for v in (x, y))
+                both = min(int(np.isin(x, y).sum()), len(y))
                 keep.append(100 * both >= PERCENT * (len(x) + len(y) - both))
             yield batch.filter(pa.array(keep, pa.bool_())).select([0, 1])
 
