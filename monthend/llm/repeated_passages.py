@@ -195,7 +195,8 @@ def find_repeats(documents: DataFrame, keep_first: bool, id_col: str = "doc_id",
     first = F.struct("doc_id", "begin") == F.col("place")
     partly = F.coalesce("earlier", F.array()) if keep_first else F.concat(F.coalesce("earlier", F.array()), F.coalesce("later", F.array()))
     ranges = F.when(~first if keep_first else F.col("copies") > 1, whole).otherwise(partly)
-    joined = found.join(classes, ["gram", "region"]).join(inner, ["gram", "region"], "left")
+    # One join with all copies, so that Spark can split a region that very many texts hold.
+    joined = found.join(classes.join(inner, ["gram", "region"], "left").checkpoint(), ["gram", "region"])
     spans = joined.select("doc_id", "begin", F.explode(ranges).alias("x")).select("doc_id", (F.col("begin") + F.col("x.from")).alias("from"), (F.col("begin") + F.col("x.to") + (LENGTH - 1)).alias("to"))
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
 
