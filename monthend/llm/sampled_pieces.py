@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from monthend.llm.words import Block, blocks, mix, prefix_hashes, range_hashes, with_columns
 
 SAMPLES = 2
+LATTICE_BYTES = 3 << 18
 SPACE = "▁"
 #: Log-weight of each byte of a character that the vocabulary lacks.
 BYTE_WEIGHT = -12.0
@@ -269,7 +270,7 @@ def encode(documents: DataFrame, model: str, k: int = SAMPLES, key_col: str = "d
         texts = [SPACE + text.replace(" ", SPACE) if text else "" for text in batch.column(text_col).to_pylist()]
         keys = batch.column("_key").to_pylist()
         drawn = []
-        for block in blocks(pa.array(texts, pa.string()), lower=False):
+        for block in blocks(pa.array(texts, pa.string()), lower=False, size=LATTICE_BYTES):
             lattice = build_lattice(block, _pieces(model))
             drawn += sample_paths(lattice, keys[block.first : block.first + len(block.offsets) - 1], k)
         every = [x for row in drawn for x in row]

@@ -64,12 +64,12 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def blocks(column: pa.Array, lower: bool = True) -> Iterator[Block]:
-    """The texts of a column in blocks of about BLOCK_BYTES; a longer text is a block of its own, never cut."""
+def blocks(column: pa.Array, lower: bool = True, size: int = BLOCK_BYTES) -> Iterator[Block]:
+    """The texts of a column in blocks of about `size` bytes; a longer text is a block of its own, never cut."""
     data, offsets = text_bytes(column)
     first = 0
     while first < len(column):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
         part = data[offsets[first] : offsets[last]]
         yield Block(first, _LOWER[part] if lower else part, offsets[first : last + 1] - offsets[first])
         first = last
