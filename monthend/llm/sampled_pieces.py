@@ -34,7 +34,7 @@ _PIECES: dict[str, Pieces] = {}
 
 
 class Pieces:
-    """The vocabulary of a byte-pair model file, whose scores are ranks; a piece's weight falls with its rank."""
+    """The vocabulary of a byte-pair model file, whose scores only rank the pieces; a piece's weight falls with its rank."""
 
     def __init__(self, path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -53,7 +53,8 @@ class Pieces:
         whole, parts = self._hashes([self.bytes[i] for i in texts])
         order = np.argsort(whole)
         self.hashes, self.ids = whole[order], np.array(texts)[order]
-        self.weights = -np.log1p(-np.array([model.get_score(int(i)) for i in self.ids]))
+        ranks = np.argsort(np.argsort([-model.get_score(int(i)) for i in self.ids], kind="stable"))
+        self.weights = -np.log1p(ranks)
         self.begins = np.zeros(int(_MASK) + 1, bool)  # whether a hash may be that of a piece's beginning
         self.begins[parts & _MASK] = True
         self.wholes = np.zeros(int(_MASK) + 1, bool)
