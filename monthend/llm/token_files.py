@@ -12,6 +12,7 @@ import hashlib
 import json
 import os
 import re
+import uuid
 from collections.abc import Iterator
 from itertools import chain
 
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from monthend.session import run_dir
+from monthend.session import shared_dir
 
 TRAINING_ROWS = 2_000
 DICTIONARY_BYTES = 1 << 16
@@ -185,6 +186,6 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Writes all documents as token files and reads them back: place, number and checksum of each one's ids."""
-    folder = run_dir(spark, "tokens")
+    folder = f"{shared_dir(spark)}/tokens-{uuid.uuid4().hex}"
     write_tokens(spark.read.parquet(f"{sf_dir}/documents.parquet"), folder, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
