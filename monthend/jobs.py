@@ -7,7 +7,7 @@ streams, batches) write under the session's shared folder
 
 Month-end jobs report on the calendar month before the run date.  The run date
 is the session setting ``spark.monthend.asOf`` (``yyyy-MM-dd``) when present,
-else ``DEFAULT_AS_OF``.
+else today.
 """
 
 from __future__ import annotations
@@ -22,13 +22,13 @@ from monthend.plans import reports
 from monthend.sources.tables import Tables
 
 AS_OF_SETTING = "spark.monthend.asOf"
-# Run date of the packaged jobs when the session does not set one.
-DEFAULT_AS_OF = dt.date(2024, 7, 15)
+# Run date of the packaged jobs when the session does not set one; None is today.
+DEFAULT_AS_OF: dt.date | None = None
 
 
 def run_date(spark: SparkSession) -> dt.date:
-    """The run date: ``spark.monthend.asOf`` if set, else ``DEFAULT_AS_OF``."""
-    return to_date(spark.conf.get(AS_OF_SETTING, None) or DEFAULT_AS_OF)
+    """The run date: ``spark.monthend.asOf`` if set, else ``DEFAULT_AS_OF`` or today."""
+    return to_date(spark.conf.get(AS_OF_SETTING, None) or DEFAULT_AS_OF or dt.date.today())
 
 
 def run_period(spark: SparkSession) -> Period:
@@ -465,27 +465,27 @@ def collections_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collections report of every month, written partitioned by month and read back."""
     t = _tables(spark, tables_dir)
     rows = reports.collections_all_months(t.partner_order_payments, t.partner_order_report, t.locations)
-    return _backfill(spark, "collections_backfill", rows, "payment_id")
+    return _backfill(spark, "collections_backfill", rows)
 
 
 def served_finance_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Served finance report of every month, written partitioned by served month and read back."""
-    return _backfill(spark, "served_finance_backfill", _served_all_months(spark, tables_dir), "order_unique_id")
+    return _backfill(spark, "served_finance_backfill", _served_all_months(spark, tables_dir))
 
 
 def credit_disbursement_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credit disbursement report of every ledger month, written partitioned and read back."""
     t = _tables(spark, tables_dir)
     rows = reports.credit_disbursement_all_months(t.bonus_logs, t.customers, t.profiles)
-    return _backfill(spark, "credit_disbursement_backfill", rows, "id")
+    return _backfill(spark, "credit_disbursement_backfill", rows)
 
 
-def _backfill(spark: SparkSession, name: str, rows: DataFrame, key: str) -> DataFrame:
+def _backfill(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
     from monthend.plans.backfill import read_months, write_months
     from monthend.session import run_dir
 
     root = run_dir(spark, name)
-    write_months(rows, root, cluster_by=key)
+    write_months(rows, root)
     return read_months(spark, root, rows.schema)
 
 

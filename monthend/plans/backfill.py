@@ -20,30 +20,22 @@ from monthend.sources.storage import commit, commits, list_names, new_token
 PERIOD = "period"
 
 
-def write_months(rows: DataFrame, root: str, months: Iterable[str] | None = None,
-                 cluster_by: str | None = None) -> list[str]:
-    """Write ``rows`` by month under ``root`` and commit the months written; returns them.
+def write_months(rows: DataFrame, root: str, months: Iterable[str] | None = None) -> list[str]:
+    """Write ``rows`` by month under ``root`` and commit the months; returns those with rows.
 
-    ``months`` restricts the write to those months (a rerun of some months).
-    With ``cluster_by`` (a key column) rows are hash-partitioned on the month
-    and a salt of the key first: a month spreads over up to one eighth of the
-    shuffle partitions, so no month lands in one task, and each task writes
-    only the few months its salts fall into, which keeps the file count near
-    the task count instead of tasks times months.
+    ``months`` restricts the write to those months (a rerun of some months); one of them without rows ends up empty.
+    Spark gathers each month in few tasks and splits those that would grow too large.
     """
     spark = rows.sparkSession
     if months is not None:
-        rows = rows.where(F.col(PERIOD).isin(list(months)))
-    if cluster_by:
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        salts = max(1, parts // 8)
-        salt = F.pmod(F.xxhash64(F.col(cluster_by)), F.lit(salts))
-        rows = rows.repartition(F.col(PERIOD), salt)
+        months = list(months)
+        rows = rows.where(F.col(PERIOD).isin(months))
+    rows = rows.hint("rebalance", PERIOD)
     token = new_token()
     staging = f"{root}/data-{token}"
     rows.write.mode("errorifexists").partitionBy(PERIOD).parquet(staging)
     written = sorted(n.split("=", 1)[1] for n in list_names(spark, staging) if n.startswith(f"{PERIOD}="))
-    commit(spark, root, token, {"months": written})
+    commit(spark, root, token, {"months": written, "emptied": sorted(set(months or ()) - set(written))})
     return written
 
 
@@ -53,6 +45,8 @@ def current_months(spark: SparkSession, root: str) -> dict[str, str]:
     for c in commits(spark, root):
         for month in c.meta.get("months", []):
             owner[month] = c.token
+        for month in c.meta.get("emptied", []):
+            owner.pop(month, None)
     return owner
 
 

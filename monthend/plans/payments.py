@@ -219,30 +219,23 @@ def payment_amount_outliers(payments: DataFrame, factor: int = 10) -> DataFrame:
         F.col("id").alias("payment_id"), "bucket", "amount", "median")
 
 
-def monthly_collections_forecast(monthly: DataFrame, history_months: int = 12) -> DataFrame:
-    """Next month's collections per division from a least-squares trend over recent months.
-
-    ``monthly`` holds (``period``, ``Divisions``, ``amount_total``).  Each
-    division fits amount against month number over its last
-    ``history_months`` months up to the latest month of all data; with one
-    month of history the forecast is that month's amount.  Negative trends are
-    floored at zero.
+def monthly_collections_forecast(monthly: DataFrame) -> DataFrame:
+    """Next month's collections per division from a least-squares trend over its whole history.
+
+    ``monthly`` holds (``period``, ``Divisions``, ``amount_total``).  The forecast is for the month after the latest
+    of all divisions; with one month of history it is that month's amount.  Negative forecasts become zero.
     """
-    index = F.year(F.to_date(F.concat(F.col("period"), F.lit("-01")))) * 12 + F.month(
-        F.to_date(F.concat(F.col("period"), F.lit("-01"))))
-    m = monthly.select("Divisions", index.alias("_i"), F.col("amount_total").cast("double").alias("_y"))
-    last = m.agg(F.max("_i")).first()[0]
-    if last is None:
-        last = 0
-    recent = m.where(F.col("_i") > F.lit(last - history_months))
-    fit = recent.groupBy("Divisions").agg(
+    first = F.to_date(F.concat(F.col("period"), F.lit("-01")))
+    m = monthly.select("Divisions", (F.year(first) * 12 + F.month(first)).alias("_i"), F.col("amount_total").cast("double").alias("_y"))
+    fit = m.groupBy("Divisions").agg(
         F.regr_slope("_y", "_i").alias("_slope"), F.regr_intercept("_y", "_i").alias("_icpt"),
-        F.avg("_y").alias("_mean"), F.count(F.lit(1)).alias("history_months"),
+        F.avg("_y").alias("_mean"), F.count(F.lit(1)).alias("history_months"), F.max("_i").alias("_last"),
     )
-    target = F.lit(last + 1)
-    trend = F.coalesce(F.col("_icpt") + F.col("_slope") * target, F.col("_mean"))
-    forecast_month = F.make_date(((target - 1) / 12).cast("int"), ((target - 1) % 12 + 1).cast("int"), F.lit(1))
-    return fit.select(
+    # One row per division, of which the rules know about a dozen.
+    target = F.max("_last").over(Window.partitionBy()) + 1
+    trend = F.coalesce(F.col("_icpt") + F.col("_slope") * F.col("_target"), F.col("_mean"))
+    forecast_month = F.make_date(((F.col("_target") - 1) / 12).cast("int"), (F.col("_target") - 1) % 12 + 1, F.lit(1))
+    return fit.withColumn("_target", target).select(
         F.date_format(forecast_month, "yyyy-MM").alias("period"),
         "Divisions",
         F.greatest(trend, F.lit(0.0)).cast(MONEY_TOTAL).alias("forecast_amount"),

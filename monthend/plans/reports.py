@@ -31,8 +31,6 @@ from monthend.operators.finance import (
 from monthend.operators.rows import MEMBER_ID, distinct_by_key
 
 PERIOD = "period"
-# Most order ids broadcast to executors as a semi-join filter (8 bytes each, about 40 MB hashed).
-BROADCAST_KEY_LIMIT = 2_000_000
 
 COLLECTIONS_COLUMNS = (
     "order_code", "payment_id", "sp_id", "sp_name", "Divisions", "order_first_created",
@@ -123,11 +121,9 @@ def _served_finance(orders: DataFrame, payments: DataFrame, period: Period | Non
     # its raw payment rows.  Only then are the sums matched to the qualifying members.
     pays = payments.select("id", "partner_order_id", "method", "amount").where(F.col("partner_order_id").isNotNull())
     if period is not None:
-        # One month's members: when their count is within the broadcast limit, keep only their
-        # payments with a map-side semi-join before any shuffle; otherwise pivot every payment.
-        member_ids = qualifying.select(F.col("id").alias("_member"))
-        if member_ids.count() <= BROADCAST_KEY_LIMIT:
-            pays = pays.join(F.broadcast(member_ids), pays["partner_order_id"] == F.col("_member"), "left_semi")
+        # One month's members only; Spark sends their ids to all tasks if it finds them few enough.
+        members = qualifying.select(F.col("id").alias("_member"))
+        pays = pays.join(members, pays["partner_order_id"] == F.col("_member"), "left_semi")
     pivot = pivot_payments(distinct_by_key(pays))
 
     # Narrow per-member rows: zeros where no payment matched, else the member's sums.

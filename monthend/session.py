@@ -55,7 +55,14 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A new folder under the shared folder for one run of job ``name``."""
+    """The folder that job ``name`` writes to.
+
+    Under the folder that ``spark.monthend.output`` names it is the same on every run: a rerun replaces the outputs,
+    a stream or merge goes on from what is there.  Without that setting each run gets a new folder.
+    """
+    output = spark.conf.get("spark.monthend.output", None)
+    if output:
+        return f"{output.rstrip('/')}/{name}"
     return f"{shared_dir(spark)}/monthend/{name}-{uuid.uuid4().hex[:12]}"
 
 

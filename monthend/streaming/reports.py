@@ -26,7 +26,7 @@ from monthend.functions.period import shifted_month_key
 from monthend.functions.text import clean_strings
 from monthend.plans.ledger import signed_amount
 from monthend.plans.reports import (
-    BROADCAST_KEY_LIMIT, COLLECTIONS_COLUMNS, PERIOD, classified_payments, credit_disbursement_rows,
+    COLLECTIONS_COLUMNS, PERIOD, classified_payments, credit_disbursement_rows,
 )
 from monthend.sources.tables import conform
 from monthend.streaming.sinks import changelog_writer, report_batch_writer
@@ -62,16 +62,9 @@ def _start(df: DataFrame, checkpoint: str, once: bool, **kwargs):
 
 
 def _only_referenced(table: DataFrame, key: str, batch: DataFrame, ref: str) -> DataFrame:
-    """Rows of a static ``table`` whose ``key`` the micro-batch references in ``ref``.
-
-    The referenced keys are counted first and broadcast as a map-side filter
-    when within the broadcast limit, so a micro-batch never shuffles the whole
-    static table; beyond the limit the table is joined as it is.
-    """
+    """Rows of a static ``table`` whose ``key`` the micro-batch references in ``ref``."""
     keys = batch.select(F.col(ref).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
-    if keys.count() <= BROADCAST_KEY_LIMIT:
-        return table.join(F.broadcast(keys), table[key] == F.col("_ref"), "left_semi")
-    return table
+    return table.join(keys, table[key] == F.col("_ref"), "left_semi")
 
 
 def collections_rows(batch: DataFrame, orders: DataFrame, locations: DataFrame) -> DataFrame:

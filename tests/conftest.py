@@ -14,8 +14,11 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
+from monthend import jobs
 from monthend.session import build_session
 
+jobs.DEFAULT_AS_OF = dt.date(2024, 7, 15)
+
 DATA_ROOT = Path(os.environ["TEST_DATA_DIR"])
 TABLES = ("partner_order_report", "partner_order_payments", "locations", "bonus_logs", "customers", "profiles")
 

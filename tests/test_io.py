@@ -101,6 +101,19 @@ def test_backfill_rerun_replaces_one_month(spark, tmp_path):
     write_months(spark.createDataFrame([(9, "2024-01")], "v int, period string"), root, months=["2024-01"])
     got = sorted(tuple(r) for r in read_months(spark, root, df.schema).collect())
     assert got == [(3, "2024-02"), (9, "2024-01")]
+    # A month that the rerun leaves without rows is gone.
+    write_months(df.limit(0), root, months=["2024-02"])
+    assert [tuple(r) for r in read_months(spark, root, df.schema).collect()] == [(9, "2024-01")]
+
+
+def test_jobs_with_an_output_folder_replace_and_resume(spark, tmp_path):
+    spark.conf.set("spark.monthend.output", str(tmp_path / "out"))
+    try:
+        for job in (jobs.collections_backfill, jobs.report_export_csv, jobs.collections_stream, jobs.payments_lake_merge, jobs.customer_credit_balance_stream):
+            first = _rows(job(spark, sf_dir("sf0.001")))
+            assert _rows(job(spark, sf_dir("sf0.001"))) == first
+    finally:
+        spark.conf.unset("spark.monthend.output")
 
 
 def test_missing_declared_column_fails(spark):

@@ -124,7 +124,7 @@ def test_forecast_matches_a_least_squares_fit(spark):
     last = max(index.values())
     want = {}
     for division in {d for _, d, _ in monthly}:
-        pts = [(index[p], float(a)) for p, d, a in monthly if d == division and a is not None and index[p] > last - 12]
+        pts = [(index[p], float(a)) for p, d, a in monthly if d == division and a is not None]
         if not pts:
             continue
         n = len(pts)

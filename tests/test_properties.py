@@ -101,12 +101,3 @@ def test_schema_check_names_the_bad_columns(spark, tmp_path):
     assert rows[("locations", "parent_id")]["found_type"] == "string" and not rows[("locations", "parent_id")]["ok"]
     assert rows[("locations", "geo_informations")]["found_type"] is None
     assert rows[("profiles", "mobile")]["ok"]
-
-
-def test_served_finance_same_with_and_without_the_broadcast_prefilter(spark, monkeypatch):
-    t = Tables(spark, sf_dir("sf0.01"))
-    period = jobs.run_period(spark)
-    filtered = reports.served_finance_report(t.partner_order_report, t.partner_order_payments, period)
-    monkeypatch.setattr(reports, "BROADCAST_KEY_LIMIT", 0)
-    unfiltered = reports.served_finance_report(t.partner_order_report, t.partner_order_payments, period)
-    assert sorted(map(tuple, filtered.collect()), key=str) == sorted(map(tuple, unfiltered.collect()), key=str)
