@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import heapq
 import os
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -50,6 +51,7 @@ class Pieces:
                 self.bytes[i] = b""
             else:
                 texts.append(i)
+        self.texts = dict(enumerate(self.bytes))
         whole, parts = self._hashes([self.bytes[i] for i in texts])
         order = np.argsort(whole)
         self.hashes, self.ids = whole[order], np.array(texts)[order]
@@ -261,10 +263,12 @@ _SAMPLES = "array<struct<ids:array<int>,log_likelihood:double,log_inclusion:doub
 
 
 def encode(documents: DataFrame, model: str, k: int = SAMPLES, key_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`documents` with `samples`: up to k distinct encodings of the whole text, drawn without replacement.
+    """`documents` with `samples`, up to k distinct encodings of the whole text drawn without replacement, and `restored`.
+
+    `restored` tells whether the first sample decodes to the text again, which fails only for texts that hold U+2581.
 
     A text with fewer segmentations has them all; null and empty texts have none. Rows with equal key and text get
-    equal samples. An existing column `samples` is replaced.
+    equal samples. Existing columns of the two names are replaced.
     """
 
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
@@ -278,9 +282,16 @@ def encode(documents: DataFrame, model: str, k: int = SAMPLES, key_col: str = "d
         starts = lambda sizes: pa.array(np.cumsum([0, *sizes]), pa.int32())
         ids = pa.ListArray.from_arrays(starts([len(x[0]) for x in every]), pa.array(np.concatenate([*(x[0] for x in every), []]).astype(np.int32)))
         struct = pa.StructArray.from_arrays([ids, *(pa.array([x[i] for x in every], pa.float64()) for i in (1, 2))], ["ids", "log_likelihood", "log_inclusion"])
-        return {"samples": pa.ListArray.from_arrays(starts(map(len, drawn)), struct)}
+        restored = [_text(_pieces(model), row[0][0].tolist() if row else []) == (text or "") for row, text in zip(drawn, batch.column(text_col).to_pylist(), strict=True)]
+        return {"samples": pa.ListArray.from_arrays(starts(map(len, drawn)), struct), "restored": pa.array(restored, pa.bool_())}
+
+    return with_columns(documents.withColumn("_key", F.xxhash64(key_col)), {"samples": _SAMPLES, "restored": "boolean"}, compute).drop("_key")
+
 
-    return with_columns(documents.withColumn("_key", F.xxhash64(key_col)), {"samples": _SAMPLES}, compute).drop("_key")
+def _text(pieces: Pieces, ids: list[int]) -> str:
+    """The text of piece ids."""
+    text = b"".join(map(pieces.texts.get, ids, repeat(b""))).decode("utf-8", "replace")
+    return text.replace(SPACE, " ").removeprefix(" ")
 
 
 def decode(encoded: DataFrame, model: str, ids_col: str, text_col: str) -> DataFrame:
@@ -290,9 +301,8 @@ def decode(encoded: DataFrame, model: str, ids_col: str, text_col: str) -> DataF
     """
 
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        pieces = dict(enumerate(_pieces(model).bytes))
-        texts = [None if ids is None else b"".join([pieces.get(i, b"") for i in ids]).decode("utf-8", "replace") for ids in batch.column(ids_col).to_pylist()]
-        return {text_col: pa.array([text and text.replace(SPACE, " ").removeprefix(" ") for text in texts], pa.string())}
+        texts = [None if ids is None else _text(_pieces(model), ids) for ids in batch.column(ids_col).to_pylist()]
+        return {text_col: pa.array(texts, pa.string())}
 
     return with_columns(encoded, {text_col: "string"}, compute)
 
@@ -300,10 +310,7 @@ def decode(encoded: DataFrame, model: str, ids_col: str, text_col: str) -> DataF
 def encode_corpus(documents: DataFrame) -> DataFrame:
     """Samples of (doc_id, text) by the model file in the folder that TOKENIZER_DIR names, checked by decoding the first."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = encode(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), model)
-    first = F.coalesce(F.get("samples", F.lit(0))["ids"], F.array().cast("array<int>"))
-    decoded = decode(encoded.withColumn("ids", first), model, "ids", "decoded")
-    return decoded.select("doc_id", "samples", (F.col("decoded") == F.col("text")).alias("restored"))
+    return encode(documents.select("doc_id", "text"), model).select("doc_id", "samples", "restored")
 
 
 def sampled_encodings(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -139,7 +139,11 @@ def test_token_files_round_trip(spark, documents, texts, tmp_path):
 def test_samples_are_distinct_likely_and_decode(documents, texts):
     found = rows(sampled_pieces.encode_corpus(documents))
     assert all(found[i].restored and len({tuple(x.ids) for x in found[i].samples}) == len(found[i].samples) == (2 if text else 0) for i, text in enumerate(texts))
-    pieces = sampled_pieces.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    second = sampled_pieces.encode(documents, path).selectExpr("doc_id", "get(samples, 1).ids AS ids")
+    decoded = rows(sampled_pieces.decode(second, path, "ids", "text"))
+    assert [decoded[i].text for i in range(len(texts))] == [text or None for text in texts]
+    pieces = sampled_pieces.Pieces(path)
     lattice = sampled_pieces.build_lattice(next(blocks(pa.array(["▁the▁ad"]), lower=False)), pieces)
     every = sampled_pieces.sample_paths(lattice, [4], 1000)[0]
     assert sum(np.exp(likelihood) for _, likelihood, _ in every) == pytest.approx(1)
