@@ -1,9 +1,10 @@
 """Atomically committed outputs on any Hadoop-compatible file system.
 
 An output folder holds complete data folders ``data-<token>`` and a commit
-log ``_commits/<sequence>-<token>.json``.  A data folder becomes visible only
+log ``_commits/<sequence>.json``.  A data folder becomes visible only
 when its commit record appears, and a record is one small file moved into
-place in a single rename, so readers never see a partly written output.  A run
+place in a single rename, so readers never see a partly written output.  A
+sequence number is taken once: of two writers, the later one notices.  A run
 that stops before committing leaves an unreferenced data folder that readers
 ignore.  Nothing is ever deleted: superseded versions stay until an operator
 removes them.
@@ -15,11 +16,16 @@ import json
 import uuid
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 COMMITS = "_commits"
 
 
+class CommitConflict(RuntimeError):
+    """Another writer committed first."""
+
+
 def _hadoop(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -70,7 +76,17 @@ def _publish(spark: SparkSession, folder: str, name: str, text: str) -> bool:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    return bool(fs.rename(tmp, target))
+    # Unlike FileSystem.rename, this one never replaces an existing file.
+    sc = spark.sparkContext
+    files = sc._jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration())
+    options = sc._gateway.new_array(getattr(sc._jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        files.rename(fs.makeQualified(tmp), fs.makeQualified(target), options)
+    except Py4JJavaError as e:
+        if "FileAlreadyExistsException" in e.java_exception.getClass().getName():
+            return False
+        raise
+    return True
 
 
 @dataclass(frozen=True)
@@ -83,33 +99,40 @@ class Commit:
         return f"{root}/data-{self.token}"
 
 
+def _sequences(spark: SparkSession, root: str) -> list[int]:
+    names = list_names(spark, f"{root}/{COMMITS}")
+    return sorted(int(name[:-5]) for name in names if name.endswith(".json") and not name.startswith("."))
+
+
+def _read_commit(spark: SparkSession, root: str, sequence: int) -> Commit:
+    meta = json.loads(read_text(spark, f"{root}/{COMMITS}/{sequence:010d}.json"))
+    return Commit(sequence, meta["token"], meta)
+
+
 def commits(spark: SparkSession, root: str) -> list[Commit]:
-    out = []
-    for name in list_names(spark, f"{root}/{COMMITS}"):
-        if not name.endswith(".json") or name.startswith("."):
-            continue
-        seq, token = name[:-5].split("-", 1)
-        out.append(Commit(int(seq), token, json.loads(read_text(spark, f"{root}/{COMMITS}/{name}"))))
-    return sorted(out, key=lambda c: c.sequence)
+    return [_read_commit(spark, root, n) for n in _sequences(spark, root)]
 
 
 def latest_commit(spark: SparkSession, root: str) -> Commit | None:
-    found = commits(spark, root)
-    return found[-1] if found else None
+    found = _sequences(spark, root)
+    return _read_commit(spark, root, found[-1]) if found else None
 
 
 def new_token() -> str:
     return uuid.uuid4().hex
 
 
-def commit(spark: SparkSession, root: str, token: str, meta: dict) -> Commit:
-    """Make ``data-<token>`` the current version of ``root``."""
+def commit(spark: SparkSession, root: str, token: str, meta: dict, after: int | None = None) -> Commit:
+    """Make ``data-<token>`` the current version of ``root``.
+
+    With ``after``, only if the commit of that sequence number (0: none) is still the latest; else CommitConflict.
+    """
     while True:
-        last = latest_commit(spark, root)
-        seq = (last.sequence if last else 0) + 1
-        name = f"{seq:010d}-{token}.json"
-        if _publish(spark, f"{root}/{COMMITS}", name, json.dumps({**meta, "token": token})):
+        seq = (max(_sequences(spark, root), default=0) if after is None else after) + 1
+        if _publish(spark, f"{root}/{COMMITS}", f"{seq:010d}.json", json.dumps({**meta, "token": token})):
             return Commit(seq, token, meta)
+        if after is not None:
+            raise CommitConflict(f"{root}: commit {seq} exists already")
 
 
 def write_committed(df: DataFrame, root: str, meta: dict | None = None, fmt: str = "parquet",

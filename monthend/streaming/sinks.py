@@ -1,17 +1,16 @@
 """Stream sinks with restart-safe, exactly-once visible results.
 
-Append-only reports use Spark's file sink, whose metadata log already makes
-each micro-batch visible exactly once.  Running totals and balances use a
-changelog: every micro-batch writes the rows it updated as one committed
-version under ``batch=<id>``; a restarted batch writes a new version of the
-same batch, and readers take each key's row from the latest batch only.
+Every micro-batch writes its rows as one committed version under
+``batch=<id>``; a restarted batch writes a new version of the same batch, which
+readers take instead.  Reports are all batches together.  Running totals and
+balances are a changelog: readers take each key's row from its latest batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthend.sources.storage import latest_commit, list_names, write_committed
@@ -29,22 +28,24 @@ def changelog_writer(root: str):
     return write
 
 
+def _batches(spark: SparkSession, root: str) -> list[str]:
+    """The folder with the current rows of each micro-batch."""
+    roots = [f"{root}/{name}" for name in list_names(spark, root) if name.startswith("batch=")]
+    return [last.data_path(folder) for folder in roots if (last := latest_commit(spark, folder)) is not None]
+
+
 def read_changelog(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame | None:
     """The current row of every key: the one from the latest committed batch."""
-    paths = []
-    for name in list_names(spark, root):
-        if name.startswith("batch="):
-            last = latest_commit(spark, f"{root}/{name}")
-            if last is not None:
-                paths.append(last.data_path(f"{root}/{name}"))
+    paths = _batches(spark, root)
     if not paths:
         return None
     rows = spark.read.parquet(*paths)
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", BATCH)
+    columns = [c for c in rows.columns if c != BATCH]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*(c for c in columns if c not in keys)), BATCH).alias("_row"))
+    return latest.select(*keys, "_row.*").select(*columns)
 
 
-def report_batch_writer(rows_for_batch, root: str, partition_by: str = "period"):
+def report_batch_writer(rows_for_batch, root: str):
     """A ``foreachBatch`` function committing each micro-batch's report rows under ``batch=<id>``.
 
     ``rows_for_batch`` turns the micro-batch into report rows.  The batch is
@@ -55,8 +56,7 @@ def report_batch_writer(rows_for_batch, root: str, partition_by: str = "period")
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            write_committed(rows_for_batch(batch), f"{root}/batch={batch_id:012d}", {"batch": batch_id},
-                            partition_by=[partition_by])
+            write_committed(rows_for_batch(batch), f"{root}/batch={batch_id:012d}", {"batch": batch_id})
         finally:
             batch.unpersist()
 
@@ -64,13 +64,6 @@ def report_batch_writer(rows_for_batch, root: str, partition_by: str = "period")
 
 
 def read_report_batches(spark: SparkSession, root: str, schema) -> DataFrame | None:
-    """Every micro-batch's current report rows, typed by ``schema`` (partition column included)."""
-    out = None
-    for name in list_names(spark, root):
-        if name.startswith("batch="):
-            last = latest_commit(spark, f"{root}/{name}")
-            if last is not None:
-                path = last.data_path(f"{root}/{name}")
-                part = spark.read.schema(schema).option("basePath", path).parquet(path)
-                out = part if out is None else out.unionByName(part)
-    return None if out is None else out.select(*schema.fieldNames())
+    """Every micro-batch's current report rows, typed by ``schema``."""
+    paths = _batches(spark, root)
+    return spark.read.schema(schema).parquet(*paths) if paths else None

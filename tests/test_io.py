@@ -14,6 +14,7 @@ from monthend.functions.period import previous_month
 from monthend.plans.backfill import read_months, write_months
 from monthend.plans.batch import run_month_end_batch
 from monthend.plans.export import export_report, read_export
+from monthend.sources import lake
 from monthend.sources.lake import merge_extract, read_lake
 from monthend.sources.storage import latest_commit
 from monthend.sources.tables import MissingColumnsError, Tables, conform
@@ -61,6 +62,26 @@ def test_lake_merge_is_idempotent_and_upserts(spark, tmp_path):
     assert {r["amount"] for r in after.where(F.col("id").isin(list(changed))).collect()} == {Decimal("1.23")}
 
 
+def test_lake_merge_rewrites_only_touched_parts_and_redoes_a_conflict(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "lake")
+    table = lambda *rows: spark.createDataFrame(rows, "id bigint, v string")
+    before = merge_extract(table((1, "a"), (2, "b"), (15, "c")), root, ids_per_part=10).meta["parts"]
+    after = merge_extract(table((2, "B")), root).meta["parts"]
+    assert after["1"] == before["1"] and after["0"] != before["0"]
+
+    # Another merge commits while this one runs.
+    once, waiting = lake._merge_once, [table((3, "d"))]
+
+    def overtaken(*args):
+        if waiting:
+            once(waiting.pop(), *args[1:])
+        return once(*args)
+
+    monkeypatch.setattr(lake, "_merge_once", overtaken)
+    merge_extract(table((4, "e")), root)
+    assert _rows(read_lake(spark, root)) == [(1, "a"), (15, "c"), (2, "B"), (3, "d"), (4, "e")]
+
+
 def test_uncommitted_write_stays_invisible(spark, tmp_path):
     t = Tables(spark, sf_dir("sf0.001"))
     root = str(tmp_path / "lake")
