@@ -318,13 +318,6 @@ def ledger_without_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.ledger_without_profile(t.bonus_logs, t.customers, t.profiles)
 
 
-def expired_unspent_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Credit that expired unspent, per user and ledger month of expiry."""
-    from monthend.plans import ledger
-
-    return ledger.expired_unspent_credit(_tables(spark, tables_dir).bonus_logs)
-
-
 def credit_liability_month_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outstanding customer credit after each ledger month."""
     from monthend.plans import ledger

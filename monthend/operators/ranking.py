@@ -1,8 +1,7 @@
 """Distributed ranking operators: top-k per group, exact rank selection, running totals.
 
-None of them sends a whole group to one task: top-k ranks within salted
-sub-groups first, rank selection narrows each group to a thin slice of values
-with an approximate quantile before ranking exactly, and running totals are
+None of them sends a whole group to one task: Spark keeps the best k of each
+group before the shuffle, and running totals, from which ranks are read, are
 computed per range partition and then offset by the totals of earlier
 partitions.
 """
@@ -15,92 +14,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
-                    rank_col: str = "rank", salt_of: Column | None = None, salts: int = 64) -> DataFrame:
-    """The first ``k`` rows of every group by ``order`` (which must be a total order), numbered 1..k.
-
-    Rows are first ranked inside ``salts`` hash sub-groups of each group, and
-    only the ``k`` best of every sub-group meet in the final ranking.
-    """
-    group = list(group)
-    salt = F.pmod(F.xxhash64(salt_of if salt_of is not None else F.monotonically_increasing_id()), F.lit(salts))
-    local = Window.partitionBy(*group, "_salt").orderBy(*order)
-    final = Window.partitionBy(*group).orderBy(*order)
-    candidates = (
-        df.withColumn("_salt", salt)
-        .withColumn("_local", F.row_number().over(local))
-        .where(F.col("_local") <= k)
-        .drop("_local", "_salt")
-    )
-    return candidates.withColumn(rank_col, F.row_number().over(final).cast("int")).where(F.col(rank_col) <= k)
+def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
+    """The first ``k`` rows of every group by ``order`` (which must be a total order), numbered 1..k."""
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return df.withColumn(rank_col, rank).where(F.col(rank_col) <= k)
 
 
-def value_at_rank(df: DataFrame, group: Sequence[str], value: str, rank: Column, fraction: float,
-                  accuracy: int = 100_000, margin: float = 4.0, few_groups: bool = False) -> DataFrame:
+def value_at_rank(df: DataFrame, group: Sequence[str], value: str, rank: Column) -> DataFrame:
     """Per group, the exact value at 1-based position ``rank`` of its ascending values.
 
-    ``rank`` is an expression over the group's row count ``n`` (e.g.
-    ``ceil(n / 2)``) lying near ``fraction * n``.  Group keys must not be NULL.
-    Each group is cut down to the values between two approximate quantiles
-    around ``fraction`` (rank error at most ``n / accuracy``); rows below the
-    slice are only counted, and the slice alone is ranked exactly.  A group
-    whose slice misses the position is retried with a wider slice, the last
-    retry spanning the whole group, so the answer is always exact.
-    ``few_groups`` declares that the number of groups is small and bounded
-    (such as payment buckets): the per-group bounds are then broadcast, so the
-    rows are never shuffled by group.
+    ``rank`` is an expression over the group's row count ``n`` (e.g. ``ceil(n / 2)``).  Group keys must not be NULL.
+    Rows are first counted per distinct value, so ``df`` is read once.
     Returns the ``group`` columns, ``n`` and ``value``.
     """
-    group = list(group)
-
-    def small(d: DataFrame) -> DataFrame:
-        return F.broadcast(d) if few_groups else d
-
-    pending = df.groupBy(*group).agg(F.count(F.lit(1)).alias("n")).withColumn("_k", rank.cast("long"))
-    width = margin / accuracy
-    results = []
-    while True:
-        lo_q, hi_q = max(0.0, fraction - width), min(1.0, fraction + width)
-        rows = df.join(small(pending.select(*group)), group, "left_semi") if results else df
-        if lo_q == 0.0 and hi_q == 1.0:
-            bounds = rows.groupBy(*group).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
-        else:
-            sketch = F.percentile_approx(value, [lo_q, hi_q], accuracy)
-            bounds = rows.groupBy(*group).agg(sketch.alias("_b")).select(
-                *group, F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-        bounds = bounds.join(pending, group, "inner")
-        tagged = rows.join(small(bounds), group, "inner")
-        below = tagged.where(F.col(value) < F.col("_lo")).groupBy(*group).agg(F.count(F.lit(1)).alias("_below"))
-        slice_counts = (
-            tagged.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
-            .groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
-        )
-        upto = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-        ranked = (
-            slice_counts.join(bounds.select(*group, "n", "_k"), group, "inner")
-            .join(below, group, "left")
-            .withColumn("_upto", F.coalesce(F.col("_below"), F.lit(0)) + F.sum("_c").over(upto))
-        )
-        found = (
-            ranked.where((F.col("_upto") >= F.col("_k")) & (F.col("_upto") - F.col("_c") < F.col("_k")))
-            .select(*group, "n", F.col(value).alias("value"))
-            .cache()
-        )
-        results.append(found)
-        pending = pending.join(found.select(*group), group, "left_anti").cache()
-        if (lo_q == 0.0 and hi_q == 1.0) or pending.isEmpty():
-            break
-        width *= 16
-    out = results[0]
-    for extra in results[1:]:
-        out = out.unionByName(extra)
-    return out
+    counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+    ranked = running_total(counts, group, [value], F.col("_c"), "_upto")
+    sizes = ranked.groupBy(*group).agg(F.max("_upto").alias("n")).withColumn("_k", rank.cast("long"))
+    at_rank = (F.col("_upto") >= F.col("_k")) & (F.col("_upto") - F.col("_c") < F.col("_k"))
+    return ranked.join(sizes, list(group)).where(at_rank).select(*group, "n", F.col(value).alias("value"))
 
 
-def running_total(df: DataFrame, key: str, order: Sequence[str], amount: Column, out_col: str,
+def running_total(df: DataFrame, key: str | Sequence[str], order: Sequence[str], amount: Column, out_col: str,
                   partitions: int | None = None, how: str = "sum") -> DataFrame:
     """Add ``out_col``: the running sum (or, with ``how="max"``, running maximum) of ``amount``
-    over the same ``key``'s rows up to and including this one.
+    over the same ``key``'s rows up to and including this one.  NULL is a key like any other.
 
     ``order`` must order each key's rows totally.  Rows are range-partitioned
     on ``(key, *order)``, so a key with very many rows spans several
@@ -112,23 +49,27 @@ def running_total(df: DataFrame, key: str, order: Sequence[str], amount: Column,
     from monthend.session import ensure_checkpoint_dir
 
     agg = {"sum": F.sum, "max": F.max}[how]
-    order = list(order)
+    keys, order = [key] if isinstance(key, str) else list(key), list(order)
     ensure_checkpoint_dir(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parted = (
         df.withColumn("_amount", amount)
-        .repartitionByRange(n, key, *order)
+        .repartitionByRange(n, *keys, *order)
         .withColumn("_part", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    local_w = Window.partitionBy("_part", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local_w = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = parted.withColumn("_local", agg("_amount").over(local_w))
-    part_totals = parted.groupBy(key, "_part").agg(agg("_amount").alias("_ptotal"))
-    earlier_w = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    part_totals = parted.groupBy(*keys, "_part").agg(agg("_amount").alias("_ptotal"))
+    earlier_w = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = part_totals.withColumn("_offset", agg("_ptotal").over(earlier_w))
-    joined = local.join(offsets.select(key, "_part", "_offset"), [key, "_part"], "inner")
+    offsets = offsets.select(*(F.col(k).alias(f"_of_{k}") for k in keys), F.col("_part").alias("_of_part"), "_offset")
+    same = F.col("_part") == F.col("_of_part")
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    joined = local.join(offsets, same)
     if how == "sum":
         combined = F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))
     else:
         combined = F.coalesce(F.greatest(F.col("_local"), F.col("_offset")), F.col("_local"))
-    return joined.withColumn(out_col, combined).drop("_amount", "_part", "_local", "_offset")
+    return joined.withColumn(out_col, combined).select(*df.columns, out_col)

@@ -59,13 +59,10 @@ def approx_cycle_time_quantiles(orders: DataFrame) -> DataFrame:
 def approx_top_collectors(payments: DataFrame, threshold: float = 0.01) -> DataFrame:
     """Collector names taking at least ``threshold`` of all distinct payments, with their shares.
 
-    Shares are counted exactly over distinct payment ids (a map-side combined
-    count per name), which is within any relative error bound; the total is a
-    single number computed first.
+    Shares are counted exactly over distinct payment ids, which is within any relative error bound.
     """
     p = payments.select("id", "created_by_name").where(F.col("created_by_name").isNotNull()).distinct()
-    total = p.count()
-    if total == 0:
-        return p.select("created_by_name", F.lit(0.0).alias("share_estimate")).where(F.lit(False))
-    per_name = p.groupBy("created_by_name").agg((F.count(F.lit(1)) / F.lit(float(total))).alias("share_estimate"))
-    return per_name.where(F.col("share_estimate") >= F.lit(threshold))
+    per_name = p.groupBy("created_by_name").agg(F.count(F.lit(1)).alias("_n"))
+    total = per_name.agg(F.sum("_n")).scalar()
+    shares = per_name.select("created_by_name", (F.col("_n") / total).alias("share_estimate"))
+    return shares.where(F.col("share_estimate") >= F.lit(threshold))

@@ -101,8 +101,7 @@ def top_credit_recipients(ledger: DataFrame, k: int = 10) -> DataFrame:
         F.col("created_at").isNotNull() & is_credit(F.col("type")) & F.col("user_id").isNotNull())
     totals = e.groupBy(ledger_period(F.col("created_at")).alias("period"), "user_id").agg(
         F.sum("amount").cast(MONEY_TOTAL).alias("credit_total"))
-    ranked = top_k_per_group(totals, ["period"], [F.col("credit_total").desc_nulls_last(), F.col("user_id")], k,
-                             salt_of=F.col("user_id"))
+    ranked = top_k_per_group(totals, ["period"], [F.col("credit_total").desc_nulls_last(), F.col("user_id")], k)
     return ranked.select("period", "rank", "user_id", "credit_total")
 
 
@@ -139,57 +138,3 @@ def credit_cashback_by_sbu(ledger: DataFrame, orders: DataFrame) -> DataFrame:
     sbu = F.when(F.col("_oid").isNotNull(), business_unit(F.col("master_category_id")))
     return joined.groupBy("period", sbu.alias("SBU")).agg(
         F.sum("_n").alias("entries"), F.sum("_amount").cast(MONEY_TOTAL).alias("amount_total"))
-
-
-def expired_unspent_credit(ledger: DataFrame) -> DataFrame:
-    """Credit that expired unspent, per user and ledger month of expiry.
-
-    Spending is charged against the soonest-expiring credit, so the credit
-    that must have expired by an expiry instant ``e`` is the largest shortfall,
-    over all expiry instants up to ``e``, of credit due by then minus all
-    debits made by then (never below zero).  Each credit's expired part is the
-    growth of that running maximum at its own expiry.  Credits without
-    ``valid_till`` never expire; only expiries up to the ledger's latest entry
-    are reported.  All steps are running totals per user over
-    range-partitioned rows, so a user with very many entries spans many tasks.
-
-    Columns: user_id, period (ledger month of ``valid_till``), expiring_credits,
-    credit_amount (amount of those credits) and expired_amount.
-    """
-    e = distinct_entries(ledger, "user_id", "type", "amount", "created_at", "valid_till").where(
-        F.col("user_id").isNotNull())
-    credits = e.where(is_credit(F.col("type")) & F.col("valid_till").isNotNull())
-    debits = e.where(is_debit(F.col("type")) & F.col("created_at").isNotNull())
-    # Debits at or before each expiry instant: expiry markers sort after debits of the same instant.
-    events = debits.select("user_id", F.col("created_at").alias("_t"), F.lit(0).alias("_kind"), "id",
-                           F.coalesce(F.col("amount"), F.lit(0)).cast(MONEY_TOTAL).alias("_d")).unionByName(
-        credits.select("user_id", F.col("valid_till").alias("_t"), F.lit(1).alias("_kind"), "id",
-                       F.lit(0).cast(MONEY_TOTAL).alias("_d")))
-    spent = running_total(events, "user_id", ["_t", "_kind", "id"], F.col("_d"), "_spent").where(
-        F.col("_kind") == 1).select("id", "_spent")
-    queue = ["valid_till", "created_at", "id"]
-    due = running_total(credits, "user_id", queue, F.coalesce(F.col("amount"), F.lit(0)).cast(MONEY_TOTAL), "_due")
-    shortfall = due.join(spent, "id", "inner").withColumn("_gap", F.col("_due") - F.col("_spent"))
-    lost = running_total(shortfall, "user_id", queue, F.col("_gap"), "_lost", how="max").withColumn(
-        "_lost", F.greatest(F.col("_lost"), F.lit(0)).cast(MONEY_TOTAL))
-    data_end = ledger.agg(F.max("created_at")).first()[0]
-    if data_end is None:
-        return lost.select("user_id", F.lit(None).cast("string").alias("period"),
-                           F.lit(0).cast("bigint").alias("expiring_credits"),
-                           F.lit(0).cast(MONEY_TOTAL).alias("credit_amount"),
-                           F.lit(0).cast(MONEY_TOTAL).alias("expired_amount")).where(F.lit(False))
-    # Months of a user: at most one row per month, so the per-user window is small.
-    monthly = lost.groupBy("user_id", ledger_period(F.col("valid_till")).alias("period")).agg(
-        F.count(F.lit(1)).alias("expiring_credits"),
-        F.sum(F.coalesce(F.col("amount"), F.lit(0))).cast(MONEY_TOTAL).alias("credit_amount"),
-        F.max("_lost").alias("_lost_by"),
-        F.max("valid_till").alias("_last_expiry"),
-    )
-    w = Window.partitionBy("user_id").orderBy("period")
-    out = monthly.withColumn(
-        "expired_amount",
-        (F.col("_lost_by") - F.coalesce(F.lag("_lost_by").over(w), F.lit(0))).cast(MONEY_TOTAL))
-    from monthend.functions.period import ntz_literal
-
-    return out.where(F.col("_last_expiry") <= ntz_literal(data_end)).select(
-        "user_id", "period", "expiring_credits", "credit_amount", "expired_amount")

@@ -210,8 +210,7 @@ def payment_amount_outliers(payments: DataFrame, factor: int = 10) -> DataFrame:
     pays = distinct_payments(payments, "created_at", "method", "amount").where(
         F.col("created_at").isNotNull() & F.col("amount").isNotNull()
     ).withColumn("bucket", payment_bucket(F.col("method")))
-    medians = value_at_rank(pays, ["bucket"], "amount", F.ceil(F.col("n") / F.lit(2)), 0.5,
-                            few_groups=True).select(
+    medians = value_at_rank(pays, ["bucket"], "amount", F.ceil(F.col("n") / F.lit(2))).select(
         "bucket", F.col("value").alias("median"))
     # One median per bucket: at most six rows, safe to broadcast.
     joined = pays.join(F.broadcast(medians), "bucket", "inner")

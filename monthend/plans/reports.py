@@ -218,7 +218,8 @@ def credit_disbursement_report(ledger: DataFrame, customers: DataFrame, profiles
     """
     shifted = period.shifted(R.LEDGER_DAY_START_HOURS)
     in_month = ledger.where(shifted.contains(F.col("created_at")))
-    return clean_strings(credit_disbursement_rows(in_month, customers, profiles))
+    in_use = customers.join(in_month.select("user_id"), F.col("id") == F.col("user_id"), "left_semi")
+    return clean_strings(credit_disbursement_rows(in_month, in_use, profiles))
 
 
 def credit_disbursement_all_months(ledger: DataFrame, customers: DataFrame, profiles: DataFrame) -> DataFrame:

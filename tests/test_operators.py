@@ -24,8 +24,7 @@ def _skewed_rows(n=4000, seed=7):
 def test_value_at_rank_is_exact(spark):
     rows = _skewed_rows()
     df = spark.createDataFrame(rows, "id bigint, g string, v decimal(18,2)")
-    got = {r["g"]: r["value"] for r in value_at_rank(df, ["g"], "v", F.ceil(F.col("n") / F.lit(2)), 0.5,
-                                                       accuracy=50).collect()}
+    got = {r["g"]: r["value"] for r in value_at_rank(df, ["g"], "v", F.ceil(F.col("n") / F.lit(2))).collect()}
     groups = {}
     for _, g, v in rows:
         groups.setdefault(g, []).append(v)
@@ -36,7 +35,7 @@ def test_value_at_rank_is_exact(spark):
 def test_top_k_per_group(spark):
     rows = [(i % 5, i, (i * 37) % 11) for i in range(300)]
     df = spark.createDataFrame(rows, "g int, u int, v int")
-    got = top_k_per_group(df, ["g"], [F.col("v").desc(), F.col("u")], 4, salt_of=F.col("u"), salts=8)
+    got = top_k_per_group(df, ["g"], [F.col("v").desc(), F.col("u")], 4)
     got = sorted((r["g"], r["rank"], r["u"]) for r in got.collect())
     want = []
     for g in range(5):
@@ -56,6 +55,12 @@ def test_running_total_spans_partitions(spark):
     assert got == want
 
 
+def test_running_total_keeps_null_keys(spark):
+    df = spark.createDataFrame([(1, None, 2), (2, None, 3), (3, "a", 4)], "id int, g string, v int")
+    got = {r["id"]: r["total"] for r in running_total(df, "g", ["id"], F.col("v"), "total", partitions=3).collect()}
+    assert got == {1: 2, 2: 5, 3: 4}
+
+
 def test_identity_clusters_follow_links_transitively(spark):
     # Made-up profiles: 1-2 share a mobile, 2-3 share an email, 4 is alone, 5-6 share a mobile written differently.
     rows = [(1, "+8801011111111", None), (2, "01011111111", "A@x.org "), (3, None, "a@x.org"),
@@ -76,43 +81,6 @@ def test_running_max_spans_partitions(spark):
     assert got == want
 
 
-def test_expired_unspent_credit_by_definition(spark):
-    import datetime as dt
-
-    from conftest import duck_for, sf_dir
-    from monthend import jobs
-
-    folder = sf_dir("sf0.01")
-    rows = duck_for(folder).execute(
-        "SELECT DISTINCT id, user_id, lower(type), amount, created_at, valid_till FROM bonus_logs WHERE user_id IS NOT NULL"
-    ).fetchall()
-    data_end = max(r[4] for r in rows if r[4] is not None)
-    by_user = {}
-    for r in rows:
-        by_user.setdefault(r[1], []).append(r)
-    want = {}
-    for user, entries in by_user.items():
-        credits = sorted((r for r in entries if r[2] == "credit" and r[5] is not None), key=lambda r: (r[5], r[4], r[0]))
-        debits = [(r[4], r[3] or 0) for r in entries if r[2] == "debit" and r[4] is not None]
-        due, lost, months = Decimal(0), Decimal(0), {}
-        for c in credits:
-            due += c[3] or 0
-            spent = sum((d for t, d in debits if t <= c[5]), Decimal(0))
-            lost = max(lost, due - spent)
-            month = (c[5] - dt.timedelta(hours=6)).strftime("%Y-%m")
-            n, amount, _, last = months.get(month, (0, Decimal(0), None, None))
-            months[month] = (n + 1, amount + (c[3] or 0), lost, c[5] if last is None else max(last, c[5]))
-        previous = Decimal(0)
-        for month in sorted(months):
-            n, amount, lost_by, last = months[month]
-            if last <= data_end:
-                want[(user, month)] = (n, amount, lost_by - previous)
-            previous = lost_by
-    got = {(r["user_id"], r["period"]): (r["expiring_credits"], r["credit_amount"], r["expired_amount"])
-           for r in jobs.expired_unspent_credit(spark, folder).collect()}
-    assert got == want
-
-
 def test_forecast_matches_a_least_squares_fit(spark):
     from conftest import sf_dir
     from monthend import jobs
