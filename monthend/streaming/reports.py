@@ -76,7 +76,7 @@ def collections_rows(batch: DataFrame, orders: DataFrame, locations: DataFrame)
 
 def collections_stream(payments: DataFrame, orders: DataFrame, locations: DataFrame, out: str,
                        checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Keep the collections report of every month current: each micro-batch's rows go under ``period=``."""
+    """Keep the collections report of every month current: each micro-batch adds its rows."""
     unique = payments.where(F.col("created_at").isNotNull()).dropDuplicates(["id"])
     writer = _start(unique, checkpoint, once, outputMode="append")
     return writer.foreachBatch(report_batch_writer(lambda b: collections_rows(b, orders, locations), out)).start()
@@ -91,7 +91,7 @@ def credit_disbursement_rows_for(batch: DataFrame, customers: DataFrame, profile
 
 def credit_disbursement_stream(ledger: DataFrame, customers: DataFrame, profiles: DataFrame, out: str,
                                checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Keep the credit disbursement report of every ledger month current, each micro-batch under ``period=``."""
+    """Keep the credit disbursement report of every ledger month current: each micro-batch adds its rows."""
     unique = ledger.where(F.col("created_at").isNotNull()).dropDuplicates(["id"])
     writer = _start(unique, checkpoint, once, outputMode="append")
     return writer.foreachBatch(
