@@ -44,7 +44,8 @@ class WordEncoder:
     """Encodes texts with a tokenizer of split words, remembering the ids of words it has seen.
 
     It takes tokenizer files whose text is lower-cased, split by one pattern and then encoded word by word. The pattern
-    is read from the file. Texts with unusual characters, which might combine across words, go to the tokenizer whole.
+    is read from the file. Texts with unusual characters, which might combine across words, go to the tokenizer whole,
+    and so do texts with an added token of the file, which is one id and no word.
     """
 
     def __init__(self, path: str):
@@ -52,6 +53,17 @@ class WordEncoder:
         steps = json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"]
         self.words = regex.compile(steps[0]["pattern"]["Regex"]).findall
         self.known: dict[str, tuple[int, ...]] = {}
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = [token.content for token in added if not token.normalized]
+        self.added_normalized = [self._normalized(token.content) for token in added if token.normalized]
+
+    def _normalized(self, text: str) -> str:
+        return self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+
+    def _has_added(self, text: str) -> bool:
+        if any(token in text for token in self.added):
+            return True
+        return bool(self.added_normalized) and any(token in self._normalized(text) for token in self.added_normalized)
 
     def _ids(self, chunk: str) -> tuple[int, ...]:
         """The ids of what stands between two white spaces."""
@@ -63,7 +75,7 @@ class WordEncoder:
             self.known.clear()
         known, out = self.known, []
         for text in texts:
-            if _UNUSUAL.search(text):
+            if _UNUSUAL.search(text) or self._has_added(text):
                 out.append(self.tokenizer.encode(text, add_special_tokens=False).ids)
                 continue
             chunks = text.split()

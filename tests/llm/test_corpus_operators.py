@@ -136,6 +136,14 @@ def test_token_files_round_trip(spark, documents, texts, tmp_path):
         start += len(ids)
 
 
+def test_added_tokens_are_one_id():
+    encoder = token_files.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["one text<|endoftext|>and the next", "<|startoftext|> a b", "<|endoftext|>", "<|EndOfText|> endoftext"]
+    ids = encoder.encode(texts)
+    assert ids == [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert 49407 in ids[0] and ids[1][0] == 49406 and ids[2] == [49407] and 49407 not in ids[3]
+
+
 def test_samples_are_distinct_likely_and_decode(documents, texts):
     found = rows(sampled_pieces.encode_corpus(documents))
     assert all(found[i].restored and len({tuple(x.ids) for x in found[i].samples}) == len(found[i].samples) == (2 if text else 0) for i, text in enumerate(texts))
