@@ -33,13 +33,23 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em f
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BOILERPLATE = frozenset("nav header footer aside form button select menu dialog".split())
 _MAIN = frozenset(("article", "main"))
-#: Words in class, id or role that mark menus, sidebars, notices, adverts and reader comments.
-_MARKED = re.compile(
-    r"(?:^|[\s_-])(?:nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|sidebar|side|aside|widget|ads?|advert|adverts|advertisement|banner|sponsor|sponsored|promo"
-    r"|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|signup|login|comments?|respond|replies|discussion|disqus|share|sharing|social|related|recommended|contentinfo|complementary|search)(?:$|[\s_-])", re.I)
+#: Words in class, id or role that mark menus, sidebars, notices and adverts. `has-sidebar` or `no-sidebar` tell of the
+#: page's layout and mark nothing.
+_WORD = r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:%s)(?:$|[\s_-])"
+_MARKED = re.compile(_WORD % (
+    r"nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|sidebar|side|aside|widget|ads?|advert|adverts|advertisement|banner|sponsor|sponsored|promo"
+    r"|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|signup|login|contentinfo|complementary|search"), re.I)
+#: The same for what readers or other pages say, often in article elements of its own.
+_OTHERS = re.compile(_WORD % r"comments?|respond|replies|discussion|disqus|share|sharing|social|related|recommended", re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
+#: A form that holds one of these stands round the page.
+_IN_PAGE_FORM = re.compile(r"<(?:(article|main|h1|nav|header|footer)|/form)\b", re.I)
+#: How surely an element is furniture: by a word that may also name a container of the whole page, as menu or comments, or as hidden.
+_MAYBE, _SURE, _UNSEEN = 1, 2, 3
+_OUTSIDE = ("", 0, False, False)
+
 
 class Slot(NamedTuple):
     """A block of text: its name, the text, and how many of its characters stand in links."""
@@ -50,9 +60,12 @@ class Slot(NamedTuple):
 
 
 def read_slots(page: str) -> list[Slot]:
-    """The blocks of text of a page in order. Names carry `!` inside page furniture and `*` inside an article."""
+    """The blocks of text of a page in order. Names carry `!` inside page furniture and `*` inside an article.
+
+    Where all articles of a page stand inside furniture, this was a container of the page, and they are no part of it.
+    """
     slots: list[Slot] = []
-    stack: list[tuple[str, bool, bool]] = []  # element, furniture, article
+    stack: list[tuple[str, int, bool, bool]] = []  # element, furniture, article, article that ended furniture
     pieces: list[str] = []
     linked = 0
 
@@ -60,9 +73,9 @@ def read_slots(page: str) -> list[Slot]:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            top = stack[-1] if stack else ("", False, False)
+            top = stack[-1] if stack else _OUTSIDE
             path = ">".join(x[0] for x in stack[-3:] if x[0] not in ("html", "body"))
-            slots.append(Slot("!" * top[1] + "*" * top[2] + path, text, min(linked, len(text))))
+            slots.append(Slot("!" * (top[1] > 0) + "?" * (top[3] and not top[1]) + "*" * top[2] + path, text, min(linked, len(text))))
         pieces.clear()
         linked = 0
 
@@ -77,7 +90,7 @@ def read_slots(page: str) -> list[Slot]:
         closing = bool(token[2])
         if name == "a":
             in_link = 0 if closing else 1
-        marked = not closing and _marks(token[4])
+        marked = 0 if closing else _marks(token[4])
         if name in _INLINE and not marked:
             if name in ("br", "img", "wbr"):
                 pieces.append(" ")
@@ -93,17 +106,27 @@ def read_slots(page: str) -> list[Slot]:
         elif name not in _VOID:
             if name in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and stack and stack[-1][0] == name:
                 stack.pop()
-            above = stack[-1] if stack else ("", False, False)
-            furniture = above[1] or name in _BOILERPLATE or (marked and name not in ("html", "body", "article", "main"))
-            stack.append((name, furniture, above[2] or name in _MAIN))
+            _, furniture, article, ended = stack[-1] if stack else _OUTSIDE
+            if name == "form":
+                inside = _IN_PAGE_FORM.search(page, token.end())
+                furniture = max(furniture, marked, 0 if inside and inside[1] else _MAYBE)
+            elif name in _BOILERPLATE:
+                furniture = max(furniture, marked, _SURE)
+            elif name in _MAIN:
+                if 0 < furniture < (_UNSEEN if name == "main" else _SURE) and not article:
+                    furniture, ended = 0, True
+            elif name not in ("html", "body"):
+                furniture = max(furniture, marked)
+            stack.append((name, furniture, article or name in _MAIN, ended))
     flush()
-    return slots
+    mark = "!" if any(x.name.startswith("*") for x in slots) else ""
+    return [x._replace(name=mark + x.name[1:]) if x.name.startswith("?") else x for x in slots]
 
 
 @lru_cache(10_000)
-def _marks(attributes: str) -> bool:
+def _marks(attributes: str) -> int:
     names = " ".join("".join(x) for x in _NAMES.findall(attributes))
-    return bool(_MARKED.search(names) or _HIDDEN.search(attributes))
+    return _UNSEEN if _HIDDEN.search(attributes) else _SURE if _OTHERS.search(names) else _MAYBE if _MARKED.search(names) else 0
 
 
 def fold(names: list[str]) -> list[tuple[str, bool, list[int]]]:

@@ -169,6 +169,19 @@ def test_page_text(spark):
     assert [found[i].text for i in range(6)] == ["A & B\none two\nthree", "No article\nbut text é", "", "", "unclosed", "A & B\none two\nthree"]
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="site-content has-sidebar"><h1>A</h1><p>one</p><div class="sidebar">x</div></div>',
+    '<div class="no-sidebar"><article><h1>A</h1><p>one</p></article></div>',
+    '<div class="menu layout"><nav>x</nav><main><h1>A</h1><p>one</p><div class="share">x</div></main><aside><article>x</article></aside></div>',
+    '<form action="/"><header>x</header><h1>A</h1><p>one</p><footer>x</footer></form><form><p>Your name</p></form>',
+    '<form><article><h1>A</h1><p>one</p></article></form>',
+    '<article><h1>A</h1><p>one</p></article><div class="sidebar"><article>x</article></div>',
+    '<h1>A</h1><p>one</p><section id="comments"><article>x</article></section><div hidden><main>x</main></div>',
+])
+def test_containers_of_a_page_are_no_furniture(page):
+    assert [x.text for x in page_text.read_slots(page) if not x.name.startswith("!")] == ["A", "one"]
+
+
 def test_preferences(spark):
     """The conversations are made up for the test."""
     shared = [(0, "user", "Hi"), (1, "assistant", "Hello"), (2, "user", "Why?")]
