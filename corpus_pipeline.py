@@ -4,29 +4,53 @@ from __future__ import annotations
 
 import uuid
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthend.llm import benchmark_leaks, near_duplicates, repeated_passages, sampled_pieces, toxicity
+from monthend.llm.links import in_filter, key_filter, key_place
 from monthend.session import shared_dir
 
+#: Row ids from here on are new numbers.
+NEW_IDS = 1 << 62
+
+
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """`docs` with row_id, which is never null and differs between all rows.
+
+    It is doc_id where only one row has that, and a new, higher number for rows without an id or with a repeated one
+    (and for a few others, as repeated ids are told by a filter). Write the result before using it: new numbers can
+    change when the rows are computed again.
+    """
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    shared = docs.sparkSession.sparkContext.broadcast(key_filter(repeated, F.xxhash64("doc_id")))
+
+    @F.pandas_udf("boolean")
+    def may_repeat(place: pd.Series) -> pd.Series:
+        return pd.Series(in_filter(shared.value, place.to_numpy()))
+
+    own = F.col("doc_id").isNotNull() & (F.col("doc_id") < NEW_IDS) & ~may_repeat(key_place(F.xxhash64("doc_id")))
+    return docs.withColumn("row_id", F.when(own, F.col("doc_id")).otherwise(F.monotonically_increasing_id() + NEW_IDS))
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the toxicity model does not reject."""
+    """The documents that the toxicity model does not reject, with a row_id for the stages that compare documents."""
+    docs = with_row_ids(docs)
     scored = toxicity.score(docs, toxicity.corpus_model(spark, sf_dir), score_col="toxicity_score")
     return scored.where(scored.toxicity_score < toxicity.THRESHOLD).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each class of near duplicates."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    first = classes.where("component_id = doc_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """One document, that with the smallest row_id, of each class of near duplicates."""
+    classes = near_duplicates.near_duplicate_classes(docs, "row_id")
+    first = classes.where("component_id = doc_id").select(F.col("doc_id").alias("row_id"))
+    return docs.join(first, "row_id", "left_semi").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the later copies of passages; a character that a cut splits goes too."""
-    cut = repeated_passages.remove_repeats(docs)
+    cut = repeated_passages.remove_repeats(docs, id_col="row_id")
     text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept_text"))
     changed = cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
     return changed.select(docs.columns)

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from monthend.llm import benchmark_leaks, licences, near_duplicates, page_text, preferences, quality, repeated_passages, sampled_pieces, token_files, toxicity
 from monthend.llm.links import components
 from monthend.llm.words import blocks
@@ -90,6 +91,22 @@ def test_benchmark_leaks_equal_all_windows(spark, documents, texts):
         assert (found[i].n_words, sum(x.to - x["from"] for x in found[i].leak_spans), found[i].leak_items) == (len(words), len(hit), sorted(items))
 
 
+def test_pipeline_keeps_one_row_of_each_class(spark, texts, tmp_path):
+    """Rows without an id, rows that repeat whole, and different texts under one id."""
+    one, two, three, four = sorted(set(filter(None, texts[5:45])), key=len)[-4:]
+    passage = three[:300]
+    data = [(1, one), (None, two), (None, two), (None, three), (7, four), (7, four), (7, f"{passage} and an end"), (8, one), (1 << 62, "short"), (None, None)]
+    docs = spark.createDataFrame([(*x, len(x[1] or "")) for x in data], "doc_id long, text string, n_chars long").repartition(3)
+    for k, stage in enumerate((lambda _, x, __: corpus_pipeline.with_row_ids(x), corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_repeated_passages)):
+        stage(spark, docs, "").write.parquet(str(tmp_path / str(k)))
+        docs = spark.read.parquet(str(tmp_path / str(k)))
+    found = docs.collect()
+    assert len({x.row_id for x in found}) == len(found) == 7
+    assert Counter(x.doc_id for x in found) == {1: 1, None: 3, 7: 2, 1 << 62: 1}
+    assert {one, two, four} <= {x.text for x in found}
+    assert sum(passage in (x.text or "") for x in found) == 1
+
+
 def test_licences(spark):
     notices = ["Released under the MIT License. Again: under the MIT license", "Apache License, Version 2.0", "under the mit", "This is licensed under the GNU General Public License, version 3."]
     found = rows(licences.scan(spark.createDataFrame([(i, x, 1, "") for i, x in enumerate([*notices, *ODD])], SCHEMA)))
