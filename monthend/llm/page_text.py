@@ -3,7 +3,8 @@
 A page is read as a stream of slots, one for each block of text, named by the elements around it. Repeats are folded
 (`p p p` is `p+`, `dt dd dt dd` is `(dt dd)+`). The streams of a host are aligned one after another: slots that all
 have stay required, slots that some lack become optional, repeated on one side makes repeated. The result, with how
-much text and link text each slot held over all pages of the host, says which slots are the article.
+much text and link text each slot held over all pages of the host and whether it was ever the same, says which slots are
+the article.
 
 Pages of equal structure count as one stream, and the streams of a host are merged in small groups and the results
 merged again, so a host with most of all pages needs no large task.
@@ -21,6 +22,7 @@ from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +51,8 @@ _IN_PAGE_FORM = re.compile(r"<(?:(article|main|h1|nav|header|footer)|/form)\b",
 #: How surely an element is furniture: by a word that may also name a container of the whole page, as menu or comments, or as hidden.
 _MAYBE, _SURE, _UNSEEN = 1, 2, 3
 _OUTSIDE = ("", 0, False, False)
+#: On fewer pages, equal texts may be chance.
+TEMPLATE_PAGES = 3
 
 
 class Slot(NamedTuple):
@@ -60,7 +64,7 @@ class Slot(NamedTuple):
 
 
 def read_slots(page: str) -> list[Slot]:
-    """The blocks of text of a page in order. Names carry `!` inside page furniture and `*` inside an article.
+    """The blocks of text of a page in order. Names carry `!` inside page furniture, `*` inside an article and `~` beside one.
 
     Where all articles of a page stand inside furniture, this was a container of the page, and they are no part of it.
     """
@@ -120,7 +124,10 @@ def read_slots(page: str) -> list[Slot]:
             stack.append((name, furniture, article or name in _MAIN, ended))
     flush()
     mark = "!" if any(x.name.startswith("*") for x in slots) else ""
-    return [x._replace(name=mark + x.name[1:]) if x.name.startswith("?") else x for x in slots]
+    slots = [x._replace(name=mark + x.name[1:]) if x.name.startswith("?") else x for x in slots]
+    if any(x.name.startswith("*") for x in slots):
+        slots = [x if x.name.startswith(("!", "*")) else x._replace(name="~" + x.name) for x in slots]
+    return slots
 
 
 @lru_cache(10_000)
@@ -149,13 +156,20 @@ def fold(names: list[str]) -> list[tuple[str, bool, list[int]]]:
 
 
 class Node(NamedTuple):
-    """One slot of a wrapper; chars and linked are summed over all pages."""
+    """One slot of a wrapper; chars, linked and pages are summed over all pages, low and high are the range of its texts' hashes."""
 
     name: str
     repeated: bool
     optional: bool
     chars: int
     linked: int
+    pages: int
+    low: int
+    high: int
+
+
+def _both(x: Node, y: Node) -> Node:
+    return Node(x.name, x.repeated or y.repeated, x.optional or y.optional, x.chars + y.chars, x.linked + y.linked, x.pages + y.pages, min(x.low, y.low), max(x.high, y.high))
 
 
 def align(left: list[Node], right: list[Node]) -> list[Node]:
@@ -163,16 +177,27 @@ def align(left: list[Node], right: list[Node]) -> list[Node]:
     out: list[Node] = []
     for kind, a, b, c, d in SequenceMatcher(None, [x.name for x in left], [x.name for x in right], False).get_opcodes():
         if kind == "equal":
-            out += [Node(x.name, x.repeated or y.repeated, x.optional or y.optional, x.chars + y.chars, x.linked + y.linked) for x, y in zip(left[a:b], right[c:d], strict=True)]
+            out += map(_both, left[a:b], right[c:d])
         else:
             out += [x._replace(optional=True) for x in left[a:b] + right[c:d]]
     return out
 
 
 def article_slots(wrapper: list[Node]) -> list[bool]:
-    """Which slots hold the article: those inside article elements if the host has them, else text that is mostly no links."""
-    has_article = any("*" in x.name and "!" not in x.name for x in wrapper)
-    return [not x.name.startswith("!") and ("*" in x.name if has_article else 2 * x.linked <= x.chars) for x in wrapper]
+    """Which slots hold the article: text that is mostly no links and no part of the host's template.
+
+    Text is template if it is the same on all pages, but those without article elements (or with) may lack it, while
+    other text that they all have differs. A title never is, as edited copies of one page share it. What stands beside
+    article elements counts only if these hold no such text.
+    """
+    kinds = [x.name[0] if x.name[:1] in ("!", "*", "~") else "" for x in wrapper]
+    most = {kind: max(x.pages for x, k in zip(wrapper, kinds, strict=True) if k == kind) for kind in set(kinds)}
+    common = [x.pages == most[kind] >= TEMPLATE_PAGES for x, kind in zip(wrapper, kinds, strict=True)]
+    differ = {kind for x, kind, every in zip(wrapper, kinds, common, strict=True) if every and x.low != x.high}
+    template = [every and kind in differ and x.low == x.high and not x.name.endswith("h1") for x, kind, every in zip(wrapper, kinds, common, strict=True)]
+    text = [kind != "!" and 2 * x.linked <= x.chars and not same for x, kind, same in zip(wrapper, kinds, template, strict=True)]
+    tagged = any(keep and x.name.startswith("*") for x, keep in zip(wrapper, text, strict=True))
+    return [keep and not (tagged and x.name.startswith("~")) for x, keep in zip(wrapper, text, strict=True)]
 
 
 def _merge(groups: DataFrame, width: int) -> DataFrame:
@@ -199,17 +224,19 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
                 slots = read_slots(page or "")
                 folded = fold([x.name for x in slots])
                 structure = json.dumps([(name, repeated) for name, repeated, _ in folded])
-                sizes = [(sum(len(slots[i].text) for i in places), sum(slots[i].linked for i in places)) for _, _, places in folded]
-                rows += [(host, structure, k, chars, linked) for k, (chars, linked) in enumerate(sizes)]
-            columns = list(zip(*rows, strict=True)) or [[]] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, (pa.string(), pa.string(), pa.int32(), pa.int64(), pa.int64()), strict=True)], names=["host", "structure", "slot", "chars", "linked"])
-
-    slots = pages.select("host", "html").mapInArrow(run, "host string, structure string, slot int, chars long, linked long")
-    sums = slots.groupBy("host", "structure", "slot").agg(F.sum("chars").alias("chars"), F.sum("linked").alias("linked"))
+                for k, (_, _, places) in enumerate(folded):
+                    texts = [slots[i].text for i in places]
+                    rows.append((host, structure, k, sum(map(len, texts)), sum(slots[i].linked for i in places), xxhash.xxh3_64_intdigest("\n".join(texts).encode("utf-8", "replace")) >> 1))
+            columns = list(zip(*rows, strict=True)) or [[]] * 6
+            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, (pa.string(), pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=True)], names=["host", "structure", "slot", "chars", "linked", "text"])
+
+    slots = pages.select("host", "html").mapInArrow(run, "host string, structure string, slot int, chars long, linked long, text long")
+    measures = [("chars", F.sum, "chars"), ("linked", F.sum, "linked"), ("pages", F.count, "text"), ("low", F.min, "text"), ("high", F.max, "text")]
+    sums = slots.groupBy("host", "structure", "slot").agg(*(f(c).alias(name) for name, f, c in measures))
     # As many rows in a group as the structure has slots.
-    streams = sums.groupBy("host", "structure").agg(F.sort_array(F.collect_list(F.struct("slot", "chars", "linked"))).alias("sizes"))
+    streams = sums.groupBy("host", "structure").agg(F.sort_array(F.collect_list(F.struct("slot", *(x[0] for x in measures)))).alias("sizes"))
     names = F.from_json("structure", "array<array<string>>")
-    node = lambda x, size: F.concat(F.lit("["), F.to_json(F.array(x[0])).substr(F.lit(2), F.length(F.to_json(F.array(x[0]))) - 2), F.lit(","), x[1], F.lit(",false,"), size["chars"].cast("string"), F.lit(","), size["linked"].cast("string"), F.lit("]"))
+    node = lambda x, size: F.concat(F.lit("["), F.to_json(F.array(x[0])).substr(F.lit(2), F.length(F.to_json(F.array(x[0]))) - 2), F.lit(","), x[1], F.lit(",false,"), F.concat_ws(",", *(size[x[0]].cast("string") for x in measures)), F.lit("]"))
     first = streams.select("host", F.concat(F.lit("["), F.array_join(F.zip_with(names, "sizes", node), ","), F.lit("]")).alias("wrapper"))
     return _merge(_merge(_merge(first, 4096), 64), 1)
 
@@ -242,15 +269,13 @@ def page_article(page: str, wrapper: str) -> str:
 
 @lru_cache(4096)
 def _kept(wrapper: str, names: tuple[str, ...]) -> list[bool]:
-    """For each slot of a page, whether the wrapper's slot that it aligns with is article; by its name alone if none does."""
+    """For each slot of a page, whether the wrapper's slot that it aligns with is article; if none does, any of its name."""
     nodes = [Node(*x) for x in json.loads(wrapper)]
     article = article_slots(nodes)
-    own = any("*" in x and "!" not in x for x in names)
-    kept = ["*" in x and "!" not in x if own else not x.startswith("!") for x in names]
-    if own:  # the page marks its article itself
-        return kept
+    named = {x.name for x, keep in zip(nodes, article, strict=True) if keep}
+    kept = [name in named for name in names]
     for a, b, size in SequenceMatcher(None, [x.name for x in nodes], names, False).get_matching_blocks():
-        kept[b : b + size] = [2 * x.linked <= x.chars and not x.name.startswith("!") for x in nodes[a : a + size]] if not any(article[a : a + size]) else article[a : a + size]
+        kept[b : b + size] = article[a : a + size]
     return kept
 
 

@@ -186,6 +186,19 @@ def test_page_text(spark):
     assert [found[i].text for i in range(6)] == ["A & B\none two\nthree", "No article\nbut text é", "", "", "unclosed", "A & B\none two\nthree"]
 
 
+def test_wrappers_choose_inside_article_elements(spark):
+    """Links and a notice that all pages of a host repeat are no article; a page alone does not show that."""
+    page = '<main><div>Read our terms</div><h1>Title {0}</h1><p>Text {0}</p><ul><li><a href="/{0}">Link {0}</a></li><li><a href="/">Start</a></li></ul></main><p>beside</p>'
+    data = [(i, "http://many.example/", page.format(i)) for i in range(4)]
+    data += [(4, "http://many.example/", "<div><h2>Title</h2><p>no main</p></div>"), (5, "http://one.example/", page.format(5))]
+    data += [(6 + i, "http://copies.example/", page.format(0)) for i in range(3)]
+    data += [(9, "http://cards.example/", '<article><a href="/">Card</a></article><div><p>The text</p></div>')]
+    found = rows(page_text.extract_text(spark.createDataFrame(data, "page_id long, url string, html string")), "page_id")
+    notice = "Read our terms\n"
+    assert [found[i].text for i in range(4)] == [f"Title {i}\nText {i}" for i in range(4)]
+    assert [found[i].text for i in range(4, 10)] == ["Title\nno main", f"{notice}Title 5\nText 5", *[f"{notice}Title 0\nText 0"] * 3, "The text"]
+
+
 @pytest.mark.parametrize("page", [
     '<div class="site-content has-sidebar"><h1>A</h1><p>one</p><div class="sidebar">x</div></div>',
     '<div class="no-sidebar"><article><h1>A</h1><p>one</p></article></div>',
