@@ -623,13 +623,21 @@ def customer_credit_balance_stream(spark: SparkSession, tables_dir: str) -> Data
 
 
 def daily_collections_windowed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily collection totals from a payment stream, each day closed after a lateness allowance."""
+    """Daily collection totals from a payment stream, each day closed after a lateness allowance.
+
+    Days still open are marked as not final; payments too late for their day are counted apart.
+    """
     from monthend.streaming import reports as streams
+    from monthend.streaming.sinks import read_changelog
 
     out, ckpt = _stream_dirs(spark, "daily_collections_windowed_stream")
     streams.daily_collections_windowed_stream(_stream(spark, tables_dir, "partner_order_payments"), out,
                                               ckpt).awaitTermination()
-    return spark.read.parquet(out)
+    # After the closed days, so that it has every payment that they count.
+    streams.daily_collections_running_stream(_stream(spark, tables_dir, "partner_order_payments"), f"{out}-running",
+                                             f"{ckpt}-running").awaitTermination()
+    closed = spark.read.schema("day date, payments bigint, amount_total decimal(28,2)").parquet(out)
+    return streams.daily_collections_with_late(closed, read_changelog(spark, f"{out}-running", ["day"]))
 
 
 # --------------------------------------------------------------------------- building blocks on whole tables

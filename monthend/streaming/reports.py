@@ -133,8 +133,9 @@ def daily_collections_windowed_stream(payments: DataFrame, out: str, checkpoint:
                                       once: bool = True) -> StreamingQuery:
     """Daily payment totals, each day closed and appended once the watermark passes it by ``lateness``.
 
-    Payments arriving after their day closed are dropped by design; copies
-    within the lateness allowance count once.
+    Payments arriving after the allowance are not in these totals, which never
+    change once written; ``daily_collections_running_stream`` counts them.
+    Copies within the allowance count once.
     """
     dated = payments.where(F.col("created_at").isNotNull()).withColumn("_event", event_time("created_at"))
     unique = dated.withWatermark("_event", lateness).dropDuplicatesWithinWatermark(["id"])
@@ -145,3 +146,30 @@ def daily_collections_windowed_stream(payments: DataFrame, out: str, checkpoint:
     ).select("day", "payments", "amount_total")
     writer = _start(daily, checkpoint, once, outputMode="append", format="parquet")
     return writer.start(out)
+
+
+def daily_collections_running_stream(payments: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Maintain the totals of every day over all its payments, however late; updates go to a changelog."""
+    unique = payments.where(F.col("created_at").isNotNull()).dropDuplicates(["id"])
+    totals = unique.groupBy(F.to_date(F.col("created_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("payments"), F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_TOTAL).alias("amount_total"))
+    writer = _start(totals, checkpoint, once, outputMode="update")
+    return writer.foreachBatch(changelog_writer(out)).start()
+
+
+def daily_collections_with_late(closed: DataFrame, running: DataFrame) -> DataFrame:
+    """Every day's totals, whether they are final, and what arrived too late for them.
+
+    ``closed`` are the totals written when days closed, ``running`` those over
+    all payments, read later.  Days close in order, so a day before the last
+    closed one is closed too, even if all its payments were late.
+    """
+    last = closed.agg(F.max("day").alias("_last"))
+    at_close = closed.select("day", F.col("payments").alias("_payments"), F.col("amount_total").alias("_amount"))
+    final = F.coalesce(F.col("day") <= F.col("_last"), F.lit(False))
+    on_time = lambda total, kept: F.when(final, F.coalesce(F.col(kept), F.lit(0))).otherwise(F.col(total))
+    return running.join(at_close, "day", "left").crossJoin(F.broadcast(last)).select(
+        "day", on_time("payments", "_payments").alias("payments"),
+        on_time("amount_total", "_amount").cast(MONEY_TOTAL).alias("amount_total"), final.alias("final"),
+        (F.col("payments") - on_time("payments", "_payments")).alias("late_payments"),
+        (F.col("amount_total") - on_time("amount_total", "_amount")).cast(MONEY_TOTAL).alias("late_amount"))

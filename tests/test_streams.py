@@ -147,3 +147,11 @@ def test_windowed_daily_totals_close_days_after_the_allowance(spark, tmp_path):
     assert got[dt.date(2024, 6, 1)] == (3, Decimal("16.00"))
     assert got[dt.date(2024, 6, 2)] == (1, Decimal("7.00"))
     assert dt.date(2024, 6, 12) not in got
+    stream = streams.read_stream(spark, str(tmp_path / "flat"), "partner_order_payments", files_per_batch=1)
+    streams.daily_collections_running_stream(stream, f"{out}-running", f"{ckpt}-running").awaitTermination()
+    every = streams.daily_collections_with_late(spark.read.parquet(out), read_changelog(spark, f"{out}-running", ["day"]))
+    rows = {r["day"].day: tuple(r)[1:] for r in every.collect()}
+    none = Decimal("0.00")
+    assert rows[1] == (3, Decimal("16.00"), True, 1, Decimal("100.00"))
+    assert rows[2] == (1, Decimal("7.00"), True, 0, none)
+    assert rows[12] == (1, Decimal("3.00"), False, 0, none)
