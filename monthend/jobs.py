@@ -13,6 +13,7 @@ else today.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,8 @@ from monthend.functions.period import previous_month as month_before
 from monthend.plans import reports
 from monthend.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 AS_OF_SETTING = "spark.monthend.asOf"
 # Run date of the packaged jobs when the session does not set one; None is today.
 DEFAULT_AS_OF: dt.date | None = None
@@ -40,24 +43,48 @@ def run_period(spark: SparkSession) -> Period:
 
 
 def collections_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Last month's payments with division, partner and collector, one row per payment."""
-    t = Tables(spark, tables_dir)
-    return reports.collections_report(t.partner_order_payments, t.partner_order_report, t.locations,
-                                      run_period(spark))
+    """Last month's payments with division, partner and collector, one row per payment; written and read back."""
+    return _written_report(spark, tables_dir, "collections", _collections(spark, tables_dir))
 
 
 def served_finance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Last month's served orders with net revenue, partner share and payment split."""
+    """Last month's served orders with net revenue, partner share and payment split; written and read back."""
+    return _written_report(spark, tables_dir, "served_finance", _served_finance(spark, tables_dir))
+
+
+def credit_disbursement_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last month's credit ledger entries with the customer's name and mobile; written and read back."""
+    return _written_report(spark, tables_dir, "credit_disbursement", _credit_disbursement(spark, tables_dir))
+
+
+def _collections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reports.collections_report(t.partner_order_payments, t.partner_order_report, t.locations, run_period(spark))
+
+
+def _served_finance(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return reports.served_finance_report(t.partner_order_report, t.partner_order_payments, run_period(spark))
 
 
-def credit_disbursement_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Last month's credit ledger entries with the customer's name and mobile."""
+def _credit_disbursement(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return reports.credit_disbursement_report(t.bonus_logs, t.customers, t.profiles, run_period(spark))
 
 
+def _written_report(spark: SparkSession, tables_dir: str, report: str, rows: DataFrame, fmt: str = "csv") -> DataFrame:
+    """Write ``rows`` with a header under the report's name and month, replacing an earlier run, and log their number."""
+    from monthend.functions import rules as R
+    from monthend.plans.export import export_report, output_name, read_export
+    from monthend.session import output_dir
+
+    root, period = output_dir(spark, "reports", tables_dir), run_period(spark)
+    name = output_name(R.REPORT_PREFIXES[report], period.label)
+    written = export_report(rows, root, name, fmt, {"period": period.key, "report": report, "source": tables_dir})
+    log.info("%s: %d rows in %s/%s", name, written.meta["rows"], root, name)
+    return read_export(spark, root, name)
+
+
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(spark, tables_dir)
 
@@ -187,7 +214,7 @@ def stringify_export_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last month's collections report rendered as text the way the legacy workbook showed it."""
     from monthend.functions.text import stringify
 
-    return stringify(collections_report(spark, tables_dir), null_text="None")
+    return stringify(_collections(spark, tables_dir), null_text="None")
 
 
 def source_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -451,6 +478,58 @@ def approx_cycle_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
     return approx.approx_cycle_time_quantiles(_tables(spark, tables_dir).partner_order_report)
 
 
+# --------------------------------------------------------------------------- settlement and credit control
+
+
+def gateway_settlement_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly totals per payment gateway and status; payments with unreadable replies go to an output of their own."""
+    from monthend.plans import gateways
+    from monthend.session import output_dir
+    from monthend.sources.storage import write_committed
+
+    payments = _tables(spark, tables_dir).partner_order_payments
+    write_committed(gateways.unreadable_replies(payments), output_dir(spark, "unreadable_gateway_replies", tables_dir))
+    return gateways.gateway_settlement_monthly(payments)
+
+
+def credit_spend_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credit spent on every order by the ledger against the credit payments booked on it."""
+    from monthend.plans import credit
+
+    t = _tables(spark, tables_dir)
+    return credit.credit_spend_reconciliation(t.bonus_logs, t.partner_order_payments)
+
+
+def expired_unspent_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credit that ran out unspent before the run date, per user and month."""
+    from monthend.plans import credit
+
+    return credit.expired_unspent_credit(_tables(spark, tables_dir).bonus_logs, run_date(spark))
+
+
+def multi_account_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People who got credit on several customer accounts, and what the extra accounts brought them."""
+    from monthend.plans import credit
+
+    t = _tables(spark, tables_dir)
+    return credit.multi_account_credit(t.bonus_logs, t.customers, t.profiles)
+
+
+def receivables_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money still owed on served orders at last month's end, by business unit and age."""
+    from monthend.plans import settlement
+
+    t = _tables(spark, tables_dir)
+    return settlement.receivables_aging(t.partner_order_report, t.partner_order_payments, run_period(spark))
+
+
+def partner_settlement_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every partner's monthly share, cash held and balance carried forward."""
+    from monthend.plans import settlement
+
+    return settlement.partner_settlement_statement(_tables(spark, tables_dir).partner_order_report)
+
+
 # --------------------------------------------------------------------------- all months at once
 
 
@@ -458,26 +537,26 @@ def collections_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collections report of every month, written partitioned by month and read back."""
     t = _tables(spark, tables_dir)
     rows = reports.collections_all_months(t.partner_order_payments, t.partner_order_report, t.locations)
-    return _backfill(spark, "collections_backfill", rows)
+    return _backfill(spark, tables_dir, "collections_backfill", rows)
 
 
 def served_finance_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Served finance report of every month, written partitioned by served month and read back."""
-    return _backfill(spark, "served_finance_backfill", _served_all_months(spark, tables_dir))
+    return _backfill(spark, tables_dir, "served_finance_backfill", _served_all_months(spark, tables_dir))
 
 
 def credit_disbursement_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credit disbursement report of every ledger month, written partitioned and read back."""
     t = _tables(spark, tables_dir)
     rows = reports.credit_disbursement_all_months(t.bonus_logs, t.customers, t.profiles)
-    return _backfill(spark, "credit_disbursement_backfill", rows)
+    return _backfill(spark, tables_dir, "credit_disbursement_backfill", rows)
 
 
-def _backfill(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+def _backfill(spark: SparkSession, tables_dir: str, name: str, rows: DataFrame) -> DataFrame:
     from monthend.plans.backfill import read_months, write_months
-    from monthend.session import run_dir
+    from monthend.session import output_dir
 
-    root = run_dir(spark, name)
+    root = output_dir(spark, name, tables_dir)
     write_months(rows, root)
     return read_months(spark, root, rows.schema)
 
@@ -487,15 +566,7 @@ def _backfill(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
 
 def report_export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last month's served finance report exported as CSV with a header, read back typed."""
-    from monthend.functions import rules as R
-    from monthend.plans.export import export_report, output_name, read_export
-    from monthend.session import run_dir
-
-    root = run_dir(spark, "report_export_csv")
-    period = run_period(spark)
-    name = output_name(R.REPORT_PREFIXES["served_finance"], period.label)
-    export_report(served_finance_report(spark, tables_dir), root, name, "csv", {"period": period.key})
-    return read_export(spark, root, name)
+    return served_finance_report(spark, tables_dir)
 
 
 def report_sql_parameterized(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -507,29 +578,29 @@ def report_sql_parameterized(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def month_end_report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All three month-end reports written for the run date; returns the manifest."""
+    """All three month-end reports written for the run date, replacing earlier ones; returns the manifest."""
     from monthend.plans.batch import run_month_end_batch
-    from monthend.session import run_dir
+    from monthend.session import output_dir
 
-    return run_month_end_batch(spark, _tables(spark, tables_dir), run_dir(spark, "month_end"), run_date(spark))
+    return run_month_end_batch(spark, _tables(spark, tables_dir), output_dir(spark, "reports", tables_dir), run_date(spark))
 
 
 def month_end_batch_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The month-end batch in its restartable form: outputs already committed for the month are kept.
-
-    Output goes to a folder fixed per source folder and run date under the
-    shared folder, so a restarted run finds what an earlier, stopped run over
-    the same tables completed.
-    """
+    """The month-end batch in its restartable form: outputs already committed for the month are kept."""
     from monthend.plans.batch import run_month_end_batch
-    from monthend.session import shared_dir
+    from monthend.session import output_dir
 
-    import hashlib
+    root = output_dir(spark, "restartable_reports", tables_dir)
+    return run_month_end_batch(spark, _tables(spark, tables_dir), root, run_date(spark), resume=True)
 
-    day = run_date(spark)
-    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
-    root = f"{shared_dir(spark)}/monthend/month_end_batch/{source}/{day.isoformat()}"
-    return run_month_end_batch(spark, _tables(spark, tables_dir), root, day, resume=True)
+
+def month_end_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every month-end report still missing up to the run date's month, written under its own month's name."""
+    from monthend.plans import catch_up
+    from monthend.session import output_dir
+
+    root = output_dir(spark, "report_archive", tables_dir)
+    return catch_up.month_end_catch_up(spark, _tables(spark, tables_dir), root, run_date(spark))
 
 
 def payments_lake_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -660,15 +731,7 @@ def sql_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last month's collections report exported as Parquet, committed and read back."""
-    from monthend.functions import rules as R
-    from monthend.plans.export import export_report, output_name, read_export
-    from monthend.session import run_dir
-
-    root = run_dir(spark, "report_export")
-    period = run_period(spark)
-    name = output_name(R.REPORT_PREFIXES["collections"], period.label)
-    export_report(collections_report(spark, tables_dir), root, name, "parquet", {"period": period.key})
-    return read_export(spark, root, name)
+    return _written_report(spark, tables_dir, "collections", _collections(spark, tables_dir), "parquet")
 
 
 def project_alias(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -741,9 +804,9 @@ def report_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     from monthend.plans import primitives
 
     return primitives.report_row_count({
-        "collections": collections_report(spark, tables_dir),
-        "served_finance": served_finance_report(spark, tables_dir),
-        "credit_disbursement": credit_disbursement_report(spark, tables_dir),
+        "collections": _collections(spark, tables_dir),
+        "served_finance": _served_finance(spark, tables_dir),
+        "credit_disbursement": _credit_disbursement(spark, tables_dir),
     })
 
 
@@ -786,4 +849,4 @@ def stringify_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last month's served finance report rendered as text, NULL as None."""
     from monthend.functions.text import stringify
 
-    return stringify(served_finance_report(spark, tables_dir), null_text="None")
+    return stringify(_served_finance(spark, tables_dir), null_text="None")

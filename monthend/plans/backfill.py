@@ -3,8 +3,8 @@
 Rows are written partitioned by ``period`` in one distributed job into a
 fresh run folder, then one commit record names the months that run wrote.
 Readers take each month from the latest commit naming it, so rerunning some
-months replaces only those months, and a run that stops before its commit
-changes nothing.
+months replaces only those months, rerunning all replaces everything, and a
+run that stops before its commit changes nothing.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def write_months(rows: DataFrame, root: str, months: Iterable[str] | None = None
     staging = f"{root}/data-{token}"
     rows.write.mode("errorifexists").partitionBy(PERIOD).parquet(staging)
     written = sorted(n.split("=", 1)[1] for n in list_names(spark, staging) if n.startswith(f"{PERIOD}="))
-    commit(spark, root, token, {"months": written, "emptied": sorted(set(months or ()) - set(written))})
+    commit(spark, root, token, {"months": written, "emptied": sorted(set(months or ()) - set(written)), "all": months is None})
     return written
 
 
@@ -43,6 +43,8 @@ def current_months(spark: SparkSession, root: str) -> dict[str, str]:
     """Month -> run token holding its current rows."""
     owner: dict[str, str] = {}
     for c in commits(spark, root):
+        if c.meta.get("all"):
+            owner.clear()
         for month in c.meta.get("months", []):
             owner[month] = c.token
         for month in c.meta.get("emptied", []):
@@ -50,8 +52,8 @@ def current_months(spark: SparkSession, root: str) -> dict[str, str]:
     return owner
 
 
-def read_months(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
-    """The current rows of every committed month, with ``period``, typed by ``schema``."""
+def read_months(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The current rows of every committed month, with ``period``, typed by ``schema``; no rows without any."""
     by_run: dict[str, list[str]] = {}
     for month, token in current_months(spark, root).items():
         by_run.setdefault(token, []).append(f"{root}/data-{token}/{PERIOD}={month}")
@@ -59,4 +61,4 @@ def read_months(spark: SparkSession, root: str, schema: T.StructType) -> DataFra
     for token, paths in sorted(by_run.items()):
         part = spark.read.schema(schema).option("basePath", f"{root}/data-{token}").parquet(*paths)
         out = part if out is None else out.unionByName(part)
-    return None if out is None else out.select(*schema.fieldNames())
+    return spark.createDataFrame([], schema) if out is None else out.select(*schema.fieldNames())

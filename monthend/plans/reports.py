@@ -168,13 +168,14 @@ def served_finance_report(orders: DataFrame, payments: DataFrame, period: Period
     return _served_finance(orders, payments, period).select(*SERVED_FINANCE_COLUMNS)
 
 
-def served_finance_all_months(orders: DataFrame, payments: DataFrame, with_partner: bool = False) -> DataFrame:
+def served_finance_all_months(orders: DataFrame, payments: DataFrame, with_partner: bool = False,
+                              span: Period | None = None) -> DataFrame:
     """The served finance report of every month at once, one row per (``period``, ``order_unique_id``).
 
-    ``with_partner`` also keeps the member row's ``sp_id``.
+    ``span`` limits it to the months inside; ``with_partner`` also keeps the member row's ``sp_id``.
     """
     extra = ("sp_id",) if with_partner else ()
-    return _served_finance(orders, payments, None).select(*SERVED_FINANCE_COLUMNS, *extra, PERIOD)
+    return _served_finance(orders, payments, span).select(*SERVED_FINANCE_COLUMNS, *extra, PERIOD)
 
 
 # --------------------------------------------------------------------------- credit disbursement

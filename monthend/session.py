@@ -7,6 +7,7 @@ Only a local session without that setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -55,10 +56,10 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """The folder that job ``name`` writes to.
+    """The folder in which the stream or merge ``name`` keeps what it has.
 
-    Under the folder that ``spark.monthend.output`` names it is the same on every run: a rerun replaces the outputs,
-    a stream or merge goes on from what is there.  Without that setting each run gets a new folder.
+    Under the folder that ``spark.monthend.output`` names it is the same on every run, which goes on from there.
+    Without that setting each run starts anew in its own folder.
     """
     output = spark.conf.get("spark.monthend.output", None)
     if output:
@@ -66,6 +67,18 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/monthend/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def output_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The folder of the outputs ``name`` made from the tables in ``tables_dir``: a rerun finds and replaces them.
+
+    It lies under ``spark.monthend.output`` if that is set, else under the shared folder, apart for each ``tables_dir``.
+    """
+    output = spark.conf.get("spark.monthend.output", None)
+    if output:
+        return f"{output.rstrip('/')}/{name}"
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/monthend/outputs/{source}/{name}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint()`` has a reliable folder, and return it."""
     sc = spark.sparkContext

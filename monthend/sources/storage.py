@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -118,6 +120,12 @@ def latest_commit(spark: SparkSession, root: str) -> Commit | None:
     return _read_commit(spark, root, found[-1]) if found else None
 
 
+def side_by_side(task: Callable, items: Iterable) -> list:
+    """``task`` of every item, for many small steps that mostly wait for the file system."""
+    with ThreadPoolExecutor(16) as pool:
+        return list(pool.map(task, items))
+
+
 def new_token() -> str:
     return uuid.uuid4().hex
 
@@ -147,6 +155,20 @@ def write_committed(df: DataFrame, root: str, meta: dict | None = None, fmt: str
     return commit(spark, root, token, meta or {})
 
 
+def commit_folder(spark: SparkSession, folder: str, root: str, meta: dict | None = None) -> Commit:
+    """Move ``folder``, which the caller has just written, into ``root`` as its new version and commit it.
+
+    One job can so write many outputs at once, each of which is then committed on its own.
+    """
+    token = new_token()
+    fs, source = _hadoop(spark, folder)
+    _, target = _hadoop(spark, f"{root}/data-{token}")
+    fs.mkdirs(target.getParent())
+    if not fs.rename(source, target):
+        raise OSError(f"{folder} could not be moved to {root}")
+    return commit(spark, root, token, meta or {})
+
+
 def read_committed(spark: SparkSession, root: str, fmt: str = "parquet", schema=None,
                    options: dict | None = None) -> DataFrame | None:
     """The current version of ``root``, or None when nothing was committed."""

@@ -106,7 +106,7 @@ def division_totals_stream(payments: DataFrame, orders: DataFrame, locations: Da
     totals = rows.groupBy(PERIOD, "Divisions").agg(
         F.count(F.lit(1)).alias("payments"), F.sum("amount").cast(MONEY_TOTAL).alias("amount_total"))
     writer = _start(totals, checkpoint, once, outputMode="update")
-    return writer.foreachBatch(changelog_writer(out)).start()
+    return writer.foreachBatch(changelog_writer(out, [PERIOD, "Divisions"])).start()
 
 
 def customer_credit_balance_stream(ledger: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -118,7 +118,7 @@ def customer_credit_balance_stream(ledger: DataFrame, out: str, checkpoint: str,
         F.max("created_at").alias("last_entry_at"),
     )
     writer = _start(balances, checkpoint, once, outputMode="update")
-    return writer.foreachBatch(changelog_writer(out)).start()
+    return writer.foreachBatch(changelog_writer(out, ["user_id"])).start()
 
 
 def event_time(ts: str) -> F.Column:
@@ -154,7 +154,7 @@ def daily_collections_running_stream(payments: DataFrame, out: str, checkpoint:
     totals = unique.groupBy(F.to_date(F.col("created_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("payments"), F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_TOTAL).alias("amount_total"))
     writer = _start(totals, checkpoint, once, outputMode="update")
-    return writer.foreachBatch(changelog_writer(out)).start()
+    return writer.foreachBatch(changelog_writer(out, ["day"])).start()
 
 
 def daily_collections_with_late(closed: DataFrame, running: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ from monthend import build_fingerprint
 from monthend import jobs
 from monthend.functions.period import previous_month
 from monthend.plans.backfill import read_months, write_months
+from monthend.functions.rules import REPORT_PREFIXES
 from monthend.plans.batch import run_month_end_batch
+from monthend.plans.catch_up import month_end_catch_up
 from monthend.plans.export import export_report, read_export
 from monthend.sources import lake
 from monthend.sources.lake import merge_extract, read_lake
@@ -156,3 +158,38 @@ def test_key_ranges_cover_every_key_once():
         bounds = [tuple(int(x.split()[-1]) for x in r.split(" AND ")) for r in ranges[:-1]]
         covered = [k for a, b in bounds for k in range(a, b)]
         assert covered == list(range(low, high + 1))
+
+
+def test_catch_up_writes_only_missing_months(spark, tmp_path):
+    t, root = Tables(spark, sf_dir("sf0.001")), str(tmp_path / "archive")
+    state = lambda: {str(p) for p in (tmp_path / "archive").rglob("*")}
+    first = month_end_catch_up(spark, t, root, "2024-05-02")
+    before = state()
+    assert _rows(month_end_catch_up(spark, t, root, "2024-05-02")) == _rows(first) and state() == before
+
+    # A stop before the commit leaves data without a record: that output is missing, all others stay.
+    record = next((tmp_path / "archive" / "FIN_Data_March_2024" / "_commits").glob("*.json"))
+    record.rename(record.with_suffix(".stopped"))
+    again = month_end_catch_up(spark, t, root, "2024-07-15")
+    assert set(_rows(first)) < set(_rows(again)) and again.count() == first.count() + 6
+    assert {p.split("/archive/")[1].split("/")[0] for p in state() - before if "_months-" not in p} == {
+        "FIN_Data_March_2024", *(f"{prefix}_{month}_2024" for prefix in REPORT_PREFIXES.values() for month in ("May", "June"))}
+    for month in ("2024-04", "2024-07"):
+        want = run_month_end_batch(spark, t, str(tmp_path / "single"), f"{month}-15")
+        assert set(_rows(want)) <= set(_rows(again))
+        for row in want.collect():
+            assert _rows(read_export(spark, root, row["output_name"])) == _rows(read_export(spark, str(tmp_path / "single"), row["output_name"]))
+
+
+def test_report_is_written_under_its_name_and_replaced(spark, tmp_path, caplog):
+    spark.conf.set("spark.monthend.output", str(tmp_path))
+    try:
+        with caplog.at_level("INFO", "monthend.jobs"):
+            rows = [_rows(jobs.credit_disbursement_report(spark, sf_dir(d))) for d in ("sf0.01", "sf0.001")]
+    finally:
+        spark.conf.unset("spark.monthend.output")
+    name = "Platform_Credit_Disbursement_June_2024"
+    assert rows[0] != rows[1] == _rows(read_export(spark, str(tmp_path / "reports"), name))
+    assert [r.args[1] for r in caplog.records] == [len(x) for x in rows]
+    files = (tmp_path / "reports" / name / latest_commit(spark, str(tmp_path / "reports" / name)).data_path(".")).glob("*.csv")
+    assert all(f.read_text().startswith("id,user_type,user_id,type,amount") for f in files)

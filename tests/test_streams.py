@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
@@ -9,6 +10,7 @@ from monthend.plans import payments as payment_plans
 from monthend.plans import reports
 from monthend.sources.tables import Tables
 from monthend.streaming import reports as streams
+from monthend.streaming import sinks
 from monthend.streaming.sinks import read_changelog, read_report_batches
 
 
@@ -155,3 +157,41 @@ def test_windowed_daily_totals_close_days_after_the_allowance(spark, tmp_path):
     assert rows[1] == (3, Decimal("16.00"), True, 1, Decimal("100.00"))
     assert rows[2] == (1, Decimal("7.00"), True, 0, none)
     assert rows[12] == (1, Decimal("3.00"), False, 0, none)
+
+
+def test_merged_changelog_keeps_every_balance_once(spark, tmp_path, monkeypatch):
+    root, keys = str(tmp_path / "log"), ["user_id"]
+    write = sinks.changelog_writer(root, keys, merge_every=4)
+    balances = lambda: dict(map(tuple, read_changelog(spark, root, keys).collect()))
+    put = lambda n, *rows: write(spark.createDataFrame(rows, "user_id bigint, balance bigint"), n)
+    put(0, (1, 10), (2, 20))
+    put(1, (1, 11))
+    put(2, (3, 30))
+    assert not (tmp_path / "log" / "merged").exists()
+    put(3, (2, 21))
+    assert balances() == {1: 11, 2: 21, 3: 30} and len(read_changelog(spark, root, keys).inputFiles()) == 1
+    assert not sinks.merge_changelog(spark, root, keys)
+
+    # A batch that arrives during a merge, which then stops before its commit.
+    put(4, (1, 12))
+    commit = sinks.commit
+
+    def stopped(*args, **options):
+        put(5, (3, 31), (4, 40))
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(sinks, "commit", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        sinks.merge_changelog(spark, root, keys)
+    assert balances() == {1: 12, 2: 21, 3: 31, 4: 40}
+
+    # The next merge is overtaken by another one and leaves its result alone.
+    def overtaken(*args, **options):
+        monkeypatch.setattr(sinks, "commit", commit)
+        assert sinks.merge_changelog(spark, root, keys)
+        put(6, (2, 22))
+        return commit(*args, **options)
+
+    monkeypatch.setattr(sinks, "commit", overtaken)
+    assert not sinks.merge_changelog(spark, root, keys)
+    assert balances() == {1: 12, 2: 22, 3: 31, 4: 40}
