@@ -38,7 +38,8 @@ def later_copies(texts: DataFrame) -> DataFrame:
     """The rows of `texts` (doc_id, digest, text, ...) whose text a row with a smaller doc_id has too, without the text.
 
     Only texts whose hash occurs under several ids are compared. Each text is joined with its smallest id alone, so copies
-    never meet pairwise, and Spark can split the rows of a text that very many documents have.
+    never meet pairwise. As that side is written before the join, Spark can split the rows of a text that very many
+    documents have.
     """
     several = texts.groupBy("digest").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     shared = texts.sparkSession.sparkContext.broadcast(key_filter(several, F.col("digest")))
@@ -48,7 +49,7 @@ def later_copies(texts: DataFrame) -> DataFrame:
         return pd.Series(in_filter(shared.value, place.to_numpy()))
 
     rows = texts.where(may_repeat(key_place(F.col("digest"))))
-    first = rows.groupBy("digest", "text").agg(F.min("doc_id").alias("first")).withColumnsRenamed({"digest": "digest_", "text": "text_"})
+    first = rows.groupBy("digest", "text").agg(F.min("doc_id").alias("first")).withColumnsRenamed({"digest": "digest_", "text": "text_"}).checkpoint()
     same = (F.col("digest") == F.col("digest_")) & (F.col("text") == F.col("text_")) & (F.col("first") < F.col("doc_id"))
     return rows.join(first, same, "left_semi").drop("text")
 
