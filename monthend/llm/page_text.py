@@ -30,11 +30,13 @@ from monthend.llm.words import with_columns
 
 #: Elements whose content is no text of the page.
 _RAW = "script|style|noscript|template|iframe|svg|object|textarea|title"
-_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<(?=/?[a-z])[^>]*(?:>|\Z)|[^<]+|<", re.I | re.S)
+_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>][^\s>]*)?|[^>=])*+)>|<(?=/?[a-z])[^>]*(?:>|\Z)|[^<]+|<", re.I | re.S)
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BOILERPLATE = frozenset("nav header footer aside form button select menu dialog".split())
-_MAIN = frozenset(("article", "main"))
+_MAIN = {"main": 1, "article": 2}
+_HEADING = re.compile(r"(?:^|[^a-z])h[1-6]$")
+_LINK = re.compile(r"(?:^|\s)href\s*=", re.I)
 #: Words in class, id or role that mark menus, sidebars, notices and adverts. `has-sidebar` or `no-sidebar` tell of the
 #: page's layout and mark nothing.
 _WORD = r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:%s)(?:$|[\s_-])"
@@ -50,7 +52,7 @@ _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s
 _IN_PAGE_FORM = re.compile(r"<(?:(article|main|h1|nav|header|footer)|/form)\b", re.I)
 #: How surely an element is furniture: by a word that may also name a container of the whole page, as menu or comments, or as hidden.
 _MAYBE, _SURE, _UNSEEN = 1, 2, 3
-_OUTSIDE = ("", 0, False, False)
+_OUTSIDE = ("", 0, 0, False)
 #: On fewer pages, equal texts may be chance.
 TEMPLATE_PAGES = 3
 
@@ -64,12 +66,12 @@ class Slot(NamedTuple):
 
 
 def read_slots(page: str) -> list[Slot]:
-    """The blocks of text of a page in order. Names carry `!` inside page furniture, `*` inside an article and `~` beside one.
+    """The blocks of text of a page in order. Names carry `!` inside page furniture, `*` inside a main or article element, `*+` inside the latter, and `~` beside one.
 
     Where all articles of a page stand inside furniture, this was a container of the page, and they are no part of it.
     """
     slots: list[Slot] = []
-    stack: list[tuple[str, int, bool, bool]] = []  # element, furniture, article, article that ended furniture
+    stack: list[tuple[str, int, int, bool]] = []  # element, furniture, article, article that ended furniture
     pieces: list[str] = []
     linked = 0
 
@@ -79,21 +81,21 @@ def read_slots(page: str) -> list[Slot]:
         if text:
             top = stack[-1] if stack else _OUTSIDE
             path = ">".join(x[0] for x in stack[-3:] if x[0] not in ("html", "body"))
-            slots.append(Slot("!" * (top[1] > 0) + "?" * (top[3] and not top[1]) + "*" * top[2] + path, text, min(linked, len(text))))
+            slots.append(Slot("!" * (top[1] > 0) + "?" * (top[3] and not top[1]) + ("", "*", "*+")[top[2]] + path, text, min(linked, len(text))))
         pieces.clear()
         linked = 0
 
-    in_link = 0
+    link = None  # how many elements are open around the link; it ends with the last of them
     for token in _TOKEN.finditer(page):
         name = (token[3] or "").lower()
         if not name:
             if token[0][0] != "<" or token[0] == "<":
                 pieces.append(token[0])
-                linked += len(token[0]) if in_link else 0
+                linked += len(token[0]) if link is not None else 0
             continue
         closing = bool(token[2])
         if name == "a":
-            in_link = 0 if closing else 1
+            link = len(stack) if not closing and _LINK.search(token[4]) else None
         marked = 0 if closing else _marks(token[4])
         if name in _INLINE and not marked:
             if name in ("br", "img", "wbr"):
@@ -107,9 +109,11 @@ def read_slots(page: str) -> list[Slot]:
             at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
             if at is not None:
                 del stack[at:]
+                link = link if link is not None and link <= at else None
         elif name not in _VOID:
             if name in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and stack and stack[-1][0] == name:
                 stack.pop()
+                link = link if link is not None and link <= len(stack) else None
             _, furniture, article, ended = stack[-1] if stack else _OUTSIDE
             if name == "form":
                 inside = _IN_PAGE_FORM.search(page, token.end())
@@ -121,7 +125,7 @@ def read_slots(page: str) -> list[Slot]:
                     furniture, ended = 0, True
             elif name not in ("html", "body"):
                 furniture = max(furniture, marked)
-            stack.append((name, furniture, article or name in _MAIN, ended))
+            stack.append((name, furniture, max(article, _MAIN.get(name, 0)), ended))
     flush()
     mark = "!" if any(x.name.startswith("*") for x in slots) else ""
     slots = [x._replace(name=mark + x.name[1:]) if x.name.startswith("?") else x for x in slots]
@@ -187,15 +191,21 @@ def article_slots(wrapper: list[Node]) -> list[bool]:
     """Which slots hold the article: text that is mostly no links and no part of the host's template.
 
     Text is template if it is the same on all pages, but those without article elements (or with) may lack it, while
-    other text that they all have differs. A title never is, as edited copies of one page share it. What stands beside
-    article elements counts only if these hold no such text.
+    other text that they all have differs. Headings of an article never are, as `Method` may stand in all of them. Links
+    belong to an article if it has more other text, and to a title unless all pages share it. What stands beside article
+    elements counts only if these hold no such text.
     """
     kinds = [x.name[0] if x.name[:1] in ("!", "*", "~") else "" for x in wrapper]
     most = {kind: max(x.pages for x, k in zip(wrapper, kinds, strict=True) if k == kind) for kind in set(kinds)}
     common = [x.pages == most[kind] >= TEMPLATE_PAGES for x, kind in zip(wrapper, kinds, strict=True)]
     differ = {kind for x, kind, every in zip(wrapper, kinds, common, strict=True) if every and x.low != x.high}
-    template = [every and kind in differ and x.low == x.high and not x.name.endswith("h1") for x, kind, every in zip(wrapper, kinds, common, strict=True)]
-    text = [kind != "!" and 2 * x.linked <= x.chars and not same for x, kind, same in zip(wrapper, kinds, template, strict=True)]
+    links = [2 * x.linked > x.chars for x in wrapper]
+    title = [x.name.endswith("h1") or kind == "*" and bool(_HEADING.search(x.name)) for x, kind in zip(wrapper, kinds, strict=True)]
+    template = [every and kind in differ and x.low == x.high and not (head and not link) for x, kind, every, head, link in zip(wrapper, kinds, common, title, links, strict=True)]
+    own = [x for x, same in zip(wrapper, template, strict=True) if x.name.startswith("*+") and not same]
+    prose = 2 * sum(x.linked for x in own) <= sum(x.chars for x in own)
+    part = [not link or x.name.endswith("h1") or x.name.startswith("*+") and prose for x, link in zip(wrapper, links, strict=True)]
+    text = [kind != "!" and fits and not same for kind, fits, same in zip(kinds, part, template, strict=True)]
     tagged = any(keep and x.name.startswith("*") for x, keep in zip(wrapper, text, strict=True))
     return [keep and not (tagged and x.name.startswith("~")) for x, keep in zip(wrapper, text, strict=True)]
 
