@@ -13,8 +13,9 @@ import json
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +32,14 @@ TRAINING_ROWS = 2_000
 DICTIONARY_BYTES = 1 << 16
 BLOCK_ROWS = 512
 BLOCK_BYTES = 4 << 20
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 #: Characters next to which white space always separates tokens: ASCII and precomposed Latin letters.
 _UNUSUAL = re.compile("[^\t\n\r -~¡-¬®-įı-ɏ]")
 
-
 #: Byte-level vocabularies write a byte without a printable Latin-1 character as the next free one from 256 on.
 _BYTE_LETTERS = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173])}
+#: Stands between the ids of two chunks; no id is that large.
+_BREAK = b"\xff" * 8
 
 
 class WordEncoder:
@@ -51,8 +53,8 @@ class WordEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         steps = json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"]
-        self.words = regex.compile(steps[0]["pattern"]["Regex"]).findall
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.words = regex.compile(steps[0]["pattern"]["Regex"] + "|\n").findall
+        self.known: dict[str, bytes] = {}
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.added = [token.content for token in added if not token.normalized]
         self.added_normalized = [self._normalized(token.content) for token in added if token.normalized]
@@ -65,23 +67,34 @@ class WordEncoder:
             return True
         return bool(self.added_normalized) and any(token in self._normalized(text) for token in self.added_normalized)
 
-    def _ids(self, chunk: str) -> tuple[int, ...]:
-        """The ids of what stands between two white spaces."""
-        tokenize = self.tokenizer.model.tokenize
-        return tuple(token.id for word in self.words(chunk.lower()) for token in tokenize(word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)))
+    def _word(self, word: str) -> bytes:
+        letters = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(letters)]).tobytes()
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def _learn(self, chunks: set[str]) -> None:
+        """Remembers the ids of new chunks, which stand between two white spaces; beyond CACHED_WORDS forgets the older half."""
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        known, out = self.known, []
-        for text in texts:
-            if _UNUSUAL.search(text) or self._has_added(text):
-                out.append(self.tokenizer.encode(text, add_special_tokens=False).ids)
-                continue
-            chunks = text.split()
-            for chunk in set(chunks).difference(known):
-                known[chunk] = self._ids(chunk)
-            out.append(list(chain.from_iterable(map(known.__getitem__, chunks))))
+            for old in set(islice(self.known, len(self.known) // 2)).difference(chunks):
+                del self.known[old]
+        new = list(chunks.difference(self.known))
+        if not new:
+            return
+        # Chunks differ by capitals and punctuation more than by words. A word is a chunk too, so it is remembered as one.
+        words = self.words("\n".join(new).lower())
+        self.known["\n"] = _BREAK
+        self.known.update((word, self._word(word)) for word in set(words).difference(self.known))
+        self.known.update(zip(new, b"".join(map(self.known.__getitem__, words)).split(_BREAK), strict=True))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers."""
+        whole = [bool(_UNUSUAL.search(text)) or self._has_added(text) for text in texts]
+        split = [() if alone else text.split() for text, alone in zip(texts, whole, strict=True)]
+        self._learn(set(chain.from_iterable(split)))
+        ids = self.known.__getitem__
+        out = [b"".join(map(ids, chunks)) for chunks in split]
+        alone = [i for i, x in enumerate(whole) if x]
+        for i, found in zip(alone, self.tokenizer.encode_batch_fast([texts[i] for i in alone], add_special_tokens=False), strict=True):
+            out[i] = np.array(found.ids, "<u4").tobytes()
         return out
 
 
@@ -98,11 +111,11 @@ def _encoder(path: str) -> WordEncoder:
 def _serialised(documents: DataFrame, tokenizer: str, end_id: int, pack) -> DataFrame:
     """(doc_id, n_tokens, frame) with each document's ids as bytes, packed by what `pack()` returns in the task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packed = _encoder(tokenizer), pack()
+        encoder, packed, end = _encoder(tokenizer), pack(), end_id.to_bytes(4, "little")
         for whole in batches:
             for first in range(0, whole.num_rows, 1000):
                 batch = whole.slice(first, 1000)
-                ids = [np.array([*x, end_id], "<u4") for x in encoder.encode([t or "" for t in batch.column(1).to_pylist()])]
+                ids = [np.frombuffer(x + end, "<u4") for x in encoder.encode([t or "" for t in batch.column(1).to_pylist()])]
                 # Ids below 65,536 take two bytes; the first byte of a document says how many.
                 data = [packed(b"\2" + x.astype("<u2").tobytes() if x.max() < 1 << 16 else b"\4" + x.tobytes()) for x in ids]
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(len, ids), pa.int64()), pa.array(data, pa.binary())], names=["doc_id", "n_tokens", "frame"])
@@ -162,7 +175,8 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str, end_id: int
             yield block()
 
     frames = spark.read.parquet(f"{folder}/unsorted")
-    ordered = frames.repartitionByRange("doc_id", "n_tokens", "frame").sortWithinPartitions("doc_id", "n_tokens", "frame")
+    # By id and length alone: Spark sends a sample of the keys that it splits by to its driver.
+    ordered = frames.repartitionByRange("doc_id", "n_tokens").sortWithinPartitions("doc_id", "n_tokens", "frame")
     ordered.mapInArrow(gather, "part int, start long, dictionary string, doc_ids array<long>, counts array<long>, ends array<long>, frames binary").write.option("compression", "none").parquet(f"{folder}/blocks")
 
 
