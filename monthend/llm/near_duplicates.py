@@ -31,7 +31,7 @@ SIZE_FOR_MORE = 24
 SHARED = 3
 #: At most so many frequent shingles are told apart by their frequency; the others tie and go by hash.
 RANKED_SHINGLES = 500_000
-_COUNTED_AT_ONCE = 4_000_000
+_COUNTED_AT_ONCE = 2_000_000
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:

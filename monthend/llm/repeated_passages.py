@@ -1,12 +1,13 @@
 """Removal of passages that occur more than once in a corpus, found by suffix order.
 
-A passage counts from `LENGTH` bytes on. In the order of all suffixes, equal passages stand next to each other, and the
-nearest smaller and larger positions around each entry give its earlier and later matches: the longest previous factor
-at a position reaches LENGTH exactly if such a neighbour shares LENGTH bytes.
+A passage counts from `LENGTH` bytes on. In the order of all suffixes, the nearest entries before and behind that have a
+smaller position give the longest previous factor: the longest string at a position that also starts earlier. Positions
+whose factor reaches LENGTH begin a later copy.
 
 No order of all suffixes of a corpus is built. Each window of LENGTH bytes belongs to its least gram (by hash), so equal
 windows meet at equal grams, and the windows of one gram are a short region of text. Regions that are copies as a whole
-are told by counts. Only regions that differ but share their gram are sorted, in pieces of bounded size.
+are found once. Regions that differ but share their gram are put in suffix order, in pieces of bounded size. Where a gram
+has several pieces, the first and last copies in each of them are then compared between the pieces.
 """
 
 from __future__ import annotations
@@ -19,24 +20,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthend.llm.links import in_filter, key_filter, key_place
-from monthend.llm.words import blocks, prefix_hashes, range_hashes, with_columns
+from monthend.llm.words import overlapping_parts, prefix_hashes, range_hashes, with_columns
 from monthend.session import ensure_checkpoint_dir
 
 LENGTH = 200
 GRAM = 32
-#: Regions of one gram that are sorted together; where there are more, windows are counted by hash instead.
-SORTED_REGIONS = 2_000
-_SORTED_BYTES = 1 << 20
+#: Regions of one gram that are about the most to be sorted together.
+PIECE_REGIONS = 2_000
+_SORTED_BYTES = 1 << 18
+_PART_BYTES = 1 << 18
 
 
-def _regions(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each block its first text, bytes, and per region: text, begin in the text, gram hash, region hash, byte range."""
+def _regions(column: pa.Array, size: int = _PART_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each group of texts its bytes, and per region: text, begin in the text, gram hash, region hash, byte range."""
     grams = LENGTH - GRAM + 1
-    for block in blocks(column, lower=False):
-        n = len(block.data)
+    for part in overlapping_parts(column, LENGTH - 1, size):
+        n = len(part.data)
         if n < LENGTH:
             continue
-        sums = prefix_hashes(block.data)
+        sums = prefix_hashes(part.data)
         at = np.arange(n - GRAM + 1)
         hashes = range_hashes(sums, at, at + GRAM)
         # Hash in the high half, place in the low one: the least value of a window names its least gram, leftmost in ties.
@@ -45,15 +47,16 @@ def _regions(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np
         table = ranked.reshape(-1, grams)
         ahead = np.minimum.accumulate(table, 1).ravel()
         behind = np.minimum.accumulate(table[:, ::-1], 1)[:, ::-1].ravel()
-        start = np.flatnonzero(np.arange(n) + LENGTH <= np.repeat(block.offsets[1:], np.diff(block.offsets)))
+        start = np.flatnonzero(np.arange(n) + LENGTH <= np.repeat(part.offsets[1:], np.diff(part.offsets)))
         if not len(start):
             continue
         least = (np.minimum(behind[start], ahead[start + grams - 1]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        cuts = np.flatnonzero(np.diff(least)) + 1
+        # Parts of one text overlap, so equal grams may stand next to each other at their border.
+        cuts = np.flatnonzero((np.diff(least) != 0) | (np.diff(start) != 1)) + 1
         first, last = start[np.r_[0, cuts]], start[np.r_[cuts - 1, len(start) - 1]]
-        row = np.searchsorted(block.offsets, first, "right") - 1
+        at = np.searchsorted(part.offsets, first, "right") - 1
         end = last + LENGTH
-        yield block.first, block.data, row, first - block.offsets[row], hashes[least[np.r_[0, cuts]]], range_hashes(sums, first, end), np.stack([first, end])
+        yield part.data, part.row[at], first - part.offsets[at] + part.begin[at], hashes[least[np.r_[0, cuts]]], range_hashes(sums, first, end), np.stack([first, end])
 
 
 def _signed(x: np.ndarray) -> pa.Array:
@@ -65,26 +68,39 @@ def _batches(columns: Iterator[list[pa.Array]], names: list[str]) -> Iterator[pa
         yield pa.RecordBatch.from_arrays(x, names=names)
 
 
-def matches(data: np.ndarray, starts: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
-    """For each place in ascending `starts`, whether its `length` bytes also stand at an earlier and at a later one.
+def _shared_with_smaller(places: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """For suffixes in order, the bytes in common with the nearest one before that has a smaller place; 0 without one.
 
-    The places are put in the order of their suffixes, as far as `length` bytes go, by doubling the compared part.
+    `shared` are the bytes in common with the entry just before. All entries jump back at once, over entries with larger
+    places, as far as the entry they have reached has got itself.
     """
-    padded = np.concatenate([data, np.zeros(length + 8, np.uint8)])
-    rank = np.lib.stride_tricks.sliding_window_view(padded, 8)[: len(data) + 1].copy().view(">u8").ravel()
-    rank = np.unique(rank, return_inverse=True)[1]
-    known = 8
-    while known < length:
-        step = min(known, length - known)
-        next_rank = np.concatenate([rank[step:], np.full(step, len(rank) - 1 and rank[-1])])
-        rank = np.unique(rank * (len(rank) + 1) + next_rank, return_inverse=True)[1]
-        known += step
-    rank = rank[starts]
-    suffixes = np.argsort(rank, kind="stable")
-    # Ties are in ascending place, so the nearest smaller and larger places are the direct neighbours.
-    same = rank[suffixes[1:]] == rank[suffixes[:-1]]
+    before, common = np.arange(-1, len(places) - 1), shared.copy()
+    moving = np.flatnonzero(places[before] > places)
+    moving = moving[before[moving] >= 0]
+    while len(moving):
+        over = before[moving]
+        common[moving], before[moving] = np.minimum(common[moving], common[over]), before[over]
+        moving = moving[before[moving] >= 0]
+        moving = moving[places[before[moving]] > places[moving]]
+    return np.where(before < 0, 0, common)
+
+
+def longest_previous_factors(places: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """The longest match of each suffix with one at a smaller place, from their order and what neighbours share."""
+    behind = _shared_with_smaller(places[::-1], np.r_[shared[:1], shared[:0:-1]])[::-1]
+    return np.maximum(_shared_with_smaller(places, shared), behind)
+
+
+def matches(data: np.ndarray, starts: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
+    """For each place in ascending `starts`, whether its `length` bytes also stand at an earlier and at a later one."""
+    windows = np.lib.stride_tricks.sliding_window_view(data, length)[starts]
+    order = np.argsort(windows.view(f"S{length}").ravel(), kind="stable")
+    windows = windows[order]
+    differ = windows[1:] != windows[:-1]
+    shared = np.r_[0, np.where(differ.any(1), differ.argmax(1), length)]
     earlier, later = np.zeros(len(starts), bool), np.zeros(len(starts), bool)
-    earlier[suffixes[1:]], later[suffixes[:-1]] = same, same
+    earlier[order] = longest_previous_factors(order, shared) >= length
+    later[order] = longest_previous_factors(-order, shared) >= length
     return earlier, later
 
 
@@ -97,7 +113,7 @@ _FOUND = "gram long, region long, earlier array<struct<from:int,to:int>>, later
 
 
 def _sorted_matches(regions: DataFrame) -> DataFrame:
-    """Matches between the regions (gram, region, place, content) of each gram, as ranges of window numbers."""
+    """Matches between the regions (gram, piece, region, place, content) of each piece, as ranges of window numbers."""
 
     def compared(rows: list[tuple]) -> pa.RecordBatch:
         sizes = np.array([len(x[3]) for x in rows])
@@ -112,7 +128,8 @@ def _sorted_matches(regions: DataFrame) -> DataFrame:
         rows, size = [], 0
         for batch in batches:
             for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                if size >= _SORTED_BYTES and row[0] != rows[-1][0]:
+                # Pieces of one gram stay apart: only within a piece are places in order.
+                if rows and row[::4] != rows[-1][::4] and (size >= _SORTED_BYTES or row[0] == rows[-1][0]):
                     yield compared(rows)
                     rows, size = [], 0
                 rows.append(row)
@@ -120,12 +137,15 @@ def _sorted_matches(regions: DataFrame) -> DataFrame:
         if rows:
             yield compared(rows)
 
-    dealt = regions.select("gram", "region", "place", "content").repartition("gram").sortWithinPartitions("gram", "place")
+    dealt = regions.select("gram", "region", "place", "content", "piece").repartition("gram", "piece").sortWithinPartitions("gram", "piece", "place")
     return dealt.mapInArrow(run, _FOUND)
 
 
-def _counted_matches(regions: DataFrame) -> DataFrame:
-    """The same for grams with any number of regions: windows meet by hash, one by one."""
+def _matches_between_pieces(regions: DataFrame) -> DataFrame:
+    """The same for regions in different pieces; `earlier` and `later` are the matches within their own.
+
+    Only windows that are the first or the last copy in their piece take part. They meet one by one, by hash.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -134,14 +154,21 @@ def _counted_matches(regions: DataFrame) -> DataFrame:
                 contents = batch.column(3).to_pylist()
                 data, offsets = np.frombuffer(b"".join(contents), np.uint8), np.cumsum([0, *map(len, contents)])
                 windows = np.diff(offsets) - LENGTH + 1
-                number = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
-                start = np.repeat(offsets[:-1], windows) + number
-                row = pa.array(np.repeat(np.arange(len(windows)), windows))
+                first = np.cumsum(windows) - windows
+                inner = np.zeros(windows.sum(), np.int8)
+                for column in (4, 5):
+                    for at, spans in zip(first.tolist(), batch.column(column).to_pylist(), strict=True):
+                        for span in spans:
+                            inner[at + span["from"] : at + span["to"]] += 1
+                row = np.repeat(np.arange(len(windows)), windows)
+                number = np.arange(len(row)) - first[row]
+                row, number = row[inner < 2], number[inner < 2]
+                start = offsets[row] + number
                 hashes = range_hashes(prefix_hashes(data), start, start + LENGTH)
-                yield pa.RecordBatch.from_arrays([*(batch.column(i).take(row) for i in range(3)), pa.array(number.astype(np.int32)), _signed(hashes)], names=["gram", "region", "place", "number", "window"])
+                yield pa.RecordBatch.from_arrays([*(batch.column(i).take(pa.array(row)) for i in range(3)), pa.array(number.astype(np.int32)), _signed(hashes)], names=["gram", "region", "place", "number", "window"])
 
     places = regions.schema["place"].dataType.simpleString()
-    windows = regions.select("gram", "region", "place", "content").mapInArrow(run, f"gram long, region long, place {places}, number int, window long")
+    windows = regions.select("gram", "region", "place", "content", "earlier", "later").mapInArrow(run, f"gram long, region long, place {places}, number int, window long")
     several = windows.groupBy("gram", "window").agg(F.min("place").alias("low"), F.max("place").alias("high")).where("low != high")
     met = windows.join(several, ["gram", "window"])
     one = lambda there: F.sort_array(F.collect_list(F.when(there, F.struct(F.col("number").alias("from"), (F.col("number") + 1).alias("to")))))
@@ -160,16 +187,16 @@ def find_repeats(documents: DataFrame, keep_first: bool, id_col: str = "doc_id",
     context = documents.sparkSession.sparkContext
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batches(([_signed(x[4])] for batch in batches for x in _regions(batch.column(0))), ["gram"])
+        return _batches(([_signed(x[3])] for batch in batches for x in _regions(batch.column(0))), ["gram"])
 
     counts = texts.select("text").mapInArrow(grams, "gram long").groupBy("gram").count().where("count > 1")
     repeated = context.broadcast(key_filter(counts, F.col("gram")))
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, _, row, begin, gram, region, cut in _regions(batch.column(1)):
+            for _, row, begin, gram, region, cut in _regions(batch.column(1)):
                 kept = in_filter(repeated.value, gram & np.uint64(len(repeated.value) * 64 - 1))
-                ids = batch.column(0).take(pa.array(row[kept] + first))
+                ids = batch.column(0).take(pa.array(row[kept]))
                 yield pa.RecordBatch.from_arrays([_signed(gram[kept]), _signed(region[kept]), ids, pa.array(begin[kept]), pa.array((cut[1] - cut[0])[kept])], names=["gram", "region", "doc_id", "begin", "size"])
 
     found = texts.mapInArrow(places, "gram long, region long, doc_id long, begin long, size long").checkpoint()
@@ -180,7 +207,7 @@ def find_repeats(documents: DataFrame, keep_first: bool, id_col: str = "doc_id",
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, _, _, gram, region, cut in _regions(batch.column(0)):
+            for data, _, _, gram, region, cut in _regions(batch.column(0)):
                 kept = np.flatnonzero(in_filter(wanted.value, (gram ^ region) & np.uint64(len(wanted.value) * 64 - 1)))
                 kept = kept[np.unique(region[kept], return_index=True)[1]]
                 text = pa.array([data[a:b].tobytes() for a, b in cut[:, kept].T.tolist()], pa.binary())
@@ -188,8 +215,11 @@ def find_repeats(documents: DataFrame, keep_first: bool, id_col: str = "doc_id",
 
     texts_of = texts.select("text").mapInArrow(contents, "gram long, region long, content binary").groupBy("gram", "region").agg(F.min("content").alias("content"))
     regions = mixed.join(texts_of, ["gram", "region"]).checkpoint()
-    few = _sorted_matches(regions.where(F.col("crowd") <= SORTED_REGIONS))
-    inner = few.unionByName(_counted_matches(regions.where(F.col("crowd") > SORTED_REGIONS)))
+    regions = regions.withColumn("piece", F.pmod("region", F.ceil(F.col("crowd") / PIECE_REGIONS)))
+    inner = _sorted_matches(regions).checkpoint()
+    between = _matches_between_pieces(regions.where(F.col("crowd") > PIECE_REGIONS).join(inner, ["gram", "region"]))
+    every = lambda name: F.flatten(F.collect_list(name)).alias(name)
+    inner = inner.unionByName(between).groupBy("gram", "region").agg(every("earlier"), every("later"))
 
     whole = F.array(F.struct(F.lit(0).alias("from"), (F.col("size") - LENGTH + 1).cast("int").alias("to")))
     first = F.struct("doc_id", "begin") == F.col("place")

@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
+_KEPT_POWERS = 1 << 20
 BATCH_ROWS = 1000
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -75,6 +76,38 @@ def blocks(column: pa.Array, lower: bool = True, size: int = BLOCK_BYTES) -> Ite
         first = last
 
 
+class Parts(NamedTuple):
+    """Texts or parts of texts of a batch: bytes, offsets, and for each part its text and where it begins there."""
+
+    data: np.ndarray
+    offsets: np.ndarray
+    row: np.ndarray
+    begin: np.ndarray
+
+
+def overlapping_parts(column: pa.Array, overlap: int, size: int = BLOCK_BYTES) -> Iterator[Parts]:
+    """The texts of a column in groups of about `size` bytes; longer ones in parts that share `overlap` bytes.
+
+    Every range of up to `overlap` + 1 bytes of a text is whole in exactly one part, if it is taken where it begins at
+    least `overlap` bytes before the part's end or the part is the text's last one.
+    """
+    data, offsets = text_bytes(column)
+    step = size - overlap
+    count = np.maximum(1, -(-(np.diff(offsets) - overlap) // step))
+    row = np.repeat(np.arange(len(count)), count)
+    begin = (np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)) * step
+    start = offsets[row] + begin
+    end = np.minimum(start + size, offsets[row + 1])
+    upto = np.r_[0, np.cumsum(end - start)]
+    first = 0
+    while first < len(row):
+        last = max(first + 1, int(np.searchsorted(upto, upto[first] + size, "right")) - 1)
+        whole = upto[last] - upto[first] == end[last - 1] - start[first]
+        part = data[start[first] : end[last - 1]] if whole else np.concatenate([data[a:b] for a, b in zip(start[first:last], end[first:last])])
+        yield Parts(part, upto[first : last + 1] - upto[first], row[first:last], begin[first:last])
+        first = last
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spreads every input bit over all 64 bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -87,10 +120,13 @@ _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 def _powers(n: int) -> list[np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64, for at least n places."""
-    if not _POWERS or len(_POWERS[0]) < n:
-        n = max(n, BLOCK_BYTES + 1)
-        _POWERS[:] = [np.cumprod(np.r_[np.uint64(1), np.full(n - 1, b, np.uint64)]) for b in (_BASE, _INVERSE)]
-    return _POWERS
+    if _POWERS and len(_POWERS[0]) >= n:
+        return _POWERS
+    n = max(n, BLOCK_BYTES + 1)
+    made = [np.cumprod(np.r_[np.uint64(1), np.full(n - 1, b, np.uint64)]) for b in (_BASE, _INVERSE)]
+    if n <= _KEPT_POWERS:  # those of a single long text are not kept
+        _POWERS[:] = made
+    return made
 
 
 def prefix_hashes(data: np.ndarray) -> np.ndarray:

@@ -57,9 +57,10 @@ def test_near_duplicate_classes_equal_all_pairs(documents, texts):
 
 
 @pytest.mark.parametrize("keep_first", [True, False])
-@pytest.mark.parametrize("sorted_regions", [0, 2000])
-def test_repeated_passages_equal_all_windows(documents, texts, keep_first, sorted_regions, monkeypatch):
-    monkeypatch.setattr(repeated_passages, "SORTED_REGIONS", sorted_regions)
+@pytest.mark.parametrize("regions", [2, 2000])
+def test_repeated_passages_equal_all_windows(documents, texts, keep_first, regions, monkeypatch):
+    """Also where the regions of a gram are dealt over several pieces."""
+    monkeypatch.setattr(repeated_passages, "PIECE_REGIONS", regions)
     data = [(text or "").encode() for text in texts]
     count = Counter(x[i : i + 200] for x in data for i in range(len(x) - 199))
     seen, expected = set(), []
@@ -73,6 +74,28 @@ def test_repeated_passages_equal_all_windows(documents, texts, keep_first, sorte
         expected.append(bytes(np.frombuffer(x, np.uint8)[~cut]))
     found = rows(repeated_passages.remove_repeats(documents, keep_first))
     assert [bytes(found[i].kept_bytes) for i in range(len(texts))] == expected
+    assert [(found[i].n_bytes, found[i].n_removed) for i in range(len(texts))] == [(len(x), len(x) - len(y)) for x, y in zip(data, expected, strict=True)]
+
+
+@pytest.mark.parametrize("size", [450, 1 << 19])
+def test_regions_hold_every_window_once(texts, size):
+    """Also where long texts are read in parts."""
+    found = Counter()
+    for data, row, begin, gram, _, (start, end) in repeated_passages._regions(pa.array(texts), size):
+        for i, at, least, a, b in zip(row.tolist(), begin.tolist(), gram.tolist(), start.tolist(), end.tolist(), strict=True):
+            assert texts[i].encode()[at : at + b - a] == data[a:b].tobytes()
+            found.update((i, at + k, data[a + k : a + k + 200].tobytes(), least) for k in range(b - a - 199))
+    assert sorted(x[:2] for x in found.elements()) == [(i, k) for i, text in enumerate(texts) for k in range(len((text or "").encode()) - 199)]
+    assert len({x[2:] for x in found}) == len({x[2] for x in found})  # equal windows have equal grams
+
+
+def test_longest_previous_factors_equal_all_pairs():
+    data = bytes(random.Random(5).choices(b"ab", k=300)) * 2
+    order = sorted(range(len(data)), key=lambda i: data[i:])
+    common = lambda a, b: len(os.path.commonprefix([data[a:], data[b:]]))
+    shared = np.array([0, *(common(a, b) for a, b in zip(order, order[1:], strict=False))])
+    found = repeated_passages.longest_previous_factors(np.array(order), shared)
+    assert found.tolist() == [max((common(i, j) for j in range(i)), default=0) for i in order]
 
 
 def test_benchmark_leaks_equal_all_windows(spark, documents, texts):
@@ -156,7 +179,7 @@ def test_token_files_round_trip(spark, documents, texts, tmp_path):
 def test_added_tokens_are_one_id():
     encoder = token_files.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     texts = ["one text<|endoftext|>and the next", "<|startoftext|> a b", "<|endoftext|>", "<|EndOfText|> endoftext"]
-    ids = encoder.encode(texts)
+    ids = [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)]
     assert ids == [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert 49407 in ids[0] and ids[1][0] == 49406 and ids[2] == [49407] and 49407 not in ids[3]
 
@@ -212,6 +235,21 @@ def test_containers_of_a_page_are_no_furniture(page):
     assert [x.text for x in page_text.read_slots(page) if not x.name.startswith("!")] == ["A", "one"]
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ('<article><h1><a href="/a">The headline {0}</a></h1><p>one {0}</p></article>', "The headline {0}\none {0}"),
+    ('<body><a name="top"><div><h1>Title {0}</h1><p>one</p><p>two {0}</p></div>', "Title {0}\none\ntwo {0}"),
+    ('<article><h1>T {0}</h1><p>A text with two sources, number {0}.</p><ul><li><a href="/x">Source {0}</a><li><a href="/y">Other</a></ul></article>', "T {0}\nA text with two sources, number {0}.\nSource {0}\nOther"),
+    ("<article><h1>T {0}</h1><p>a {0}</p><h2>Method</h2><p>b {0}</p></article>", "T {0}\na {0}\nMethod\nb {0}"),
+    ("<article><p title=it's>one {0}</p><p>two don't</p><p>{0}</p></article>", "one {0}\ntwo don't\n{0}"),
+    ('<article><p>see <a href="/x">here {0}</p><p>and then a plain paragraph {0}</p></article>', "see here {0}\nand then a plain paragraph {0}"),
+])
+@pytest.mark.parametrize("count", [1, 4])
+def test_articles_keep_their_links_and_headings(spark, page, text, count):
+    data = [(i, "http://a.example/", page.format(i)) for i in range(count)]
+    found = rows(page_text.extract_text(spark.createDataFrame(data, "page_id long, url string, html string")), "page_id")
+    assert [found[i].text for i in range(count)] == [text.format(i) for i in range(count)]
+
+
 def test_preferences(spark):
     """The conversations are made up for the test."""
     shared = [(0, "user", "Hi"), (1, "assistant", "Hello"), (2, "user", "Why?")]
