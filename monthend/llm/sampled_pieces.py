@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from monthend.llm.words import Block, blocks, mix, prefix_hashes, range_hashes, with_columns
 
 SAMPLES = 2
-LATTICE_BYTES = 3 << 18
+LATTICE_BYTES = 3 << 17
 SPACE = "▁"
 #: Log-weight of each byte of a character that the vocabulary lacks.
 BYTE_WEIGHT = -12.0
@@ -53,14 +53,26 @@ class Pieces:
                 texts.append(i)
         self.texts = dict(enumerate(self.bytes))
         whole, parts = self._hashes([self.bytes[i] for i in texts])
-        order = np.argsort(whole)
+        # By place in the table, so that the few hashes of one place stand next to each other.
+        order = np.lexsort((whole, whole & _MASK))
         self.hashes, self.ids = whole[order], np.array(texts)[order]
-        ranks = np.argsort(np.argsort([-model.get_score(int(i)) for i in self.ids], kind="stable"))
+        place, first, count = np.unique(self.hashes & _MASK, return_index=True, return_counts=True)
+        self.table, self.most = np.full(int(_MASK) + 1, -1, np.int32), int(count.max())
+        self.table[place] = first
+        ranks = np.argsort(np.lexsort((self.hashes, [-model.get_score(int(i)) for i in self.ids])))
         self.weights = -np.log1p(ranks)
         self.begins = np.zeros(int(_MASK) + 1, bool)  # whether a hash may be that of a piece's beginning
         self.begins[parts & _MASK] = True
-        self.wholes = np.zeros(int(_MASK) + 1, bool)
-        self.wholes[whole & _MASK] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are those of pieces, and the number of each one's piece."""
+        at = self.table[hashes & _MASK]
+        may = np.flatnonzero(at >= 0)
+        at, wanted = at[may], hashes[may]
+        for _ in range(self.most - 1):
+            at += (self.hashes[at] != wanted) & (at + 1 < len(self.hashes))
+        same = self.hashes[at] == wanted
+        return may[same], at[same]
 
     @staticmethod
     def _hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -120,10 +132,8 @@ def build_lattice(block: Block, pieces: Pieces) -> Lattice:
         hashes = range_hashes(sums, place[alive], place[alive] + length)
         may = pieces.begins[hashes & _MASK]
         alive, hashes = alive[may], hashes[may]
-        hit = np.flatnonzero(pieces.wholes[hashes & _MASK])
-        at = np.minimum(np.searchsorted(pieces.hashes, hashes[hit]), len(pieces.hashes) - 1)
-        same = pieces.hashes[at] == hashes[hit]
-        hit, at = alive[hit[same]], at[same]
+        hit, at = pieces.find(hashes)
+        hit = alive[hit]
         found.append((hit, np.full(len(hit), length), pieces.ids[at], pieces.weights[at]))
         single[hit[width[hit] == length]] = True
     # Characters without a piece: one edge for each byte.
@@ -148,7 +158,7 @@ def build_lattice(block: Block, pieces: Pieces) -> Lattice:
     source = begins
     log_share = np.minimum(weight + total[source + length] - total[source], 0.0)
     share = np.exp(log_share)
-    first = np.searchsorted(source, np.arange(len(total) + 1))
+    first = np.r_[0, np.cumsum(np.bincount(source, minlength=len(total)))]
     running = np.r_[0.0, np.cumsum(share)]
     key = source + np.minimum(running[1:] - running[first[source]], 1.0)
     last = first[1:][first[1:] > first[:-1]] - 1
