@@ -4,25 +4,33 @@ from __future__ import annotations
 
 from conftest import sf_dir
 from monthend import jobs
+from monthend.plans import reports
+from monthend.sources.tables import Tables
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _reports(spark, path):
+    """The three reports before they are written."""
+    t, period = Tables(spark, path), jobs.run_period(spark)
+    return (reports.collections_report(t.partner_order_payments, t.partner_order_report, t.locations, period),
+            reports.served_finance_report(t.partner_order_report, t.partner_order_payments, period),
+            reports.credit_disbursement_report(t.bonus_logs, t.customers, t.profiles, period))
+
+
 def test_month_bounds_are_pushed_to_the_scan(spark):
-    path = sf_dir("sf0.01")
-    for job, column in ((jobs.collections_report, "created_at"), (jobs.served_finance_report, "closed_date"),
-                        (jobs.credit_disbursement_report, "created_at")):
-        plan = _plan(job(spark, path))
+    for report, column in zip(_reports(spark, sf_dir("sf0.01")), ("created_at", "closed_date", "created_at")):
+        plan = _plan(report)
         assert f"GreaterThanOrEqual({column}," in plan and f"LessThan({column}," in plan
 
 
 def test_no_python_udf_or_cartesian_product(spark):
     path = sf_dir("sf0.001")
-    for name in ("collections_report", "served_finance_report", "credit_disbursement_report",
-                 "division_monthly_collections", "payment_amount_outliers", "top_credit_recipients",
-                 "sbu_monthly_finance", "order_collection_reconciliation"):
-        plan = _plan(getattr(jobs, name)(spark, path))
+    names = ("division_monthly_collections", "payment_amount_outliers", "top_credit_recipients", "sbu_monthly_finance",
+             "order_collection_reconciliation", "credit_spend_reconciliation", "receivables_aging", "partner_settlement_statement")
+    for df in (*_reports(spark, path), *(getattr(jobs, name)(spark, path) for name in names)):
+        plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan

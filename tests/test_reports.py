@@ -7,7 +7,8 @@ import pytest
 from conftest import DATA_ROOT, assert_same_rows, duck_for, sf_dir
 from monthend import jobs
 from monthend.plans import reference_sql
-from monthend.plans.reports import COLLECTIONS_COLUMNS, SERVED_FINANCE_COLUMNS
+from monthend.plans.reports import COLLECTIONS_COLUMNS, SERVED_FINANCE_COLUMNS, served_finance_report
+from monthend.sources.tables import Tables
 
 FOLDERS = [f for f in ("sf0.001", "sf0.01", "odd") if (DATA_ROOT / f).exists()]
 REPORTS = ("collections_report", "served_finance_report", "credit_disbursement_report")
@@ -32,7 +33,8 @@ def test_report_columns(spark):
 
 def test_sql_statement_equals_dataframe_plan(spark):
     path = sf_dir("sf0.01")
-    a = jobs.served_finance_report(spark, path)
+    t = Tables(spark, path)
+    a = served_finance_report(t.partner_order_report, t.partner_order_payments, jobs.run_period(spark))
     b = jobs.report_sql_parameterized(spark, path)
     assert a.schema == b.schema
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
