@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 from monthend.llm.words import Block, blocks, mix, prefix_hashes, range_hashes, with_columns
 
 SAMPLES = 2
-LATTICE_BYTES = 3 << 17
+LATTICE_BYTES = 1 << 18
 SPACE = "▁"
 #: Log-weight of each byte of a character that the vocabulary lacks.
 BYTE_WEIGHT = -12.0
 _MASK = np.uint64((1 << 22) - 1)
+_TABLE_MASK = np.uint64((1 << 20) - 1)
 _PIECES: dict[str, Pieces] = {}
 
 
@@ -54,10 +55,10 @@ class Pieces:
         self.texts = dict(enumerate(self.bytes))
         whole, parts = self._hashes([self.bytes[i] for i in texts])
         # By place in the table, so that the few hashes of one place stand next to each other.
-        order = np.lexsort((whole, whole & _MASK))
+        order = np.lexsort((whole, whole & _TABLE_MASK))
         self.hashes, self.ids = whole[order], np.array(texts)[order]
-        place, first, count = np.unique(self.hashes & _MASK, return_index=True, return_counts=True)
-        self.table, self.most = np.full(int(_MASK) + 1, -1, np.int32), int(count.max())
+        place, first, count = np.unique(self.hashes & _TABLE_MASK, return_index=True, return_counts=True)
+        self.table, self.most = np.full(int(_TABLE_MASK) + 1, -1, np.int32), int(count.max())
         self.table[place] = first
         ranks = np.argsort(np.lexsort((self.hashes, [-model.get_score(int(i)) for i in self.ids])))
         self.weights = -np.log1p(ranks)
@@ -66,7 +67,7 @@ class Pieces:
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the hashes are those of pieces, and the number of each one's piece."""
-        at = self.table[hashes & _MASK]
+        at = self.table[hashes & _TABLE_MASK]
         may = np.flatnonzero(at >= 0)
         at, wanted = at[may], hashes[may]
         for _ in range(self.most - 1):
