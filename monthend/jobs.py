@@ -530,6 +530,35 @@ def partner_settlement_statement(spark: SparkSession, tables_dir: str) -> DataFr
     return settlement.partner_settlement_statement(_tables(spark, tables_dir).partner_order_report)
 
 
+def month_end_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Debits and credits per month and account; every single posting goes to an output of its own."""
+    from monthend.plans import journal
+    from monthend.session import output_dir
+    from monthend.sources.storage import read_committed, write_committed
+
+    t = _tables(spark, tables_dir)
+    root = output_dir(spark, "journal_postings", tables_dir)
+    write_committed(journal.journal_postings(t.partner_order_report, t.partner_order_payments, t.bonus_logs), root)
+    totals = journal.journal_totals(read_committed(spark, root))
+    journal.check_balance(totals)
+    return totals
+
+
+def unmapped_rule_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories and payment methods that the rule tables don't know, and the money behind them."""
+    from monthend.plans import audits
+
+    t = _tables(spark, tables_dir)
+    return audits.unmapped_rule_values(t.partner_order_report, t.partner_order_payments, t.locations)
+
+
+def double_booked_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments that were probably booked more than once on the same order."""
+    from monthend.plans import audits
+
+    return audits.double_booked_payments(_tables(spark, tables_dir).partner_order_payments)
+
+
 # --------------------------------------------------------------------------- all months at once
 
 
