@@ -95,7 +95,8 @@ class Lattice(NamedTuple):
     """The pieces at every byte of a block's distinct words, as edges in order of their begin.
 
     `begin` and `end` are the nodes of each word in the texts, `words` each text's first word. `key` is an edge's node
-    plus the share of paths through the node that take it or an edge before it.
+    plus the share of paths through the node that take it or an edge before it, `log_rest` the log of the share that take
+    another edge.
     """
 
     words: np.ndarray
@@ -105,6 +106,7 @@ class Lattice(NamedTuple):
     target: np.ndarray
     piece: np.ndarray
     log_share: np.ndarray
+    log_rest: np.ndarray
     key: np.ndarray
     first: np.ndarray
 
@@ -159,12 +161,16 @@ def build_lattice(block: Block, pieces: Pieces) -> Lattice:
     source = begins
     log_share = np.minimum(weight + total[source + length] - total[source], 0.0)
     share = np.exp(log_share)
+    # Beside an edge with more than half, the others are summed: 1 - share would lose very small ones.
+    small = np.bincount(source, np.where(share > 0.5, 0.0, share), len(total))
+    with np.errstate(divide="ignore"):
+        log_rest = np.log(np.where(share > 0.5, small[source], 1.0 - share))
     first = np.r_[0, np.cumsum(np.bincount(source, minlength=len(total)))]
     running = np.r_[0.0, np.cumsum(share)]
     key = source + np.minimum(running[1:] - running[first[source]], 1.0)
     last = first[1:][first[1:] > first[:-1]] - 1
     key[last] = source[last] + 1.0
-    return Lattice(np.searchsorted(start, block.offsets), base[word], (base + size)[word], source, source + length, piece, log_share, key, first)
+    return Lattice(np.searchsorted(start, block.offsets), base[word], (base + size)[word], source, source + length, piece, log_share, log_rest, key, first)
 
 
 def _uniform(seed: np.ndarray, number: np.ndarray | int) -> np.ndarray:
@@ -174,21 +180,24 @@ def _uniform(seed: np.ndarray, number: np.ndarray | int) -> np.ndarray:
 
 def _walk(lattice: Lattice, node: np.ndarray, end: np.ndarray, seed: np.ndarray) -> np.ndarray:
     """A random path from each given node to its word's end: rows of (edge, number of the word), in order."""
-    active, taken, step = np.flatnonzero(node < end), [np.zeros((2, 0), np.int64)], 0
-    at = node[active]
+    active, taken = np.flatnonzero(node < end), []
+    at, steps = node[active], np.zeros(len(node), np.int64)
     while len(active):
-        aim = at + _uniform(seed[active], step)
+        aim = at + _uniform(seed[active], len(taken))
         edge = lattice.first[at]
         behind = np.flatnonzero(lattice.key[edge] <= aim)
         while len(behind):
             edge[behind] += 1
             behind = behind[lattice.key[edge[behind]] <= aim[behind]]
-        taken.append(np.stack([edge, active]))
+        taken.append((edge, active))
+        steps[active] += 1
         at = lattice.target[edge]
         more = at < end[active]
-        active, at, step = active[more], at[more], step + 1
-    path = np.concatenate(taken, 1)
-    return path[:, np.argsort(path[1], kind="stable")]
+        active, at = active[more], at[more]
+    path, begin = np.empty((2, int(steps.sum())), np.int64), np.cumsum(steps) - steps
+    for step, (edge, word) in enumerate(taken):
+        path[:, begin[word] + step] = edge, word
+    return path
 
 
 class _Search:
@@ -208,26 +217,30 @@ class _Search:
         path = np.concatenate([head, tail], 1)
         shares = self.lattice.log_share[path[0]]
         before = np.cumsum(shares) - shares
-        rest = -np.expm1(shares[since:])
+        rest = self.lattice.log_rest[path[0, since:]]
         if taken:
-            rest[0] -= np.exp(self.lattice.log_share[list(taken)]).sum()
-        open_ = np.flatnonzero(rest > 1e-12)
-        others = before[since:][open_] + np.log(rest[open_])
-        values = -np.logaddexp(-value, np.log(-np.log(_uniform(self.seeds[3 * len(self.paths)], open_))) - others)
-        for i in np.argsort(-values, kind="stable")[: self.k + 1].tolist():
-            at = int(open_[i])
-            heapq.heappush(self.waiting, (-values[i], len(self.paths), since + at, (*(taken if at == 0 else ()), int(path[0, since + at]))))
+            others = self._others(path[0, since], (*taken, path[0, since]))
+            rest[0] = np.log(np.exp(self.lattice.log_share[others]).sum()) if len(others) else -np.inf
+        open_ = np.flatnonzero(rest > -np.inf)
+        waits = np.log(-np.log(_uniform(self.seeds[3 * len(self.paths)], open_))) - before[since:][open_] - rest[open_]
+        best = np.argpartition(waits, self.k)[: self.k + 1] if len(waits) > self.k + 1 else np.arange(len(waits))
+        for i, wait in zip(open_[best].tolist(), np.logaddexp(-value, waits[best]).tolist(), strict=True):
+            heapq.heappush(self.waiting, (wait, len(self.paths), since + i, (*(taken if i == 0 else ()), int(path[0, since + i]))))
         self.paths.append(path)
         self.likelihoods.append(float(shares.sum()))
 
+    def _others(self, edge: int, taken: tuple[int, ...]) -> np.ndarray:
+        """The edges that leave the same node as `edge` and are not taken."""
+        node = self.lattice.source[edge]
+        return np.array([i for i in range(*self.lattice.first[node : node + 2].tolist()) if i not in taken], np.int64)
+
     def leave(self) -> tuple[int, int] | None:
         """Begins the next best path: the word in which it leaves an earlier one, and the node it goes on from."""
         if not self.waiting:
             return None
         value, parent, at, taken = heapq.heappop(self.waiting)
-        path, first = self.paths[parent], self.lattice.first
-        node, word = self.lattice.source[path[0, at]], int(path[1, at])
-        choices = np.setdiff1d(np.arange(first[node], first[node + 1]), taken)
+        path = self.paths[parent]
+        word, choices = int(path[1, at]), self._others(path[0, at], taken)
         shares = np.cumsum(np.exp(self.lattice.log_share[choices]))
         draw = _uniform(self.seeds[3 * len(self.paths) + 1], 0)[0] * shares[-1]
         edge = choices[min(int(np.searchsorted(shares, draw)), len(choices) - 1)]
