@@ -259,6 +259,20 @@ def test_preferences(spark):
     assert sorted((x.part, x.content[x.train_from : x.train_to]) for x in found if x.train_to) == [("chosen", "Because\n"), ("rejected", "No\n")]
 
 
+def test_training_pairs(spark):
+    """The conversations are made up for the test. An answer without a turn number comes last."""
+    schema = "pair_id long, preferred boolean, turn long, role string, text string"
+    turns = [(1, side, *x) for side in (True, False) for x in [(-1, "system", "Be kind"), (0, "user", "Why?"), (None, "assistant", "Because" if side else "No")]]
+    turns += [(1, True, 5, "assistant", "Well"), (2, True, 0, "user", "Alone"), (3, True, 0, "user", "Same"), (3, False, 0, "user", "Same")]
+    found = rows(preferences.training_pairs(preferences.format_preferences(spark.createDataFrame(turns, schema))), "pair_id")
+    assert found[1].prompt == "<|system|>\nBe kind\n<|user|>\nWhy?\n"
+    assert found[1].chosen == "<|assistant|>\nWell\n<|assistant|>\nBecause\n" and found[1].rejected == "<|assistant|>\nNo\n"
+    assert [found[1].chosen[x.begin : x.end] for x in found[1].chosen_mask] == ["Well\n", "Because\n"]
+    assert [found[1].rejected[x.begin : x.end] for x in found[1].rejected_mask] == ["No\n"]
+    assert tuple(found[2])[1:] == ("", "<|user|>\nAlone\n", [], "", []) and tuple(found[3])[1:] == ("<|user|>\nSame\n", "", [], "", [])
+    assert preferences.training_pairs(preferences.format_preferences(spark.createDataFrame([], schema))).count() == 0
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(1, 30)] + [(50, 40), (40, 45), (7, 7)]
     assert {(x.id, x.label) for x in components(spark.createDataFrame(links, "a long, b long")).collect()} == {(i, 1) for i in range(1, 31)} | {(i, 40) for i in (40, 45, 50)}
