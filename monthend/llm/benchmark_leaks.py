@@ -11,8 +11,6 @@ all tasks, and reads all documents; documents are never shuffled.
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +20,8 @@ from monthend.llm.words import PUNCTUATION, blocks, find_words, with_columns
 
 GROUP_CHARS = 1_000_000
 WINDOW = 13
+#: Words of a benchmark passage that may stay in a document that is otherwise clean.
+LONGEST_LEAK = 30
 
 
 class SuffixAutomaton:
@@ -107,7 +107,7 @@ def _item_groups(benchmark: DataFrame, id_col: str, text_col: str):
     """The items' words by item id, in groups of bounded size."""
     group, size = {}, 0
     for item, text in benchmark.select(F.col(id_col).cast("string"), text_col).toLocalIterator():
-        if item is None or not text:
+        if not text:
             continue
         block = next(blocks(pa.array([text])))
         group.setdefault(item, []).append(find_words(block, PUNCTUATION).hash.tolist())
@@ -122,7 +122,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     """`documents` with n_words, leak_spans (word ranges [from, to), merged, in order) and leak_items (item ids, sorted).
 
     Words are runs of letters, digits and characters beyond ASCII, with A-Z in lower case. A null text has no words;
-    an item without words or id leaks nothing; items that share an id count as one item with several texts. Repeated
+    an item without words leaks nothing, one without an id is in leak_spans only; items that share an id count as one item
+    with several texts. Repeated
     documents are each judged alone. Columns that already have one of the three names are replaced.
     """
     found = documents.withColumns({"leak_spans": F.array().cast("array<struct<from:int,to:int>>"), "leak_items": F.array().cast("array<string>"), "n_words": F.lit(0).cast("long")})
@@ -150,7 +151,7 @@ def _add_leaks(documents: DataFrame, group: dict[str, list[list[int]]], window:
                 if ranges:
                     shift, k = start - words.first[row], block.first + row
                     spans[k] = _merge([(x["from"], x["to"]) for x in spans[k]] + [(a + shift, b + shift) for a, b in ranges])
-                    items[k] = sorted({*items[k], *(item for item, _ in which)})
+                    items[k] = sorted({*items[k], *(item for item, _ in which if item is not None)})
         return {
             "leak_spans": pa.array(spans, batch.column("leak_spans").type),
             "leak_items": pa.array(items, batch.column("leak_items").type),
@@ -192,6 +193,27 @@ def judged(leaks: DataFrame, coverage_percent: int = 5) -> DataFrame:
     return leaks.withColumn("n_hit", n_hit).withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * 100 >= F.col("n_words") * coverage_percent))
 
 
+def remove_leaks(leaks: DataFrame, longest: int = LONGEST_LEAK, coverage_percent: int = 5, text_col: str = "text") -> DataFrame:
+    """The documents of `find_leaks` with clean_text, from which the leaks beyond a limit are cut.
+
+    These are the leaks of more than `longest` words, and all leaks of a contaminated document. A cut takes a leak's words
+    and what stands between them; the separators around it stay. Other texts, null ones too, are as they were.
+    """
+    beyond = F.when(F.col("contaminated"), F.col("leak_spans")).otherwise(F.filter("leak_spans", lambda x: x["to"] - x["from"] > longest))
+
+    def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        texts, cuts = batch.column(text_col).to_pylist(), batch.column("_cuts").to_pylist()
+        for row in (i for i, spans in enumerate(cuts) if spans):
+            words, data, kept, at = find_words(next(blocks(pa.array([texts[row]]))), PUNCTUATION), texts[row].encode(), [], 0
+            for span in cuts[row]:
+                kept.append(data[at : words.start[span["from"]]])
+                at = words.end[span["to"] - 1]
+            texts[row] = b"".join([*kept, data[at:]]).decode()
+        return {"clean_text": pa.array(texts, pa.string())}
+
+    return with_columns(judged(leaks, coverage_percent).withColumn("_cuts", beyond), {"clean_text": "string"}, compute).drop("_cuts")
+
+
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: how many of its words repeat benchmark passages, from how many items, and whether it is contaminated."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")

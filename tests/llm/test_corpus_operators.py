@@ -114,6 +114,19 @@ def test_benchmark_leaks_equal_all_windows(spark, documents, texts):
         assert (found[i].n_words, sum(x.to - x["from"] for x in found[i].leak_spans), found[i].leak_items) == (len(words), len(hit), sorted(items))
 
 
+def test_long_and_dense_leaks_are_cut(spark):
+    """A leak without an item id counts too; short leaks stay in a text that they hardly cover."""
+    item, other = (" ".join(f"{name}{i}" for i in range(40)) for name in ("é", "other"))
+    own = " ".join(f"own{i}" for i in range(1000))
+    short = " ".join(item.split()[:20])
+    texts = [f"Start, {item.upper().replace('É', 'é')}! {own} {short}.", f"{short} end", own, None, ""]
+    found = benchmark_leaks.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame([(None, item), (2, other)], "item_id long, text string"))
+    clean = rows(benchmark_leaks.remove_leaks(found))
+    assert [clean[i].clean_text for i in range(5)] == [f"Start, ! {own} .", " end", own, None, ""]
+    assert [clean[i].contaminated for i in range(5)] == [True, True, False, False, False] and clean[0].leak_items == []
+    assert rows(benchmark_leaks.remove_leaks(found, coverage_percent=50))[0].clean_text == f"Start, ! {own} {short}."
+
+
 def test_pipeline_keeps_one_row_of_each_class(spark, texts, tmp_path):
     """Rows without an id, rows that repeat whole, and different texts under one id."""
     one, two, three, four = sorted(set(filter(None, texts[5:45])), key=len)[-4:]
