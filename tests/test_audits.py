@@ -58,3 +58,31 @@ def test_an_unbalanced_journal_fails(spark):
     journal.check_balance(totals.where("period = '2024-05'"))
     with pytest.raises(journal.UnbalancedJournal, match="^2024-06: debits 1.00, credits 2.00$"):
         journal.check_balance(totals)
+
+
+def test_unknown_categories_and_methods(spark):
+    day = _at("2024-05-31 12:00")
+    orders = spark.createDataFrame([
+        (9999, None, "web", None, day, Decimal(5)), (9999, None, "web", "x", None, None), (9999, None, "B2B", None, day, Decimal(1)),
+        (940, None, None, None, None, None), (1, None, None, None, day, Decimal(7)), (None, None, None, None, day, Decimal(2)),
+    ], "master_category_id bigint, service_category_id bigint, order_media string, location string, created_date timestamp_ntz, gmv decimal(18,2)")
+    payments = spark.createDataFrame([(1, 1, day, Decimal(3), "Ssl ", None), (1, 1, day, Decimal(3), "Ssl ", None), (2, 1, None, None, "SSL ", None), (3, 1, day, Decimal(9), "SSL", None)], PAYMENT)
+    locations = spark.createDataFrame([(120, "Port")], "id bigint, name string")
+    assert _rows(audits.unmapped_rule_values(orders, payments, locations)) == sorted([
+        ("Divisions", "9999", 2, Decimal(5), "2024-05", "2024-05"), ("Divisions", "940", 1, Decimal(0), None, None), ("Divisions", None, 1, Decimal(2), "2024-05", "2024-05"),
+        ("SBU", "9999", 3, Decimal(6), "2024-05", "2024-05"), ("SBU", None, 1, Decimal(2), "2024-05", "2024-05"), ("method", "ssl ", 2, Decimal(3), "2024-05", "2024-05"),
+    ], key=str)
+
+
+def test_every_document_is_posted_in_balance(spark):
+    order = "id bigint, service_id string, sp_cost decimal(18,2), service_category_id bigint, order_code string, closed_date timestamp_ntz, gmv decimal(18,2), billed_amount decimal(18,2)"
+    costs = ", ".join(f"{c} decimal(18,2)" for c in ("sp_cost_service", "sp_cost_additional", "sp_cost_delivery", "discount_partner"))
+    orders = spark.createDataFrame([(1, "7", Decimal(1), 1, "D", _at("2024-06-30 23:00"), Decimal(9), Decimal(10), Decimal(6), Decimal(1), Decimal(0), Decimal(0)),
+                                    (2, "7", Decimal(1), 1, "D", None, Decimal(9), Decimal(10), Decimal(6), Decimal(1), Decimal(0), Decimal(0))], f"{order}, {costs}")
+    payments = spark.createDataFrame([(5, 1, _at("2024-07-01 01:00"), Decimal(4), "wallet", None)] * 2, PAYMENT)
+    ledger = spark.createDataFrame([(8, "credit", _at("2024-07-01 05:59"), Decimal(3)), (9, "Debit", _at("2024-07-01 07:00"), Decimal(3))], "id bigint, type string, created_at timestamp_ntz, amount decimal(18,2)")
+    assert _rows(journal.journal_totals(journal.journal_postings(orders, payments, ledger))) == sorted([
+        ("2024-06", "Receivables", Decimal(10), Decimal(0)), ("2024-06", "Partner_Payable", Decimal(0), Decimal(7)), ("2024-06", "Income", Decimal(0), Decimal(3)),
+        ("2024-06", "Promotion", Decimal(3), Decimal(0)), ("2024-06", "Platform_Credit", Decimal(0), Decimal(3)),
+        ("2024-07", "Platform_Credit", Decimal(4), Decimal(0)), ("2024-07", "Receivables", Decimal(0), Decimal(4)),
+    ], key=str)
