@@ -142,9 +142,19 @@ def cancellation_rate_monthly(orders: DataFrame) -> DataFrame:
     )
 
 
+def without_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """The rows of ``orders`` whose ``id`` no payment row references.
+
+    Ids are small once compressed, so partitions merged by their size would put millions of them into one task.  A
+    given number of partitions is never merged, unless it is the session's own number, which any join would use.
+    """
+    # Distinct referenced ids: the map-side combine collapses an order holding many payments.
+    referenced = payments.select(F.col("partner_order_id").alias("_pid")).where(F.col("_pid").isNotNull()).distinct()
+    partitions = 2 * int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return orders.repartition(partitions, "id").join(referenced, orders["id"] == referenced["_pid"], "left_anti")
+
+
 def unpaid_closed_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Closed orders that no payment row references, whatever its date or amount."""
     closed = orders.where(F.col("closed_date").isNotNull()).select("id", "order_code", "closed_date", "billed_amount")
-    # Distinct referenced ids: the map-side combine collapses an order holding many payments.
-    referenced = payments.select(F.col("partner_order_id").alias("_pid")).where(F.col("_pid").isNotNull()).distinct()
-    return closed.join(referenced, closed["id"] == referenced["_pid"], "left_anti")
+    return without_payments(closed, payments)

@@ -18,6 +18,7 @@ from monthend.operators.classify import division, with_port_city
 from monthend.operators.finance import payment_bucket, pivot_payments
 from monthend.operators.ranking import value_at_rank
 from monthend.operators.rows import distinct_by_key
+from monthend.plans.orders import without_payments
 
 
 def distinct_payments(payments: DataFrame, *columns: str) -> DataFrame:
@@ -59,17 +60,15 @@ def orders_with_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Every order with each of its distinct payments, or one NULL payment row when it has none.
 
     Planned as an inner join (payments on the splittable side, so an order
-    holding many payments is spread over tasks) plus the unpaid orders from an
-    anti-join against the distinct paid order ids.
+    holding many payments is spread over tasks) plus the orders without payments.
     """
     pays = distinct_payments(payments, "partner_order_id", "amount", "method").where(
         F.col("partner_order_id").isNotNull())
     o = orders.select(F.col("id").alias("order_id"))
     paid = pays.join(o, pays["partner_order_id"] == o["order_id"], "inner").select(
         "order_id", F.col("id").alias("payment_id"), "amount", "method")
-    paid_ids = pays.select(F.col("partner_order_id").alias("_pid")).distinct()
-    unpaid = o.join(paid_ids, o["order_id"] == paid_ids["_pid"], "left_anti").select(
-        "order_id",
+    unpaid = without_payments(orders.select("id"), payments).select(
+        F.col("id").alias("order_id"),
         F.lit(None).cast("bigint").alias("payment_id"),
         F.lit(None).cast(pays.schema["amount"].dataType).alias("amount"),
         F.lit(None).cast("string").alias("method"),

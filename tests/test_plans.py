@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from conftest import sf_dir
+from pyspark.sql import functions as F
+
 from monthend import jobs
-from monthend.plans import reports
+from monthend.plans import orders, payments, reports
 from monthend.sources.tables import Tables
 
 
@@ -34,3 +36,16 @@ def test_no_python_udf_or_cartesian_product(spark):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_orders_without_payments_are_spread_over_tasks(spark):
+    all_orders = spark.range(2000).selectExpr("id", "'D-1' AS order_code", "timestamp_ntz'2024-06-03 10:00:00' AS closed_date", "1.00BD AS billed_amount")
+    paid = spark.range(500).selectExpr("id", "id * 2 AS partner_order_id", "5.00BD AS amount", "'cash' AS method")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for found in (orders.unpaid_closed_orders(all_orders, paid), payments.orders_with_payments(all_orders, paid).where("payment_id IS NULL")):
+            sizes = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(sizes) == 1500 and len(sizes) == 16
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
