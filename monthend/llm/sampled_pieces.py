@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from monthend.llm.words import Block, blocks, mix, prefix_hashes, range_hashes, with_columns
 
 SAMPLES = 2
-LATTICE_BYTES = 1 << 18
+#: Bytes of text that share a lattice, which takes several hundred times that in a Python process.
+LATTICE_BYTES = 1 << 17
 SPACE = "▁"
 #: Log-weight of each byte of a character that the vocabulary lacks.
 BYTE_WEIGHT = -12.0
@@ -42,7 +43,7 @@ class Pieces:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         every = range(model.get_piece_size())
         self.bytes = [model.id_to_piece(i).encode() for i in every]
-        self.byte_ids = np.zeros(256, np.int64)
+        self.byte_ids = np.zeros(256, np.int32)
         texts = []
         for i in every:
             if model.is_byte(i):
@@ -56,7 +57,7 @@ class Pieces:
         whole, parts = self._hashes([self.bytes[i] for i in texts])
         # By place in the table, so that the few hashes of one place stand next to each other.
         order = np.lexsort((whole, whole & _TABLE_MASK))
-        self.hashes, self.ids = whole[order], np.array(texts)[order]
+        self.hashes, self.ids = whole[order], np.array(texts, np.int32)[order]
         place, first, count = np.unique(self.hashes & _TABLE_MASK, return_index=True, return_counts=True)
         self.table, self.most = np.full(int(_TABLE_MASK) + 1, -1, np.int32), int(count.max())
         self.table[place] = first
@@ -279,6 +280,14 @@ def sample_paths(lattice: Lattice, seeds: list[int], k: int) -> list[list[tuple[
     ]
 
 
+def sample_texts(texts: list[str], keys: list[int], pieces: Pieces, k: int) -> list[list[tuple[np.ndarray, float, float]]]:
+    """The sample_paths of all texts, whose spaces are U+2581; no lattice is kept while the next one is made."""
+    drawn = []
+    for block in blocks(pa.array(texts, pa.string()), lower=False, size=LATTICE_BYTES):
+        drawn += sample_paths(build_lattice(block, pieces), keys[block.first : block.first + len(block.offsets) - 1], k)
+    return drawn
+
+
 def _log_inclusion(x: float) -> float:
     return x if x < -30 else float(np.log(-np.expm1(-np.exp(min(x, 10.0)))))
 
@@ -297,14 +306,10 @@ def encode(documents: DataFrame, model: str, k: int = SAMPLES, key_col: str = "d
 
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         texts = [SPACE + text.replace(" ", SPACE) if text else "" for text in batch.column(text_col).to_pylist()]
-        keys = batch.column("_key").to_pylist()
-        drawn = []
-        for block in blocks(pa.array(texts, pa.string()), lower=False, size=LATTICE_BYTES):
-            lattice = build_lattice(block, _pieces(model))
-            drawn += sample_paths(lattice, keys[block.first : block.first + len(block.offsets) - 1], k)
+        drawn = sample_texts(texts, batch.column("_key").to_pylist(), _pieces(model), k)
         every = [x for row in drawn for x in row]
         starts = lambda sizes: pa.array(np.cumsum([0, *sizes]), pa.int32())
-        ids = pa.ListArray.from_arrays(starts([len(x[0]) for x in every]), pa.array(np.concatenate([*(x[0] for x in every), []]).astype(np.int32)))
+        ids = pa.ListArray.from_arrays(starts([len(x[0]) for x in every]), pa.array(np.concatenate([np.zeros(0, np.int32), *(x[0] for x in every)])))
         struct = pa.StructArray.from_arrays([ids, *(pa.array([x[i] for x in every], pa.float64()) for i in (1, 2))], ["ids", "log_likelihood", "log_inclusion"])
         restored = [_text(_pieces(model), row[0][0].tolist() if row else []) == (text or "") for row, text in zip(drawn, batch.column(text_col).to_pylist(), strict=True)]
         return {"samples": pa.ListArray.from_arrays(starts(map(len, drawn)), struct), "restored": pa.array(restored, pa.bool_())}

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -295,3 +297,13 @@ def test_empty_tables(spark, documents):
     none = documents.limit(0)
     for result in (near_duplicates.near_duplicate_classes(none), repeated_passages.remove_repeats(none), licences.scan(none), quality.text_statistics(none), sampled_pieces.encode_corpus(none)):
         assert result.count() == 0
+
+
+def test_encoding_needs_little_memory_beside_the_texts():
+    pieces = sampled_pieces.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = ["".join(f"▁{hashlib.md5(b'%d %d' % (i, j)).hexdigest()[:12]}" for j in range(200)) for i in range(200)]  # made-up words
+    tracemalloc.start()
+    drawn = sampled_pieces.sample_texts(texts, list(range(200)), pieces, 2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert all(len(row) == 2 for row in drawn) and peak < 70e6
