@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +26,9 @@ def with_row_ids(docs: DataFrame) -> DataFrame:
     repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
     shared = docs.sparkSession.sparkContext.broadcast(key_filter(repeated, F.xxhash64("doc_id")))
 
-    @F.pandas_udf("boolean")
-    def may_repeat(place: pd.Series) -> pd.Series:
-        return pd.Series(in_filter(shared.value, place.to_numpy()))
+    @F.arrow_udf("boolean")
+    def may_repeat(place: pa.Array) -> pa.Array:
+        return pa.array(in_filter(shared.value, place.to_numpy(zero_copy_only=False)))
 
     own = F.col("doc_id").isNotNull() & (F.col("doc_id") < NEW_IDS) & ~may_repeat(key_place(F.xxhash64("doc_id")))
     return docs.withColumn("row_id", F.when(own, F.col("doc_id")).otherwise(F.monotonically_increasing_id() + NEW_IDS))
@@ -36,9 +36,9 @@ def with_row_ids(docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the toxicity model does not reject, with a row_id for the stages that compare documents."""
-    docs = with_row_ids(docs)
     scored = toxicity.score(docs, toxicity.corpus_model(spark, sf_dir), score_col="toxicity_score")
-    return scored.where(scored.toxicity_score < toxicity.THRESHOLD).select(docs.columns)
+    # Numbered after they are scored, so that Spark does both in one Python process of each task.
+    return with_row_ids(scored).where(F.col("toxicity_score") < toxicity.THRESHOLD).select(*docs.columns, "row_id")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthend.llm.words import PUNCTUATION, blocks, find_words, mix, range_hashes, with_columns
+from monthend.llm.words import PUNCTUATION, blocks, find_words, mix, range_hashes
 
 BUCKETS = 1 << 20
 MAX_TRAINING_ROWS = 12_000
@@ -44,7 +44,7 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 3, alpha: float = 1
     for row, feature in features(texts):
         pairs = np.unique(row * BUCKETS + feature)
         cuts = np.flatnonzero(np.diff(pairs // BUCKETS)) + 1
-        rows += [(int(part[0] // BUCKETS), part % BUCKETS) for part in np.split(pairs, cuts) if len(part)]
+        rows += [(int(part[0] // BUCKETS), (part % BUCKETS).astype(np.int32)) for part in np.split(pairs, cuts) if len(part)]
     z, n = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
     share = np.clip(labels.mean() if len(labels) else 0.5, 1e-3, 1 - 1e-3)
     order = np.random.default_rng(7)
@@ -81,7 +81,9 @@ def fit(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> tuple[np.ndar
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("label", pa.int32())]))
-        places, weights, intercept = train(table["text"].combine_chunks(), table["label"].to_numpy())
+        texts, labels = table["text"].combine_chunks(), table["label"].to_numpy()
+        del table  # else all texts are there twice
+        places, weights, intercept = train(texts, labels)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(places, BUCKETS)), pa.array(np.append(weights, intercept))], names=["place", "weight"])
 
     model = sample.coalesce(1).mapInArrow(run, "place long, weight double").toPandas()
@@ -90,21 +92,25 @@ def fit(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> tuple[np.ndar
 
 
 def score(documents: DataFrame, model: tuple[np.ndarray, np.ndarray, float], text_col: str = "text", score_col: str = "score") -> DataFrame:
-    """`documents` with the likelihood of label 1, from the whole text; empty and null texts get the intercept's."""
+    """`documents` with the likelihood of label 1, from the whole text; empty and null texts get the intercept's.
+
+    Only the texts go to Python, and a task needs one Python process for this and other Arrow functions of the same rows.
+    """
     places, weights, intercept = model
     table = np.zeros(BUCKETS, np.float32)
     table[places] = weights
     shared = documents.sparkSession.sparkContext.broadcast(table)
 
-    def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        table, total = shared.value, np.full(batch.num_rows, intercept)
-        for row, feature in features(batch.column(text_col)):
+    @F.arrow_udf("double")
+    def likelihood(texts: pa.Array) -> pa.Array:
+        table, total = shared.value, np.full(len(texts), intercept)
+        for row, feature in features(texts):
             weighed = table[feature] != 0
             pairs = np.unique(row[weighed] * BUCKETS + feature[weighed])
             np.add.at(total, pairs // BUCKETS, table[pairs % BUCKETS])
-        return {score_col: pa.array(_sigmoid(total))}
+        return pa.array(_sigmoid(total))
 
-    return with_columns(documents, {score_col: "double"}, compute)
+    return documents.withColumn(score_col, likelihood(F.col(text_col)))
 
 
 def held_out(id_col: str = "doc_id"):

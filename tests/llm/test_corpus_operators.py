@@ -199,6 +199,17 @@ def test_added_tokens_are_one_id():
     assert 49407 in ids[0] and ids[1][0] == 49406 and ids[2] == [49407] and 49407 not in ids[3]
 
 
+def test_documents_are_scored_and_numbered_in_one_python_process(spark, tmp_path):
+    said = ["a fine day", "you awful fool"]  # made up for this test
+    spark.createDataFrame([(i, said[i % 2]) for i in range(40)] + [(7, said[0]), (None, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.drop_toxic(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") + plan.count("MapInArrow") == 1
+    found = kept.collect()
+    assert {x.row_id for x in found} >= set(range(0, 40, 2)) and len({x.row_id for x in found}) == len(found)
+
+
 def test_samples_are_distinct_likely_and_decode(documents, texts):
     found = rows(sampled_pieces.encode_corpus(documents))
     assert all(found[i].restored and len({tuple(x.ids) for x in found[i].samples}) == len(found[i].samples) == (2 if text else 0) for i, text in enumerate(texts))
