@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import heapq
 import os
+from collections.abc import Iterable
 from itertools import repeat
 from typing import NamedTuple
 
@@ -23,7 +24,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthend.llm.words import Block, blocks, mix, prefix_hashes, range_hashes, with_columns
+from monthend.llm.words import Block, blocks, longer_sums, mix, prefix_hashes, range_hashes, range_sums, with_columns
 
 SAMPLES = 2
 #: Bytes of text that share a lattice, which takes several hundred times that in a Python process.
@@ -31,8 +32,10 @@ LATTICE_BYTES = 1 << 17
 SPACE = "▁"
 #: Log-weight of each byte of a character that the vocabulary lacks.
 BYTE_WEIGHT = -12.0
-_MASK = np.uint64((1 << 22) - 1)
-_TABLE_MASK = np.uint64((1 << 20) - 1)
+_MASK = np.uint64((1 << 20) - 1)
+_TABLE_MASK = np.uint64((1 << 18) - 1)
+#: Bytes of the character that a byte begins; none if it continues one.
+_WIDTH = np.repeat(np.array([1, 0, 2, 3, 4]), [0x80, 0x40, 0x20, 0x10, 0x10])
 _PIECES: dict[str, Pieces] = {}
 
 
@@ -54,35 +57,40 @@ class Pieces:
             else:
                 texts.append(i)
         self.texts = dict(enumerate(self.bytes))
-        whole, parts = self._hashes([self.bytes[i] for i in texts])
-        # By place in the table, so that the few hashes of one place stand next to each other.
+        self.by_id = np.array(self.bytes, object)
+        whole, parts = self._sums([self.bytes[i] for i in texts])
+        # By place in the table, so that the few sums of one place stand next to each other.
         order = np.lexsort((whole, whole & _TABLE_MASK))
-        self.hashes, self.ids = whole[order], np.array(texts, np.int32)[order]
-        place, first, count = np.unique(self.hashes & _TABLE_MASK, return_index=True, return_counts=True)
+        self.sums, ids = whole[order], np.array(texts, np.int32)[order]
+        place, first, count = np.unique(self.sums & _TABLE_MASK, return_index=True, return_counts=True)
         self.table, self.most = np.full(int(_TABLE_MASK) + 1, -1, np.int32), int(count.max())
         self.table[place] = first
-        ranks = np.argsort(np.lexsort((self.hashes, [-model.get_score(int(i)) for i in self.ids])))
-        self.weights = -np.log1p(ranks)
-        self.begins = np.zeros(int(_MASK) + 1, bool)  # whether a hash may be that of a piece's beginning
-        self.begins[parts & _MASK] = True
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the hashes are those of pieces, and the number of each one's piece."""
-        at = self.table[hashes & _TABLE_MASK]
-        may = np.flatnonzero(at >= 0)
-        at, wanted = at[may], hashes[may]
+        ranks = np.argsort(np.lexsort((mix(self.sums), [-model.get_score(int(i)) for i in ids])))
+        #: Of the pieces in order of the table, then of all single bytes.
+        self.ids, self.weights = np.r_[ids, self.byte_ids], np.r_[-np.log1p(ranks), np.full(256, BYTE_WEIGHT)]
+        self.begins = np.zeros(int(_MASK) + 1, np.uint8)  # 1 if a sum may be that of a piece's beginning, 3 if of a whole one
+        self.begins[parts & _MASK] = 1
+        self.begins[whole & _MASK] = 3
+
+    def find(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the sums are those of pieces, and the number of each one's piece."""
+        at = self.table[sums & _TABLE_MASK].astype(np.int64)
+        other = np.flatnonzero(self.sums[at] != sums)
         for _ in range(self.most - 1):
-            at += (self.hashes[at] != wanted) & (at + 1 < len(self.hashes))
-        same = self.hashes[at] == wanted
-        return may[same], at[same]
+            at[other] = np.minimum(at[other] + 1, len(self.sums) - 1)
+            other = other[self.sums[at[other]] != sums[other]]
+        same = np.ones(len(sums), bool)
+        same[other] = False
+        same = np.flatnonzero(same)
+        return same, at[same]
 
     @staticmethod
-    def _hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of the texts and of all their beginnings."""
+    def _sums(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The range_sums of the texts and of all their beginnings."""
         sizes = np.array([len(x) for x in texts])
         ends = np.cumsum(sizes)
         sums = prefix_hashes(np.frombuffer(b"".join(texts), np.uint8))
-        return range_hashes(sums, ends - sizes, ends), range_hashes(sums, np.repeat(ends - sizes, sizes), np.arange(ends[-1]) + 1)
+        return range_sums(sums, ends - sizes, ends), range_sums(sums, np.repeat(ends - sizes, sizes), np.arange(ends[-1]) + 1)
 
 
 def _pieces(path: str) -> Pieces:
@@ -126,28 +134,31 @@ def build_lattice(block: Block, pieces: Pieces) -> Lattice:
     offset = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
     place, node, left = np.repeat(start[some], size) + offset, np.repeat(base, size) + offset, np.repeat(size, size) - offset
 
-    lead = data[place]
-    width = np.select([lead < 0x80, lead < 0xC0, lead < 0xE0, lead < 0xF0], [1, 0, 2, 3], 4)
+    letters = data[place]
+    width = _WIDTH[letters]
     alive, length, found = np.flatnonzero(width), 0, []
-    single = np.zeros(len(place), bool)
+    single, sums = np.zeros(len(place), bool), np.zeros(len(alive), np.uint64)
     while len(alive):
         length += 1
-        alive = alive[left[alive] >= length]
-        hashes = range_hashes(sums, place[alive], place[alive] + length)
-        may = pieces.begins[hashes & _MASK]
-        alive, hashes = alive[may], hashes[may]
-        hit, at = pieces.find(hashes)
-        hit = alive[hit]
-        found.append((hit, np.full(len(hit), length), pieces.ids[at], pieces.weights[at]))
+        longer = np.flatnonzero(left[alive] >= length)
+        alive = alive[longer]
+        sums = longer_sums(sums[longer], letters[alive + (length - 1)], length)
+        begins = pieces.begins[sums & _MASK]
+        whole, may = np.flatnonzero(begins == 3), np.flatnonzero(begins)
+        hit, at = pieces.find(sums[whole])
+        hit = alive[whole[hit]]
+        alive, sums = alive[may], sums[may]
+        found.append((hit, np.full(len(hit), length), at))
         single[hit[width[hit] == length]] = True
     # Characters without a piece: one edge for each byte.
     unknown = np.flatnonzero(~single & (width > 0))
     unknown = np.repeat(unknown, width[unknown]) + np.concatenate([np.arange(w) for w in width[unknown].tolist()] or [np.zeros(0, int)]).astype(int)
-    found.append((unknown, np.ones(len(unknown), int), pieces.byte_ids[data[place[unknown]]], np.full(len(unknown), BYTE_WEIGHT)))
-    source, length, piece, weight = (np.concatenate(x) for x in zip(*found, strict=True))
+    found.append((unknown, np.ones(len(unknown), int), len(pieces.sums) + letters[unknown].astype(int)))
+    source, length, at = (np.concatenate(x) for x in zip(*found, strict=True))
 
     order = np.argsort(source, kind="stable")
-    source, length, piece, weight = source[order], length[order], piece[order], weight[order]
+    source, length, at = source[order], length[order], at[order]
+    piece, weight = pieces.ids[at], pieces.weights[at]
     # Total weight of all ways from a node to its word's end, nearest nodes first.
     total = np.full(int((size + 1).sum()), -np.inf)
     total[base + size] = 0.0
@@ -155,10 +166,12 @@ def build_lattice(block: Block, pieces: Pieces) -> Lattice:
     order = np.argsort(far.astype(np.uint16) if len(far) and far.max() < 1 << 16 else far, kind="stable")
     begins, ends = node[source], node[source] + length
     near, a, b = begins[order], ends[order], weight[order]
-    cuts = np.flatnonzero(np.diff(far[order], prepend=0, append=0))
-    for i, j in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
-        heads = np.flatnonzero(np.diff(near[i:j], prepend=-1))
-        total[near[i:j][heads]] = np.logaddexp.reduceat(b[i:j] + total[a[i:j]], heads)
+    heads = np.flatnonzero(np.diff(near, prepend=-1))
+    nodes = near[heads]
+    cuts = np.unique(np.r_[0, np.cumsum(np.bincount(far))])
+    groups = np.searchsorted(heads, cuts)
+    for i, j, p, q in zip(cuts[:-1].tolist(), cuts[1:].tolist(), groups[:-1].tolist(), groups[1:].tolist(), strict=True):
+        total[nodes[p:q]] = np.logaddexp.reduceat(b[i:j] + total[a[i:j]], heads[p:q] - i)
     source = begins
     log_share = np.minimum(weight + total[source + length] - total[source], 0.0)
     share = np.exp(log_share)
@@ -196,8 +209,9 @@ def _walk(lattice: Lattice, node: np.ndarray, end: np.ndarray, seed: np.ndarray)
         more = at < end[active]
         active, at = active[more], at[more]
     path, begin = np.empty((2, int(steps.sum())), np.int64), np.cumsum(steps) - steps
+    path[1] = np.repeat(np.arange(len(node)), steps)
     for step, (edge, word) in enumerate(taken):
-        path[:, begin[word] + step] = edge, word
+        path[0, begin[word] + step] = edge
     return path
 
 
@@ -311,15 +325,15 @@ def encode(documents: DataFrame, model: str, k: int = SAMPLES, key_col: str = "d
         starts = lambda sizes: pa.array(np.cumsum([0, *sizes]), pa.int32())
         ids = pa.ListArray.from_arrays(starts([len(x[0]) for x in every]), pa.array(np.concatenate([np.zeros(0, np.int32), *(x[0] for x in every)])))
         struct = pa.StructArray.from_arrays([ids, *(pa.array([x[i] for x in every], pa.float64()) for i in (1, 2))], ["ids", "log_likelihood", "log_inclusion"])
-        restored = [_text(_pieces(model), row[0][0].tolist() if row else []) == (text or "") for row, text in zip(drawn, batch.column(text_col).to_pylist(), strict=True)]
+        restored = [_text(_pieces(model).by_id[row[0][0]].tolist() if row else []) == (text or "") for row, text in zip(drawn, batch.column(text_col).to_pylist(), strict=True)]
         return {"samples": pa.ListArray.from_arrays(starts(map(len, drawn)), struct), "restored": pa.array(restored, pa.bool_())}
 
     return with_columns(documents.withColumn("_key", F.xxhash64(key_col)), {"samples": _SAMPLES, "restored": "boolean"}, compute).drop("_key")
 
 
-def _text(pieces: Pieces, ids: list[int]) -> str:
-    """The text of piece ids."""
-    text = b"".join(map(pieces.texts.get, ids, repeat(b""))).decode("utf-8", "replace")
+def _text(pieces: Iterable[bytes]) -> str:
+    """The text of consecutive pieces."""
+    text = b"".join(pieces).decode("utf-8", "replace")
     return text.replace(SPACE, " ").removeprefix(" ")
 
 
@@ -330,7 +344,7 @@ def decode(encoded: DataFrame, model: str, ids_col: str, text_col: str) -> DataF
     """
 
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        texts = [None if ids is None else _text(_pieces(model), ids) for ids in batch.column(ids_col).to_pylist()]
+        texts = [None if ids is None else _text(map(_pieces(model).texts.get, ids, repeat(b""))) for ids in batch.column(ids_col).to_pylist()]
         return {text_col: pa.array(texts, pa.string())}
 
     return with_columns(encoded, {text_col: "string"}, compute)

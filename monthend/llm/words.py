@@ -136,8 +136,18 @@ def prefix_hashes(data: np.ndarray) -> np.ndarray:
     return out
 
 
+def range_sums(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """What `mix` makes the hashes of byte ranges from."""
+    return (prefix[end] - prefix[start]) * _powers(len(prefix))[1][start]
+
+
 def range_hashes(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    return mix((prefix[end] - prefix[start]) * _powers(len(prefix))[1][start])
+    return mix(range_sums(prefix, start, end))
+
+
+def longer_sums(sums: np.ndarray, last: np.ndarray, length: int) -> np.ndarray:
+    """The range_sums of ranges of `length` bytes, from those without the last byte and that byte."""
+    return sums + _BYTE_VALUES[last] * _powers(length)[0][length - 1]
 
 
 def find_words(block: Block, separators: np.ndarray) -> Words:

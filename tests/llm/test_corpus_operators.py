@@ -318,3 +318,16 @@ def test_encoding_needs_little_memory_beside_the_texts():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert all(len(row) == 2 for row in drawn) and peak < 70e6
+
+
+def test_lattices_look_up_whole_pieces_only(monkeypatch):
+    pieces = sampled_pieces.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    looked, find = [], pieces.find
+    monkeypatch.setattr(pieces, "find", lambda sums: looked.append((len(sums), len(find(sums)[0]))) or find(sums))
+    text = "▁Segmentations▁proposition▁initialized▁transmission▁satisfaction▁capabilities▁überall▁漢字"
+    lattice = sampled_pieces.build_lattice(next(blocks(pa.array([text]), lower=False)), pieces)
+    asked, found = np.sum(looked, 0)
+    assert 0 < found <= asked <= 1.1 * found
+    known = {x: i for i, x in enumerate(pieces.bytes) if len(x) > 1 or i not in pieces.byte_ids}
+    every = {(word[a:b], known[word[a:b]]) for word in (("▁" + x).encode() for x in text.split("▁")[1:]) for a in range(len(word)) for b in range(a + 1, len(word) + 1) if word[a:b] in known}
+    assert {(pieces.bytes[i], i) for i in lattice.piece.tolist() if i not in pieces.byte_ids} == every
